@@ -24,7 +24,7 @@ from duewatch.settings import SEED
 # The resample in which every case occurs once.
 _ORIGINAL = 0
 
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(18)])
+POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(18)])
 _TALLIES = (
     "model string, resample bigint, score double, positives bigint, negatives bigint, lead double"
 )
@@ -76,7 +76,7 @@ def _tally_run(run: pa.RecordBatch, resamples: int) -> pa.RecordBatch:
 
     tallies = []
     for resample in range(resamples + 1):
-        copies = np.searchsorted(_POISSON_CDF, uniform(draws, resample), side="right")
+        copies = np.searchsorted(POISSON_CDF, uniform(draws, resample), side="right")
         if resample == _ORIGINAL:
             copies = np.ones_like(copies)
         positives = np.add.reduceat(copies * labels, score_starts)

@@ -1,7 +1,9 @@
 """Ranking measures estimated from small summaries that can be stored and combined later.
 
-A summary holds, for each class, its number of cases and a fixed number of evenly spaced quantiles
-of its scores. Unlike a histogram with fixed bins, it is equally fine wherever the scores crowd.
+A summary holds, for each class, its number of cases and a fixed number of quantiles of its scores.
+Unlike a histogram with fixed bins, it is equally fine wherever the scores crowd. The quantiles lie
+closest among the highest scores, where a few cases decide the average precision: counted from the
+top, the first k of n quantiles stand for the share (k / n)² of the cases.
 """
 
 from __future__ import annotations
@@ -14,13 +16,13 @@ from pyspark.sql import functions as F
 from duewatch.evaluation.ranking import metrics_of_tallies
 from duewatch.schemas import LABEL
 
-QUANTILES = 4096
-_SKETCH_ACCURACY = 20_000
+QUANTILES = 2048
+_SKETCH_ACCURACY = 100_000
 
 
 def summarise_scores(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     """One summary per group, as the list ``classes`` with an entry for labels 0 and 1."""
-    midpoints = ", ".join(f"{(step + 0.5) / QUANTILES}D" for step in range(QUANTILES))
+    midpoints = ", ".join(f"{1 - ((step + 0.5) / QUANTILES) ** 2}D" for step in range(QUANTILES))
     shares = F.expr(f"array({midpoints})")
     scores = [F.when(F.col(LABEL) == label, F.col("score")) for label in (0, 1)]
     classes = [
@@ -34,16 +36,12 @@ def summarise_scores(cases: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def metrics_of_summaries(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Combine the summaries of each group: exact counts, estimated ``roc_auc`` and ``pr_auc``.
-
-    Each quantile stands for an equal share of its class's cases. Those shares add up exactly,
-    because the number of quantiles is a power of two.
-    """
-    points = summaries.select(*by, F.posexplode("classes").alias(LABEL, "summary")).select(
-        *by,
-        LABEL,
-        (F.col("summary.cases") / QUANTILES).alias("cases"),
-        F.explode("summary.quantiles").alias("score"),
+    """Combine the summaries of each group: exact counts, estimated ``roc_auc`` and ``pr_auc``."""
+    share = (2 * F.col("step") + 1) / QUANTILES**2
+    points = (
+        summaries.select(*by, F.posexplode("classes").alias(LABEL, "summary"))
+        .select(*by, LABEL, "summary.cases", F.posexplode("summary.quantiles").alias("step", "score"))
+        .withColumn("cases", F.col("cases") * share)
     )
     tallies = points.groupBy(*by, "score").agg(
         F.sum(F.col("cases") * F.col(LABEL)).alias("positives"),

@@ -26,6 +26,7 @@ from duewatch.runtime import hadoop_path
 from duewatch.schemas import TEXT_FIELDS
 
 # Columns that a bundle lacks are read as null: a single ensemble needs no name, stack or member.
+# The bundle's base margin is that of member 0; further members carry their own.
 _BUNDLE_SCHEMA = (
     "bundle_id bigint, feature_names array<string>, "
     + "".join(f"{field}_values array<string>, " for field in TEXT_FIELDS)
@@ -34,7 +35,7 @@ _BUNDLE_SCHEMA = (
 )
 _TREES_SCHEMA = (
     "bundle_id bigint, member bigint, tree_no bigint, split_features array<string>, "
-    "split_borders array<double>, leaf_values array<double>"
+    "split_borders array<double>, leaf_values array<double>, member_margin double"
 )
 
 
@@ -153,6 +154,7 @@ class ModelBundle:
                 "split_features": [self.feature_names[index] for index in features],
                 "split_borders": ensemble.borders[tree_no].tolist(),
                 "leaf_values": ensemble.leaf_values[tree_no].tolist(),
+                "member_margin": ensemble.base_margin if member else None,
             }
             for member, ensemble in enumerate(self.classifier.ensembles)
             for tree_no, features in enumerate(ensemble.features)
@@ -178,5 +180,5 @@ def _ensemble(trees: Sequence[Row], bundle: Row) -> TreeEnsemble:
         np.array([[position[name] for name in tree.split_features] for tree in trees]),
         np.array([tree.split_borders for tree in trees]),
         np.array([tree.leaf_values for tree in trees]),
-        bundle.base_margin,
+        trees[0].member_margin if trees and trees[0].member else bundle.base_margin,
     )

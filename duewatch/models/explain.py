@@ -175,7 +175,7 @@ def _zeroed_probabilities(ensemble: TreeEnsemble, inputs: Sequence[Column]) -> C
     @F.arrow_udf("array<double>")
     def zeroed_probabilities(*columns: pa.Array) -> pa.Array:
         matrix = as_matrix(columns)
-        margins = np.full((len(matrix) + 1, matrix.shape[1]), ensemble.base_margin)
+        margins = np.full((len(matrix) + 1, matrix.shape[1]), ensemble.base_margin, float)
         zero_leaves = ensemble.leaves(np.zeros((len(matrix), 1)))
         trees = zip(ensemble.features, ensemble.leaf_values, ensemble.leaves(matrix), zero_leaves)
         for features, values, leaves, zero_leaf in trees:
@@ -194,7 +194,10 @@ def _zeroed_probabilities(ensemble: TreeEnsemble, inputs: Sequence[Column]) -> C
 
 
 def loss_by_round(
-    rows: DataFrame, ensemble: TreeEnsemble, class_weights: tuple[float, float]
+    rows: DataFrame,
+    ensemble: TreeEnsemble,
+    class_weights: tuple[float, float],
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """The weighted mean ``log_loss`` of matrix rows after each round ``iter``, from one pass."""
 
@@ -203,7 +206,7 @@ def loss_by_round(
         for batch in batches:
             labels, inputs = batch[LABEL].to_numpy(), as_matrix(batch.columns[1:])
             weights, against_label = np.take(class_weights, labels), 1.0 - 2 * labels
-            margins = np.full(len(labels), ensemble.base_margin)
+            margins = np.full(len(labels), ensemble.base_margin, float)
             for tree, leaves in enumerate(ensemble.leaves(inputs)):
                 margins += ensemble.leaf_values[tree].take(leaves)
                 losses[tree] += weights @ np.logaddexp(0, against_label * margins)
@@ -214,7 +217,7 @@ def loss_by_round(
         )
 
     return (
-        rows.select(LABEL, *FEATURES)
+        rows.select(LABEL, *features)
         .mapInArrow(batch_losses, "iter int, loss double, weight double")
         .groupBy("iter")
         .agg(F.try_divide(F.sum("loss"), F.sum("weight")).alias("log_loss"))

@@ -46,7 +46,7 @@ class TreeEnsemble:
 
     def margins(self, inputs: np.ndarray) -> np.ndarray:
         """The margin of every row of an array of features by rows."""
-        margins = np.full(inputs.shape[1], self.base_margin)
+        margins = np.full(inputs.shape[1], self.base_margin, float)
         for values, leaves in zip(self.leaf_values, self.leaves(inputs)):
             margins += values.take(leaves)
         return margins

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable, Mapping
 from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -106,6 +108,13 @@ def transactions_of(spark: SparkSession, *changes: Mapping) -> DataFrame:
     return spark.createDataFrame(arrow_table(FIELDS, rows))
 
 
+def write_csv(path: Path, *rows: Mapping) -> None:
+    """Write a CSV file whose header is the keys of the first row."""
+    path.parent.mkdir(exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([rows[0].keys(), *[row.values() for row in rows]])
+
+
 def values(rows: DataFrame, name: str, order_by: str = "transaction_id") -> list:
     """One column's values in a fixed order."""
     return [row[name] for row in rows.orderBy(order_by).collect()]
