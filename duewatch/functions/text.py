@@ -6,6 +6,9 @@ strict in others ('12.0' is no integer).
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,20 +36,26 @@ MISSING_MARKS = (
 )
 
 _NUMERAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
-_SHORT_INTEGER = r"\A-?\d{1,18}\z"
+_SHORT_INTEGER = r"\A-?\d{1,18}+(?:\.0++)?\z"
+_SHORT_DECIMAL = r"\A-?\d{1,18}+(?:\.\d++)?\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of texts, handed to Spark as one literal however many there are."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def unless_missing(cell: Column) -> Column:
     """The cell's text, or null if it is a missing mark."""
-    marks = ", ".join(f"'{mark}'" for mark in MISSING_MARKS)
-    return F.when(~F.array_contains(F.expr(f"array({marks})"), cell), cell)
+    return F.when(~cell.isin(*MISSING_MARKS), cell)
 
 
 def to_number(text: Column) -> Column:
     """A finite decimal numeral as a double. Sign, exponent and surrounding spaces are allowed."""
-    number = F.when(text.rlike(_NUMERAL), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    number = text.try_cast("double")
+    is_finite_numeral = text.rlike(_NUMERAL) & (F.abs(number) < float("inf"))
+    return F.when(text.rlike(_SHORT_DECIMAL) | is_finite_numeral, number)
 
 
 def to_integer(text: Column) -> Column:
@@ -58,9 +67,8 @@ def to_integer(text: Column) -> Column:
     size = F.abs(to_number(text))
     rounded = F.when(size < 0.5, 0).when(size < 1e19, text.try_cast("decimal(20,0)"))
     is_whole = _significant_digits(rounded.cast("string")) == _significant_digits(text)
-    return F.when(text.rlike(_SHORT_INTEGER), text.try_cast("bigint")).when(
-        is_whole, rounded.try_cast("bigint")
-    )
+    short = F.when(text.rlike(_SHORT_INTEGER), F.substring_index(text, ".", 1).try_cast("bigint"))
+    return short.when(is_whole, rounded.try_cast("bigint"))
 
 
 def _significant_digits(numeral: Column) -> Column:
