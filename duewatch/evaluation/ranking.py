@@ -21,11 +21,12 @@ def by_model(predictions: DataFrame, models: Sequence[str] = CANDIDATES) -> Data
     return predictions.unpivot(others, list(models), "model", "score")
 
 
-def tally_scores(cases: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group and distinct ``score``, its ``positives`` (overdue) and ``negatives``."""
+def tally_scores(cases: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+    """Per group and distinct ``score``: ``positives`` (overdue), ``negatives`` and ``more`` sums."""
     return cases.groupBy(*by, "score").agg(
         F.count_if(F.col(LABEL) == 1).alias("positives"),
         F.count_if(F.col(LABEL) == 0).alias("negatives"),
+        *more,
     )
 
 

@@ -62,6 +62,11 @@ def steps_reached(probability: Column, steps: int) -> Column:
     return (nearest - flag(probability < nearest / steps)).cast("int")
 
 
+def log_bin(number: Column, bins_per_log_unit: int) -> list[Column]:
+    """Two grouping keys that bin numbers of any size and sign on a logarithmic scale."""
+    return [F.signum(number), F.floor(F.log(F.abs(number)) * bins_per_log_unit)]
+
+
 def sigmoid(log_odds: Column) -> Column:
     """The probability with these log-odds."""
     return 1.0 / (1.0 + F.exp(-log_odds))

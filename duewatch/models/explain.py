@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.evaluation.ranking import ranking_metrics
+from duewatch.evaluation.ranking import from_the_top, pairs_won, share_of_pairs, tally_scores
 from duewatch.functions.arithmetic import or_zero
 from duewatch.functions.payment import risk_band, risk_score
 from duewatch.models.bundle import ModelBundle
 from duewatch.models.trees import TreeEnsemble, as_matrix, expit
-from duewatch.operators.ordering import exact_medians, value_weights
+from duewatch.operators.quantiles import exact_medians
 from duewatch.runtime import materialize, small_table, spread
 from duewatch.schemas import FEATURES, LABEL
 from duewatch.settings import HIGH_FROM
@@ -41,7 +41,7 @@ def top_reasons(
     inputs = transactions.filter(bundle.can_score()).select(
         *keep, *[value.alias(name) for name, value in zip(names, bundle.inputs())]
     )
-    medians = exact_medians(value_weights(inputs, {name: F.col(name) for name in names}), True)
+    medians = exact_medians(inputs, {name: F.col(name) for name in names}, lower=True)
     (ensemble,) = bundle.classifier.ensembles
     tables = shapley_tables(ensemble, np.array([medians.get(name, 0.0) for name in names]))
 
@@ -131,30 +131,33 @@ def zeroing_impact(sales: DataFrame, bundle: ModelBundle) -> DataFrame:
     def probability(variant: Column | int) -> Column:
         return bundle.calibrate(bundle.classifier.blend([F.get(m, variant) for m in members]))
 
-    before, after = F.col("before"), F.col("after")
-    rescored = materialize(
+    before, after = F.col("before"), F.col("score")
+    rescored = (
         variants.withColumn("before", probability(unchanged))
         .withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(unchanged))))
-        .withColumn("after", probability(F.col("variant")))
-        .select(
-            "variant",
-            LABEL,
-            after.alias("score"),
-            risk_score(F.abs(after - before), rounded=False).alias("change"),
-            (risk_band(after, bundle.threshold) != risk_band(before, bundle.threshold)).alias(
-                "changes_band"
-            ),
-        )
+        .withColumn("score", probability(F.col("variant")))
     )
-    changes = rescored.groupBy("variant").agg(
-        F.avg("change").alias("mean_abs_change"), F.count_if("changes_band").alias("band_changes")
+    changes_band = risk_band(after, bundle.threshold) != risk_band(before, bundle.threshold)
+    tallies = tally_scores(
+        rescored,
+        ["variant"],
+        F.sum(risk_score(F.abs(after - before), rounded=False)).alias("change"),
+        F.count_if(changes_band).alias("band_changes"),
+    )
+    figures = (
+        from_the_top(tallies, ["variant"])
+        .groupBy("variant")
+        .agg(
+            (F.sum("change") / (F.sum("positives") + F.sum("negatives"))).alias("mean_abs_change"),
+            F.sum("band_changes").alias("band_changes"),
+            share_of_pairs(pairs_won()).alias("roc_auc"),
+        )
     )
-    areas = materialize(ranking_metrics(rescored, ["variant"]).select("variant", "roc_auc"))
-    base_area = areas.filter(F.col("variant") == unchanged).select("roc_auc").scalar()
+    figures = materialize(figures)
+    base_area = figures.filter(F.col("variant") == unchanged).select("roc_auc").scalar()
     return (
         small_table(sales.sparkSession, list(enumerate(names)), "variant int, feature string")
-        .join(changes, "variant", "left")
-        .join(areas, "variant", "left")
+        .join(figures, "variant", "left")
         .select(
             "feature",
             "mean_abs_change",

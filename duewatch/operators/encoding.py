@@ -6,13 +6,13 @@ with a model. In both, a value's code is its position in code point order.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.operators.ordering import value_weights, with_running_totals
+from duewatch.functions.text import text_array
+from duewatch.operators.ordering import with_running_totals
 from duewatch.schemas import CODES, TEXT_FIELDS
 from duewatch.settings import MISSING_TEXT
 
@@ -27,19 +27,26 @@ def field_text(field: str) -> Column:
     return F.coalesce(F.col(field).cast("string"), F.lit(MISSING_TEXT))
 
 
-def text_counts(rows: DataFrame) -> DataFrame:
-    """Each text ``field`` and ``value`` with the number of its rows as ``weight``."""
-    return value_weights(rows, {field: field_text(field) for field in TEXT_FIELDS})
+def _text_counts(rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
+    """Each ``field`` and non-null ``field_value`` with its ``row_count``."""
+    return (
+        rows.select(*[text.alias(field) for field, text in texts.items()])
+        .unpivot([], list(texts), "field", "field_value")
+        .filter(F.isnotnull("field_value"))
+        .groupBy("field", "field_value")
+        .agg(F.count("*").alias("row_count"))
+    )
 
 
 def learn_vocabulary(sales: DataFrame) -> DataFrame:
     """One row per ``field`` and ``field_value``, with its ``code`` and ``sale_count``."""
-    values = text_counts(sales).withColumn("values", F.lit(1))
-    return with_running_totals(values, ["field"], ["value"], ["values"]).select(
+    counts = _text_counts(sales, {field: field_text(field) for field in TEXT_FIELDS})
+    values = counts.withColumn("values", F.lit(1))
+    return with_running_totals(values, ["field"], ["field_value"], ["values"]).select(
         "field",
-        F.col("value").alias("field_value"),
+        "field_value",
         (F.col("values_so_far") - 1).cast("int").alias("code"),
-        F.col("weight").alias("sale_count"),
+        F.col("row_count").alias("sale_count"),
     )
 
 
@@ -56,8 +63,7 @@ def value_lists(vocabulary: DataFrame, at_most: int) -> dict[str, list[str]] | N
 
 def code_in(values: Sequence[str], text: Column) -> Column:
     """The zero-based position of the text among ``values``, null if it is not there."""
-    listed = F.from_json(F.lit(json.dumps(list(values))), "array<string>")
-    position = F.array_position(listed, text).cast("int")
+    position = F.array_position(text_array(values), text).cast("int")
     return F.when(position > 0, position - 1)
 
 
@@ -91,9 +97,5 @@ def unseen_values(rows: DataFrame, lists: ValueLists) -> DataFrame:
         field: F.when(code_in(lists[field], field_text(field)).isNull(), field_text(field))
         for field in TEXT_FIELDS
     }
-    return value_weights(rows, unlisted).select(
-        "field",
-        F.col("value").alias("field_value"),
-        F.col("weight").alias("row_count"),
-        (F.col("weight") / rows.select(F.count("*")).scalar()).alias("row_share"),
-    )
+    share = F.col("row_count") / rows.select(F.count("*")).scalar()
+    return _text_counts(rows, unlisted).withColumn("row_share", share)

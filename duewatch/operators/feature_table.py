@@ -23,12 +23,7 @@ from duewatch.operators.matching import (
     with_match_count,
 )
 from duewatch.operators.products import sku_classes
-from duewatch.operators.profiles import (
-    distributor_profiles,
-    fill_profile_gaps,
-    profile_medians,
-    with_profiles,
-)
+from duewatch.operators.profiles import fill_profile_gaps, learn_profiles, with_profiles
 from duewatch.operators.sales import label_sales, sale_orders
 from duewatch.runtime import concurrently, materialize, small_table
 from duewatch.schemas import (
@@ -73,14 +68,10 @@ class PaymentHistory:
 
         Profiles rest on ``profile_orders`` if given, for instance on those before a certain day.
         """
-
-        def learn_distributors() -> tuple[DataFrame, dict[str, float]]:
-            known = orders if profile_orders is None else profile_orders
-            profiles = materialize(distributor_profiles(known))
-            return profiles, profile_medians(sales, orders, profiles)
-
         (profiles, medians), classes = concurrently(
-            sales.sparkSession, learn_distributors, lambda: materialize(sku_classes(sales, orders))
+            sales.sparkSession,
+            lambda: learn_profiles(sales, orders, profile_orders),
+            lambda: materialize(sku_classes(sales, orders)),
         )
         return cls(profiles, medians, classes)
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
+from fractions import Fraction
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.functions.arithmetic import model_input, present, whole_quotient
+from duewatch.functions.arithmetic import model_input, present
 from duewatch.operators.encoding import field_text
-from duewatch.operators.ordering import with_running_totals
-from duewatch.runtime import concurrently, listed
+from duewatch.operators.quantiles import Distribution
+from duewatch.runtime import listed, materialize
 from duewatch.schemas import FIELDS, NUMBER_FIELDS, TEXT_FIELDS, require_columns
 
 _DRIFT_BINS = 10
@@ -27,48 +30,40 @@ def population_stability(base: DataFrame, current: DataFrame) -> DataFrame:
     Text has one bin per value. Numbers are binned at the exact deciles of ``base``.
     """
     require_columns((base, FIELDS), (current, FIELDS))
-    numbers = {name: model_input(F.col(name)) for name in NUMBER_FIELDS}
-    texts = {name: field_text(name) for name in TEXT_FIELDS}
-    number_counts, text_bins = concurrently(
-        base.sparkSession,
-        lambda: _ranked_counts(base, current, numbers),
-        lambda: _ranked_counts(base, current, texts),
-    )
-
-    # A number lies above one edge for every full tenth of the base that is strictly below it.
-    below = F.col("base_so_far") - F.col("base")
-    tenths_below = whole_quotient(below * _DRIFT_BINS, F.greatest("base_total", F.lit(1)))
-    number_bins = number_counts.groupBy(
-        "field", "base_total", "current_total", F.least(tenths_below, F.lit(_DRIFT_BINS - 1))
-    ).agg(F.sum("base").alias("base"), F.sum("current").alias("current"))
+    numbers = [model_input(F.col(name)).alias(name) for name in NUMBER_FIELDS]
+    texts = [field_text(name).alias(name) for name in TEXT_FIELDS]
+    base, current = materialize(base.select(*numbers, *texts)), current.select(*numbers, *texts)
+    both = base.withColumn("is_base", F.lit(True)).union(current.select("*", F.lit(False)))
 
-    def share(side: str) -> Column:
-        exact = F.try_divide(side, f"{side}_total")
+    def share(side: DataFrame, is_of_side: Column) -> Column:
+        exact = F.try_divide(F.count_if(is_of_side), F.lit(side.count()))
         return F.when(exact < _SMALLEST_SHARE, _SMALLEST_SHARE).otherwise(exact)
 
-    term = (share("current") - share("base")) * F.log(share("current") / share("base"))
-    every_field = listed(base.sparkSession, "field", FIELDS.columns)
+    before, now = share(base, F.col("is_base")), share(current, ~F.col("is_base"))
     return (
-        number_bins.select("field", term.alias("term"))
-        .unionByName(text_bins.select("field", term.alias("term")))
-        .unionByName(every_field, allowMissingColumns=True)
+        both.withColumns(_decile_bins(base))
+        .unpivot("is_base", FIELDS.columns, "field", "bin")
+        .groupBy("field", "bin")
+        .agg(((now - before) * F.log(now / before)).alias("term"))
+        .unionByName(listed(base.sparkSession, "field", FIELDS.columns), allowMissingColumns=True)
         .groupBy("field")
         .agg(F.sum("term").alias("psi"))
     )
 
 
-def _ranked_counts(base: DataFrame, current: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """Per field and distinct value, its ``base`` and ``current`` rows with their running totals."""
-    named = [value.alias(name) for name, value in values.items()]
-    both = base.select(F.lit(True).alias("is_base"), *named).unionByName(
-        current.select(F.lit(False).alias("is_base"), *named)
-    )
-    counts = (
-        both.unpivot("is_base", list(values), "field", "value")
-        .groupBy("field", "value")
-        .agg(F.count_if("is_base").alias("base"), F.count_if(~F.col("is_base")).alias("current"))
-    )
-    return with_running_totals(counts, ["field"], ["value"], ["base", "current"])
+def _decile_bins(base: DataFrame) -> dict[str, Column]:
+    """Per number field, a value's bin as text: the first decile of ``base`` that is not below it."""
+    numbers = Distribution(base, {name: F.col(name) for name in NUMBER_FIELDS})
+    size = numbers.size(NUMBER_FIELDS[0])
+    ranks = [math.ceil(Fraction(step * size, _DRIFT_BINS)) for step in range(1, _DRIFT_BINS)]
+    deciles = numbers.values_at(product(NUMBER_FIELDS, ranks))
+
+    def bin_of(name: str) -> Column:
+        edges = sorted({edge for (field, _), edge in deciles.items() if field == name})
+        up_to = [F.when(F.col(name) <= edge, str(edge)) for edge in edges]
+        return F.coalesce(*up_to, F.lit("above"))
+
+    return {name: bin_of(name) for name in NUMBER_FIELDS}
 
 
 def approximate_quantiles(

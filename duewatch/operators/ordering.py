@@ -1,12 +1,11 @@
-"""Exact running totals and medians over groups of any size.
+"""Exact running totals over groups of any size.
 
-A window over a whole group runs in one task, and Spark's exact ``percentile`` holds all distinct
-values of a group in one buffer. Everything in this library that needs a rank comes here instead.
+A window over a whole group runs in one task, so whatever needs a rank for every row comes here.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,31 +55,3 @@ def with_running_totals(
         .filter(F.col(_OPENING).isNull())
         .drop(_RANGE, _OPENING)
     )
-
-
-def value_weights(
-    rows: DataFrame, values: Mapping[str, Column], weight: Column | None = None
-) -> DataFrame:
-    """One row per ``field`` and distinct non-null ``value``, with the ``weight`` of its rows."""
-    weighted = rows.select(
-        (F.lit(1) if weight is None else weight).alias("weight"),
-        *[value.alias(name) for name, value in values.items()],
-    )
-    return (
-        weighted.unpivot("weight", list(values), "field", "value")
-        .filter(F.col("value").isNotNull())
-        .groupBy("field", "value")
-        .agg(F.sum("weight").alias("weight"))
-    )
-
-
-def exact_medians(weights: DataFrame, lower: bool = False) -> dict[str, float]:
-    """The median of each field of a :func:`value_weights` table.
-
-    With an even count it is the mean of the middle two values, or the ``lower`` of them.
-    """
-    ranked = with_running_totals(weights, ["field"], ["value"], ["weight"])
-    so_far, total = F.col("weight_so_far"), F.col("weight_total")
-    middle = ranked.filter((2 * (so_far - F.col("weight")) <= total) & (2 * so_far >= total))
-    median = F.min("value") if lower else F.avg("value")
-    return dict(middle.groupBy("field").agg(median).collect())

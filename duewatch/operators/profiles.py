@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.arithmetic import or_zero, ratio
 from duewatch.operators.matching import sales_per_distributor
-from duewatch.operators.ordering import exact_medians, value_weights
+from duewatch.operators.quantiles import exact_medians
 from duewatch.runtime import materialize
 from duewatch.schemas import PROFILE_MEASURES
 
@@ -96,14 +96,19 @@ def with_profiles(orders: DataFrame, profiles: DataFrame) -> DataFrame:
     return orders.drop(*PROFILE_MEASURES).join(profiles, "distributor_id", "left")
 
 
-def profile_medians(sales: DataFrame, orders: DataFrame, profiles: DataFrame) -> dict[str, float]:
-    """Each measure's exact median over the joined sales, so busy distributors weigh more.
+def learn_profiles(
+    sales: DataFrame, orders: DataFrame, profile_orders: DataFrame | None = None
+) -> tuple[DataFrame, dict[str, float]]:
+    """The materialized profiles of ``profile_orders``, by default all, and each measure's median.
 
-    A measure that no sale has is left out.
+    Medians are exact and taken over the sales joined to ``orders``, so busy distributors weigh
+    more. A measure that no sale has is left out.
     """
-    weighted = profiles.join(sales_per_distributor(sales, orders), "distributor_id")
+    profiles = distributor_profiles(orders if profile_orders is None else profile_orders)
+    weights = sales_per_distributor(sales, orders)
+    weighted = materialize(profiles.join(weights, "distributor_id", "left"))
     measures = {name: F.col(name).cast("double") for name in PROFILE_MEASURES}
-    return exact_medians(value_weights(weighted, measures, F.col("joined_rows")))
+    return weighted.drop("joined_rows"), exact_medians(weighted, measures, F.col("joined_rows"))
 
 
 def fill_profile_gaps(rows: DataFrame, medians: Mapping[str, float]) -> DataFrame:

@@ -1,8 +1,8 @@
 """A repeatable split into test rows and training folds, with exact class shares.
 
 Every row gets a pseudo-random ``draw`` from its own values and the seed. Within each class the
-lowest draws make up the test set and the following runs of draws the folds. Only the draws are
-sorted, to find where each run ends; the rows themselves are placed by comparison.
+lowest draws make up the test set and the following runs of draws the folds. Nothing is sorted: the
+dozen draws at which the runs end are looked up, and the rows are placed by comparison with them.
 """
 
 from __future__ import annotations
@@ -11,18 +11,19 @@ import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.operators.ordering import with_running_totals
+from duewatch.operators.quantiles import Distribution
 from duewatch.runtime import materialize
 from duewatch.schemas import LABEL, NUMBER_FIELDS, PROFILE_MEASURES, TEXT_FIELDS
 from duewatch.settings import DEFAULTS, TrainingSettings
 
 # Rows with label 0 and rows with label 1.
 ClassCounts = tuple[int, int]
+_CLASSES = ("on_time", "overdue")
 
 # What identifies a feature row. Learned features follow from these, and are left out because the
 # last bits of an average depend on the order in which Spark happened to add it up.
@@ -143,13 +144,17 @@ def split_rows(
     whichever columns are kept.
     """
     drawn = materialize(with_draws(rows, fingerprint, [*columns, LABEL], settings.seed))
-    quotas = Quotas.of(class_counts(drawn), settings)
-    last_draws = _last_draws(drawn, quotas)
+    draws = Distribution(
+        drawn, {name: F.when(F.col(LABEL) == n, F.col("draw")) for n, name in enumerate(_CLASSES)}
+    )
+    quotas = Quotas.of(tuple(map(draws.size, _CLASSES)), settings)
+    run_ends = [[(name, rank) for rank in quotas.run_ends(n)] for n, name in enumerate(_CLASSES)]
+    last_draws = draws.values_at(chain(*run_ends))
 
     def runs_passed(label: int) -> Column:
         return sum(
-            (F.col("draw") > last_draws[label, rank]).cast("int") if rank else F.lit(1)
-            for rank in quotas.run_ends(label)
+            (F.col("draw") > last_draws[end]).cast("int") if end in last_draws else F.lit(1)
+            for end in run_ends[label]
         )
 
     fold = F.when(F.col(LABEL) == 1, runs_passed(1)).otherwise(runs_passed(0)) - 1
@@ -157,11 +162,3 @@ def split_rows(
         {"split": F.when(fold < 0, "test").otherwise("train"), "fold": F.when(fold >= 0, fold)}
     )
     return SplitRows(placed, quotas)
-
-
-def _last_draws(drawn: DataFrame, quotas: Quotas) -> dict[tuple[int, int], int]:
-    """The draw that ends each run, by class and rank: a dozen numbers, whatever the table size."""
-    draws = drawn.select(LABEL, "draw", F.lit(1).alias("rows"))
-    ranked = with_running_totals(draws, [LABEL], ["draw"], ["rows"])
-    ends = ranked.filter(F.col("rows_so_far").isin(quotas.run_ends(0) + quotas.run_ends(1)))
-    return {(end[LABEL], end.rows_so_far): end.draw for end in ends.collect()}

@@ -18,7 +18,7 @@ from duewatch.operators.splitting import (
     sale_fingerprint,
     split_rows,
 )
-from duewatch.runtime import materialize, small_table
+from duewatch.runtime import small_table
 from duewatch.schemas import LABEL, ORDERS, PROFILE_MEASURES, require_columns
 from duewatch.sources.tables import read_ledger, read_orders
 
@@ -97,12 +97,12 @@ def delivery_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_distributor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale with its distributor's profile, gaps filled with exact medians and flagged."""
     sales, orders = labelled_sales(spark, data_dir), _sale_orders(spark, data_dir)
-    known = materialize(profiles.distributor_profiles(orders))
+    known, medians = profiles.learn_profiles(sales, orders)
     from_order = ["order_id", "distributor_id", *PROFILE_MEASURES]
     joined = join_orders(sales, profiles.with_profiles(orders, known), from_order).select(
         "transaction_id", *from_order, F.greatest(*map(F.isnull, PROFILE_MEASURES)).alias("imputed")
     )
-    return profiles.fill_profile_gaps(joined, profiles.profile_medians(sales, orders, known))
+    return profiles.fill_profile_gaps(joined, medians)
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

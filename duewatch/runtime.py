@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -26,6 +27,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A Parquet row group, which only one task can read, has up to about this size.
+_BYTES_PER_BUSY_CORE = 128 * 2**20
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session with the recommended settings, which ``conf`` overrides."""
@@ -76,6 +80,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of ``rows`` in the shared folder, keeping their partitions as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several actions, as within one micro-batch."""
@@ -98,11 +108,17 @@ def listed(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before costly per-row work, unless their files already do."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or len(rows.inputFiles()) >= cores:
+    """Deal rows out to all cores before costly per-row work, if their files are few and small.
+
+    Larger inputs already give every core a task, and are never shuffled for this.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if rows.isStreaming or len(files := rows.inputFiles()) >= cores:
         return rows
-    return rows.repartition(cores)
+    located = (hadoop_path(spark, unquote(file)) for file in files)
+    size = sum(file_system.getFileStatus(path).getLen() for file_system, path in located)
+    return rows.repartition(cores) if size < cores * _BYTES_PER_BUSY_CORE else rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

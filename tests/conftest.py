@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import pytest
 from pyspark.sql import SparkSession
@@ -57,3 +57,18 @@ def bundle(spark, small_data) -> ModelBundle:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def settings(spark) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """A function that changes settings of the session for the rest of the test."""
+    before = {}
+
+    def change(values: Mapping[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

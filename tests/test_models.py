@@ -11,8 +11,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from duewatch.models import explain
-from duewatch.models.boosting import TreeFit, fit_trees
+from duewatch.models.boosting import fit_trees
 from duewatch.models.bundle import Classifier, ModelBundle
+from duewatch.models.growth import TreeFit
 from duewatch.models.logistic import Logistic
 from duewatch.models.trees import TreeEnsemble
 from duewatch.plans.scoring import UnscorableError, score_transactions
