@@ -1,16 +1,19 @@
-"""The command line: train a model, and score tables, files, single sales or a stream with it."""
+"""The command line: train a model, score sales with it, and run the ready-made queries."""
 
 from __future__ import annotations
 
 import argparse
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.models.bundle import ModelBundle
+from duewatch.operators.feature_table import PaymentHistory
 from duewatch.plans import ingest, scoring, training
+from duewatch.queries import all_queries
 from duewatch.runtime import build_session
 from duewatch.schemas import REQUESTS, SchemaError
 from duewatch.settings import DEFAULTS
@@ -27,23 +30,37 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(build_session(args.master), args)
     except (SchemaError, scoring.UnscorableError, FileNotFoundError, FileExistsError) as error:
         raise SystemExit(f"duewatch: {error}") from error
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        raise SystemExit(f"duewatch: {error}") from error
 
 
-def _train(spark: SparkSession, args: argparse.Namespace) -> None:
-    def source(path: str) -> DataFrame | str:
-        return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else path
+def _source(spark: SparkSession, path: str) -> DataFrame | str:
+    return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else path
+
 
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = replace(
         DEFAULTS,
         subsampled=replace(DEFAULTS.subsampled, rounds=args.rounds),
         balanced=replace(DEFAULTS.balanced, rounds=args.rounds),
     )
-    run = training.train(spark, source(args.ledger), source(args.orders), args.output, settings)
+    ledger, orders = _source(spark, args.ledger), _source(spark, args.orders)
+    run = training.train(spark, ledger, orders, args.output, settings)
     for name, report in run.reports.items():
         print(name)
         report.orderBy(*report.columns[:2]).show(truncate=False)
 
 
+def _score_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
+    bundle = ModelBundle.load(spark, f"{args.training}/model")
+    history = PaymentHistory.load(spark, f"{args.training}/history/{bundle.bundle_id}")
+    inputs = training.read_inputs(spark, _source(spark, args.ledger), _source(spark, args.orders))
+    scored = scoring.score_ledger(*inputs, history, bundle)
+    print(write_table(scored, args.output, "scored_sales").count(), "rows scored")
+
+
 def _score_table(spark: SparkSession, args: argparse.Namespace) -> None:
     transactions, bundle = spark.read.parquet(args.input), ModelBundle.load(spark, args.model)
     scored = scoring.score_transactions(transactions, bundle, None if args.strict else args.output)
@@ -70,12 +87,19 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     print(ingest.load_feed(spark, args.input, FEEDS[args.feed], args.output).count(), "rows loaded")
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = args.query(spark, args.data)
+    if args.output:
+        result = write_table(result, args.output, args.query.__name__)
+    result.show(truncate=40)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="duewatch", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run, purpose: str, **paths: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, purpose: str, **paths: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(run=run)
         for option, meaning in paths.items():
@@ -89,6 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     train = command("train", _train, "train and save a model", ledger=table, orders=table, **output)
     train.add_argument("--rounds", type=int, default=DEFAULTS.balanced.rounds, help="trees to grow")
 
+    paths = {"ledger": table, "orders": table, "training": "the output folder of train", **output}
+    command("score-ledger", _score_ledger, "score raw postings, deriving their features", **paths)
+
     paths = {"input": "a Parquet table with the 22 fields", **model, **output}
     score_table = command("score-table", _score_table, "score prepared transactions", **paths)
     score_table.add_argument("--strict", action="store_true", help="fail on any unseen text")
@@ -105,4 +132,13 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, "load depot exports", input="a folder of CSV files", **output)
     load.add_argument("--feed", required=True, choices=FEEDS, help="what the files hold")
+
+    named = command("query", _query, "run a ready-made query on a folder of Parquet tables")
+    names = named.add_subparsers(required=True, metavar="name")
+    for query in all_queries():
+        purpose = query.__doc__.splitlines()[0]
+        one = names.add_parser(query.__name__, help=purpose.replace("%", "%%"), description=purpose)
+        one.set_defaults(query=query)
+        one.add_argument("--data", required=True, help="the folder with the tables")
+        one.add_argument("--output", help="a folder in which to keep the whole result")
     return parser

@@ -8,18 +8,19 @@ never multiplied: a task boils each sorted batch down to three tallies per resam
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.evaluation.ranking import from_the_top, pairs_won, share_of_pairs
 from duewatch.models.draws import uniform
 from duewatch.schemas import LABEL
-from duewatch.settings import SEED
+from duewatch.settings import CANDIDATES, SEED
 
 # The resample in which every case occurs once.
 _ORIGINAL = 0
@@ -34,6 +35,54 @@ def auc_intervals(
     cases: DataFrame, case_id: str, resamples: int = 200, level: float = 0.95, seed: int = SEED
 ) -> DataFrame:
     """Per model, the exact ``roc_auc`` with its ``std_error``, ``ci_low`` and ``ci_high``."""
+    areas = _resampled_areas(cases, case_id, resamples, seed)
+    return areas.groupBy("model").agg(*_with_interval("roc_auc", level))
+
+
+def auc_differences(
+    cases: DataFrame,
+    case_id: str,
+    models: Sequence[str] = CANDIDATES,
+    resamples: int = 200,
+    level: float = 0.95,
+    seed: int = SEED,
+) -> DataFrame:
+    """Per ``model`` and later ``rival``, the ``auc_difference`` with its error and interval.
+
+    Models err on the same cases, so this tells them apart even where their own intervals overlap.
+    """
+    areas = _resampled_areas(cases, case_id, resamples, seed)
+    differences = [
+        F.struct(
+            F.lit(model).alias("model"),
+            F.lit(rival).alias("rival"),
+            (F.col(model) - F.col(rival)).alias("auc_difference"),
+        )
+        for model, rival in combinations(models, 2)
+    ]
+    return (
+        areas.groupBy("resample")
+        .pivot("model", list(models))
+        .agg(F.max("roc_auc"))
+        .select("resample", F.inline(F.array(*differences)))
+        .groupBy("model", "rival")
+        .agg(*_with_interval("auc_difference", level))
+    )
+
+
+def _with_interval(figure: str, level: float) -> list[Column]:
+    """Aggregates over a row per resample: the original ``figure``, its error and its interval."""
+    resampled = F.when(F.col("resample") != _ORIGINAL, F.col(figure))
+    return [
+        F.max(F.when(F.col("resample") == _ORIGINAL, F.col(figure))).alias(figure),
+        F.stddev_samp(resampled).alias("std_error"),
+        F.percentile(resampled, (1 - level) / 2).alias("ci_low"),
+        F.percentile(resampled, (1 + level) / 2).alias("ci_high"),
+    ]
+
+
+def _resampled_areas(cases: DataFrame, case_id: str, resamples: int, seed: int) -> DataFrame:
+    """The exact ``roc_auc`` per model and ``resample``."""
 
     def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,17 +98,10 @@ def auc_intervals(
         .groupBy("model", "resample", "score")
         .agg(*[F.sum(name).alias(name) for name in ("positives", "negatives", "lead")])
     )
-    areas = (
+    return (
         from_the_top(tallies, ["model", "resample"])
         .groupBy("model", "resample")
-        .agg(share_of_pairs(pairs_won() + F.col("lead")).alias("area"))
-    )
-    resampled = F.when(F.col("resample") != _ORIGINAL, F.col("area"))
-    return areas.groupBy("model").agg(
-        F.max(F.when(F.col("resample") == _ORIGINAL, F.col("area"))).alias("roc_auc"),
-        F.stddev_samp(resampled).alias("std_error"),
-        F.percentile(resampled, (1 - level) / 2).alias("ci_low"),
-        F.percentile(resampled, (1 + level) / 2).alias("ci_high"),
+        .agg(share_of_pairs(pairs_won() + F.col("lead")).alias("roc_auc"))
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 from math import comb
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from duewatch.evaluation.ranking import from_the_top, pairs_won, share_of_pairs, tally_scores
 from duewatch.functions.arithmetic import or_zero
 from duewatch.functions.payment import risk_band, risk_score
-from duewatch.models.bundle import ModelBundle
+from duewatch.models.bundle import Classifier, ModelBundle
 from duewatch.models.trees import TreeEnsemble, as_matrix, expit
 from duewatch.operators.quantiles import exact_medians
 from duewatch.runtime import materialize, small_table, spread
@@ -32,22 +32,16 @@ def top_reasons(
 ) -> DataFrame:
     """The features that most raise the margin of each transaction banded High or Very High.
 
-    A ``contribution`` is the feature's exact Shapley value against a typical transaction, which has
+    A ``contribution`` is measured by :func:`attribution` against a typical transaction, which has
     the lower median of every input. Tied features go in the model's order.
     """
-    if bundle.classifier.combiner is not None:
-        raise ValueError("A stacked model has no margin that is a sum of trees to attribute")
     names = bundle.feature_names
-    inputs = transactions.filter(bundle.can_score()).select(
-        *keep, *[value.alias(name) for name, value in zip(names, bundle.inputs())]
-    )
-    medians = exact_medians(inputs, {name: F.col(name) for name in names}, lower=True)
-    (ensemble,) = bundle.classifier.ensembles
-    tables = shapley_tables(ensemble, np.array([medians.get(name, 0.0) for name in names]))
+    inputs = _model_inputs(transactions, bundle, keep)
+    attribute = attribution(bundle.classifier, _typical(inputs, names))
 
     @F.arrow_udf("array<struct<feature: string, contribution: double>>")
     def greatest_contributions(*columns: pa.Array) -> pa.Array:
-        features, values = _greatest(contributions(ensemble, tables, as_matrix(columns)), reasons)
+        features, values = _greatest(attribute(as_matrix(columns)), reasons)
         entries = pa.StructArray.from_arrays(
             [pa.array(names).take(features.ravel()), values.ravel()], ["feature", "contribution"]
         )
@@ -61,6 +55,69 @@ def top_reasons(
     )
 
 
+def mean_contributions(transactions: DataFrame, bundle: ModelBundle) -> DataFrame:
+    """Per feature, how far it moves the margins of the scorable transactions, and how often most.
+
+    Contributions are those of :func:`top_reasons`. Each task adds up its own, so no row is shuffled.
+    """
+    names = bundle.feature_names
+    inputs = _model_inputs(transactions, bundle)
+    attribute = attribution(bundle.classifier, _typical(inputs, names))
+
+    def batch_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shares = attribute(as_matrix(batch.columns))
+            sums = {
+                "rows": np.full(len(names), len(batch)),
+                "signed": shares.sum(1),
+                "absolute": np.abs(shares).sum(1),
+                "firsts": np.bincount(_greatest(shares, 1)[0].ravel(), minlength=len(names)),
+            }
+            yield pa.record_batch({"feature": names, **sums})
+
+    schema = "feature string, rows bigint, signed double, absolute double, firsts bigint"
+    return (
+        spread(inputs)
+        .mapInArrow(batch_sums, schema)
+        .groupBy("feature")
+        .agg(
+            (F.sum("signed") / F.sum("rows")).alias("mean_contribution"),
+            (F.sum("absolute") / F.sum("rows")).alias("mean_abs_contribution"),
+            F.sum("firsts").alias("top_reason_count"),
+        )
+    )
+
+
+def _model_inputs(rows: DataFrame, bundle: ModelBundle, keep: Sequence[str] = ()) -> DataFrame:
+    """The scorable rows as the columns ``keep`` and the model's inputs."""
+    named = [value.alias(name) for name, value in zip(bundle.feature_names, bundle.inputs())]
+    return rows.filter(bundle.can_score()).select(*keep, *named)
+
+
+def _typical(inputs: DataFrame, names: Sequence[str]) -> np.ndarray:
+    medians = exact_medians(inputs, {name: F.col(name) for name in names}, lower=True)
+    return np.array([medians.get(name, 0.0) for name in names])
+
+
+def attribution(classifier: Classifier, baseline: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that shares out, for features by rows, each row's log-odds above the baseline's.
+
+    For one ensemble the shares are exact Shapley values. A stack has no sum of trees, so those of
+    each member are rescaled to what the member adds to the blend (Chen, Lundberg and Lee, 2022).
+    """
+    members = [(trees, shapley_tables(trees, baseline)) for trees in classifier.ensembles]
+    weights = classifier.combiner and classifier.combiner.weights
+
+    def attribute(inputs: np.ndarray) -> np.ndarray:
+        shares = [contributions(trees, tables, inputs) for trees, tables in members]
+        for (trees, _), weight, share in zip(members, weights or (), shares):
+            start, rise = trees.margins(baseline[:, None]), share.sum(0)
+            share *= weight * (expit(start + rise) - expit(start)) / np.where(rise == 0, 1, rise)
+        return sum(shares)
+
+    return attribute
+
+
 def shapley_tables(
     ensemble: TreeEnsemble, baseline: np.ndarray
 ) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duewatch.functions.arithmetic import column, flag, nan_as_null, or_zero
@@ -12,6 +12,8 @@ from duewatch.functions.features import margin_features
 from duewatch.functions.payment import has_sale_type, is_late, overdue_flag
 from duewatch.operators.matching import references
 from duewatch.runtime import listed, materialize
+from duewatch.schemas import LABEL
+from duewatch.settings import PAID, PENDING, WRITTEN_OFF
 
 # Supplied features that follow from a transaction's other fields, and the rounding allowed in them.
 _CHECKABLE_FEATURES = ("margin_pct", "is_negative_margin", "discount_x_margin")
@@ -118,6 +120,25 @@ def cutoff_sensitivity(
     return sales.agg(F.array(*map(figures, cutoffs)).alias("figures")).select(F.inline("figures"))
 
 
+def label_basis(sales: DataFrame) -> DataFrame:
+    """Per month, what the labels rest on. Of the on-time ones, only 'paid_in_time' are certain."""
+    status = F.col("payment_status")
+    tidied = F.upper(F.regexp_replace(F.trim(status), "[ -]+", "_"))
+    basis = (
+        F.when(is_late(), "late")
+        .when(status == WRITTEN_OFF, "written_off")
+        .when(tidied == WRITTEN_OFF, "misspelt_write_off")
+        .when(tidied == PENDING, "still_open")
+        .when(F.isnull("days_to_payment"), "no_days")
+        .when(tidied == PAID, "paid_in_time")
+        .otherwise("unknown_status")
+    )
+    month = F.trunc("date", "month").alias("sale_month")
+    counts = sales.groupBy(month, basis.alias("basis"), LABEL).agg(F.count("*").alias("sale_count"))
+    in_month = F.sum("sale_count").over(Window.partitionBy("sale_month"))
+    return counts.withColumn("share_of_month", F.col("sale_count") / in_month)
+
+
 def contradicted_features(transactions: DataFrame) -> DataFrame:
     """One row per caller-supplied margin feature that the transaction's own amounts contradict."""
     expected = margin_features()

@@ -51,6 +51,8 @@ def with_running_totals(
     totals = {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in amounts}
     return (
         ranged.unionByName(openings, allowMissingColumns=True)
+        # One range per task. Placed by hash, several would end up in some tasks.
+        .repartitionById(max(2, len(ranged.inputFiles())), _RANGE)
         .withColumns(running | totals)
         .filter(F.col(_OPENING).isNull())
         .drop(_RANGE, _OPENING)

@@ -37,6 +37,34 @@ def classify_skus(counts: DataFrame) -> DataFrame:
     )
 
 
+def class_leakage(sales: DataFrame, orders: DataFrame) -> DataFrame:
+    """Overdue rates per class, with products classed on 'all_sales' and on the 'other_sales' only.
+
+    Training uses the first, in which a sale's own outcome helps to set its class. The second is
+    what a class can really say about a new sale. A product without other sales has class 0.
+    """
+    counts = sku_counts(sales, repeated_order_ids(orders))
+    alike = counts.groupBy(*counts.columns).agg(F.count("*").alias("sales"))
+    rows, overdue = F.col("row_count"), F.col("overdue_count")
+    all_rows, all_overdue = (
+        F.sum(count * F.col("sales")).over(Window.partitionBy("sku_id")) for count in (rows, overdue)
+    )
+    classes = {
+        "all_sales": sku_class(all_overdue / all_rows),
+        "other_sales": sku_class(F.try_divide(all_overdue - overdue, all_rows - rows)),
+    }
+    return (
+        alike.withColumns(classes)
+        .unpivot(alike.columns, list(classes), "classed_on", "vendor_class")
+        .groupBy("classed_on", "vendor_class")
+        .agg(
+            F.sum(rows * F.col("sales")).alias("row_count"),
+            F.sum(overdue * F.col("sales")).alias("overdue_count"),
+        )
+        .withColumn("overdue_rate", overdue / rows)
+    )
+
+
 def class_migration(sales: DataFrame) -> DataFrame:
     """Count the products that move from one class to another between calendar quarters."""
     quarterly = (

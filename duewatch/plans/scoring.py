@@ -24,10 +24,8 @@ from duewatch.models.scoring import (
     with_status,
 )
 from duewatch.operators.encoding import unseen_values
-from duewatch.operators.feature_table import PaymentHistory, describe_sales
-from duewatch.operators.matching import ORDER_COLUMNS
-from duewatch.operators.sales import label_sales, sale_orders
-from duewatch.plans.ingest import load_both_feeds
+from duewatch.operators.feature_table import PaymentHistory, describe_sales, prepare_inputs
+from duewatch.plans.ingest import load_both_feeds, with_exported_orders
 from duewatch.runtime import materialize, small_table, spread
 from duewatch.schemas import FIELDS, require_columns
 from duewatch.sources.csv_exports import SCORING_FEED, Exports
@@ -133,17 +131,25 @@ def answer_batches(batches: DataFrame, bundle: ModelBundle, output: str) -> Data
     return elements.drop("faults").join(refused, "batch_id", "left_anti")
 
 
+def score_ledger(
+    ledger: DataFrame, orders: DataFrame, history: PaymentHistory, bundle: ModelBundle
+) -> DataFrame:
+    """Derive the 22 fields of the sales in a raw ledger, and add ``risk_score`` and ``risk_band``.
+
+    Whatever is learned comes from ``history`` alone, so the ledger's own payment outcomes never
+    reach the model. A sale with unseen text stays, without score or band.
+    """
+    return with_scores(describe_sales(*prepare_inputs(ledger, orders), history), bundle)
+
+
 def score_exported_postings(
     files: DataFrame, orders: DataFrame, history: PaymentHistory, bundle: ModelBundle, output: str
 ) -> DataFrame:
-    """Derive the 22 fields of the sales in ledger exports and score them into ``scored_sales``.
+    """Apply :func:`score_ledger` to ledger exports, writing the table ``scored_sales``.
 
-    Their orders may be stored or exported. Whatever is learned comes from ``history`` alone, so the
-    exports' own payment outcomes never reach the model.
+    Their orders may be among the stored ``orders`` or in order exports.
     """
     postings, new_orders = load_both_feeds(files)
-    all_orders = sale_orders(orders).select(*ORDER_COLUMNS)
-    all_orders = all_orders.unionByName(sale_orders(new_orders.rows).select(*ORDER_COLUMNS))
-    scored = with_scores(describe_sales(label_sales(postings.rows), all_orders, history), bundle)
+    scored = score_ledger(postings.rows, with_exported_orders(orders, new_orders), history, bundle)
     set_aside = quarantined(**postings.set_aside(), **new_orders.set_aside())
     return write_tables(output, scored_sales=scored, **set_aside)[0]

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from duewatch.operators.splitting import SplitRows, sale_fingerprint, split_rows
 from duewatch.runtime import concurrently, materialize, small_table, spread
 from duewatch.schemas import FEATURES, LABEL, LEDGER, ORDERS, require_columns
 from duewatch.settings import BOOSTED, CANDIDATES, DEFAULTS, STACKED, TrainingSettings
-from duewatch.sources.sinks import overwrite_csv, write_tables
+from duewatch.sources.sinks import overwrite_csv, write_table
 from duewatch.sources.tables import read_csv_table
 
 log = logging.getLogger(__name__)
@@ -72,37 +73,39 @@ def train(
 
     * ``model``: the bundle, for :meth:`ModelBundle.load`;
     * ``scored_transactions``: all feature rows with their risk score and band, as CSV;
+    * ``history/<bundle id>``: the :class:`PaymentHistory`, with which raw postings can be scored;
     * ``reports/<bundle id>``: the tables ``dataset``, ``cross_validation``, ``candidates``,
       ``classes`` and ``bands``.
     """
-    ledger, orders = _read_inputs(spark, ledger, orders)
+    ledger, orders = read_inputs(spark, ledger, orders)
     built = build_feature_table(ledger, orders)
-    features = FeatureTable(materialize(built.rows), built.vocabulary, built.history)
+    features = replace(built, rows=materialize(built.rows))
     fitted = fit_model(features, settings, cross_validate=True)
     bundle = fitted.bundle.save(spark, f"{output}/model")
     log.info("Saved the %s model as bundle %d", bundle.classifier.name, bundle.bundle_id)
 
     scored = with_scores(spread(features.rows), bundle, rounded=False)
-    bands = band_summary(scored).withColumns(
-        {
-            "best_model": F.lit(bundle.classifier.name),
-            "threshold": F.lit(bundle.threshold),
-            "test_roc_auc": _calibrated_auc(fitted),
-        }
-    )
     reports = {
-        "dataset": summarise_dataset(ledger, orders),
-        "cross_validation": cross_validation_report(fitted.candidates),
-        "candidates": compare(fitted.predictions),
-        "classes": class_report(confusion_counts(by_model(fitted.predictions))),
-        "bands": bands,
+        "dataset": lambda: summarise_dataset(ledger, orders),
+        "cross_validation": lambda: cross_validation_report(fitted.candidates),
+        "candidates": lambda: compare(fitted.predictions),
+        "classes": lambda: class_report(confusion_counts(by_model(fitted.predictions))),
+        "bands": lambda: _band_report(scored, fitted),
     }
-    written = write_tables(f"{output}/reports/{bundle.bundle_id}", **reports)
-    history = overwrite_csv(scored, output, "scored_transactions")
-    return TrainingRun(bundle, history, dict(zip(reports, written)))
 
+    def write_report(name: str) -> DataFrame:
+        return write_table(reports[name](), f"{output}/reports/{bundle.bundle_id}", name)
+
+    scored_csv, _, *written = concurrently(
+        spark,
+        lambda: overwrite_csv(scored, output, "scored_transactions"),
+        lambda: features.history.save(f"{output}/history/{bundle.bundle_id}"),
+        *[partial(write_report, name) for name in reports],
+    )
+    return TrainingRun(bundle, scored_csv, dict(zip(reports, written)))
 
-def _read_inputs(
+
+def read_inputs(
     spark: SparkSession, ledger: DataFrame | str, orders: DataFrame | str
 ) -> list[DataFrame]:
     """Both inputs as checked tables. CSV is parsed once, since training reads it several times."""
@@ -228,7 +231,15 @@ def cross_validation_report(candidates: Candidates) -> DataFrame:
     return with_fold_spread(every_fold.join(areas, ["model", "fold"], "left"))
 
 
-def _calibrated_auc(fitted: FittedModel) -> Column:
-    cases = by_model(fitted.predictions, [fitted.bundle.classifier.name])
-    calibrated = cases.withColumn("score", fitted.bundle.calibrate(F.col("score")))
-    return ranking_metrics(calibrated, ["model"]).select("roc_auc").scalar()
+def _band_report(scored: DataFrame, fitted: FittedModel) -> DataFrame:
+    """The outcomes per band, beside the winner's name, threshold and calibrated test ROC-AUC."""
+    bundle = fitted.bundle
+    cases = by_model(fitted.predictions, [bundle.classifier.name])
+    calibrated = cases.withColumn("score", bundle.calibrate(F.col("score")))
+    return band_summary(scored).withColumns(
+        {
+            "best_model": F.lit(bundle.classifier.name),
+            "threshold": F.lit(bundle.threshold),
+            "test_roc_auc": ranking_metrics(calibrated, ["model"]).select("roc_auc").scalar(),
+        }
+    )

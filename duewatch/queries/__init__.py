@@ -4,3 +4,30 @@ Each is a function of ``(spark, data_dir)`` that returns a DataFrame. The data f
 Queries that write, such as the loaders and the streams, take a new folder under the cluster's
 shared folder; call the job in :mod:`duewatch.plans` or :mod:`duewatch.streaming` to choose it.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from duewatch.queries import (
+    audits,
+    evaluation,
+    exports,
+    features,
+    history,
+    scoring,
+    streams,
+    training,
+)
+
+
+def all_queries() -> list[Callable[[SparkSession, str], DataFrame]]:
+    """Every query, in the order of the work: from loading to training, scoring and monitoring."""
+    return [
+        member
+        for module in (exports, audits, features, training, evaluation, scoring, history, streams)
+        for name, member in vars(module).items()
+        if getattr(member, "__module__", None) == module.__name__ and not name.startswith("_")
+    ]

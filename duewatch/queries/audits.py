@@ -9,6 +9,7 @@ from duewatch.operators import audits, monitoring
 from duewatch.operators.feature_table import PaymentHistory, describe_sales, prepare_inputs
 from duewatch.operators.matching import join_orders
 from duewatch.operators.portfolio import segment_cube
+from duewatch.operators.products import class_leakage
 from duewatch.operators.profiles import distributor_profiles, with_profiles
 from duewatch.operators.sales import label_sales, sale_orders
 from duewatch.runtime import materialize
@@ -52,6 +53,17 @@ def label_cutoff_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.cutoff_sensitivity(label_sales(read_ledger(spark, data_dir)))
 
 
+def label_basis_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how many labels are certain and how many rest on open, missing or odd records."""
+    return audits.label_basis(label_sales(read_ledger(spark, data_dir)))
+
+
+def product_class_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well product classes separate overdue sales with and without the sale's own outcome."""
+    sales, orders = prepare_inputs(read_ledger(spark, data_dir), read_orders(spark, data_dir))
+    return class_leakage(sales, orders)
+
+
 def supplied_feature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin features of new transactions that contradict the transaction's own amounts."""
     return audits.contradicted_features(read_table(spark, data_dir, "new_transactions"))

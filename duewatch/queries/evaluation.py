@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.evaluation import ranking, thresholds
-from duewatch.evaluation.bootstrap import auc_intervals
+from duewatch.evaluation.bootstrap import auc_differences, auc_intervals
 from duewatch.evaluation.summaries import metrics_of_summaries, summarise_scores
 from duewatch.functions.arithmetic import or_zero
 from duewatch.functions.payment import risk_band, risk_score
 from duewatch.models.logistic import calibration_input, fit_calibration, fit_combiner
 from duewatch.operators.splitting import class_counts
+from duewatch.plans.experiments import threshold_shift
 from duewatch.plans.training import select_model, tune_and_calibrate
 from duewatch.runtime import concurrently, listed, new_folder
 from duewatch.schemas import LABEL
@@ -110,6 +111,11 @@ def bootstrap_auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_every_model(auc_intervals(_cases(spark, data_dir), "case_id"))
 
 
+def paired_auc_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model's ROC-AUC lies above each rival's, with a 95% interval for that lead."""
+    return auc_differences(_cases(spark, data_dir), "case_id")
+
+
 def fit_stack_combiner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic blend of the two boosted models and its log loss; null if a class is absent."""
     cases = _predictions(spark, data_dir)
@@ -157,3 +163,8 @@ def select_tune_calibrate(spark: SparkSession, data_dir: str) -> DataFrame:
         risk_score(probability, rounded=False).alias("risk_score"),
         risk_band(probability, threshold).alias("risk_band"),
     )
+
+
+def threshold_after_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's F1 at its tuned threshold, before and after its scores are calibrated."""
+    return threshold_shift(_predictions(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.models.bundle import ModelBundle
-from duewatch.models.explain import top_reasons
+from duewatch.models.explain import mean_contributions, top_reasons
 from duewatch.models.scoring import with_status
 from duewatch.operators.encoding import unseen_values
 from duewatch.operators.feature_table import PaymentHistory, prepare_inputs
@@ -35,6 +35,12 @@ def high_risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_reasons(transactions, ModelBundle.load(spark, data_dir))
 
 
+def mean_feature_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature moves the scores of new transactions, and how often it leads."""
+    transactions = read_table(spark, data_dir, "new_transactions")
+    return mean_contributions(transactions, ModelBundle.load(spark, data_dir))
+
+
 def score_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score and band of each record of the CSV files of prepared transactions."""
     files, bundle = read_table(spark, data_dir, "export_files"), ModelBundle.load(spark, data_dir)

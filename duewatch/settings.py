@@ -10,6 +10,7 @@ OVERDUE_DAYS = 60
 SALE = "SALE"
 WRITTEN_OFF = "WRITTEN_OFF"
 PENDING = "PENDING"
+PAID = "PAID"
 
 # What an absent channel or region is called, and the text under which other absent text is coded.
 UNKNOWN = "Unknown"

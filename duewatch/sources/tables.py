@@ -9,6 +9,10 @@ from duewatch.functions.arithmetic import column
 from duewatch.functions.text import to_integer, to_type, unless_missing
 from duewatch.schemas import IDENTIFIERS, Layout
 
+# Any number of whole cells, then a quoted one that the line does not close.
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<data_dir>/<name>.parquet``."""
@@ -25,23 +29,19 @@ def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sales_transactions")
 
 
-def read_csv_table(
-    spark: SparkSession, path: str, layout: Layout, line_breaks_in_cells: bool = True
-) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read headed CSV, binding columns by name. A cell that breaks its type fails the job.
 
     Extra columns and dates stay text. So do identifiers, which need not be numbers; numeric ones
     lose any '.0', so that they still match between tables.
 
-    Spark can divide one large file between tasks only if ``line_breaks_in_cells`` is false. For
-    many files whose headers differ, see :mod:`duewatch.sources.csv_exports`.
+    A large file is divided between tasks, unless a first scan finds line breaks inside cells: such
+    data should come as several files. For many files whose headers differ, see
+    :mod:`duewatch.sources.csv_exports`.
     """
+    cut_short = spark.read.text(path).filter(F.col("value").rlike(_ENDS_INSIDE_QUOTES))
     cells = spark.read.csv(
-        path,
-        header=True,
-        escape='"',
-        multiLine=line_breaks_in_cells,
-        enforceSchema=False,
+        path, header=True, escape='"', multiLine=not cut_short.isEmpty(), enforceSchema=False
     )
     cells = cells.withColumns({name: unless_missing(column(name)) for name in cells.columns})
     known = [name for name in cells.columns if name in layout.types]

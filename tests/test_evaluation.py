@@ -1,5 +1,7 @@
 """Metrics, estimates and logistic fits against hand-worked cases and brute force."""
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -132,6 +134,33 @@ def test_bootstrap_intervals_agree_with_delong(spark, data_dir):
         assert row.ci_high == pytest.approx(row.roc_auc + 1.96 * error, abs=error)
 
 
+def test_paired_differences_agree_with_delong(spark, data_dir):
+    cases = predictions(data_dir)
+    wins = {model: brute_force.pair_wins(cases[model], cases[LABEL]) for model in CANDIDATES}
+    rows = evaluation.paired_auc_differences(spark, data_dir).collect()
+    assert {row[:2] for row in rows} == set(combinations(CANDIDATES, 2))
+    for row in rows:
+        lead = wins[row.model] - wins[row.rival]
+        error = np.sqrt(sum(lead.mean(a).var(ddof=1) / lead.shape[1 - a] for a in (0, 1)))
+        assert row.auc_difference == pytest.approx(lead.mean(), abs=1e-12)
+        assert row.std_error == pytest.approx(error, rel=0.25)
+        assert row.ci_high - row.ci_low == pytest.approx(2 * 1.96 * error, rel=0.25)
+
+
+def test_a_threshold_is_judged_before_and_after_calibration(spark, data_dir):
+    cases = predictions(data_dir)
+    tuned = {row[0]: row[1:] for row in run_statement("best_threshold", data_dir)[1]}
+    rows = evaluation.threshold_after_calibration(spark, data_dir).collect()
+    assert [row.model for row in rows] == list(CANDIDATES)
+    for row in rows:
+        *_, calibrated = brute_force.platt(cases[row.model], cases[LABEL], row.model == "stacked")
+        flagged = calibrated >= row.threshold
+        f1 = 2 * cases[LABEL][flagged].sum() / (flagged.sum() + cases[LABEL].sum())
+        assert row[1:4] == pytest.approx((*tuned[row.model], f1))
+        matching = calibrated >= row.matching_threshold - 1e-7
+        assert list(matching) == list(cases[row.model] >= row.threshold)
+
+
 def test_each_resample_has_its_exact_area_although_ties_span_tasks(spark):
     chance = np.random.default_rng(3)
     labels = chance.integers(0, 2, 600)

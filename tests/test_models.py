@@ -174,6 +174,21 @@ def test_contributions_are_the_mean_gain_over_all_orders_of_features():
     assert found == pytest.approx(expected, abs=1e-12)
 
 
+def test_the_contributions_of_a_stack_add_up_to_its_log_odds():
+    chance = np.random.default_rng(4)
+    members = [
+        TreeEnsemble(chance.integers(0, 4, (6, 2)), *[chance.normal(size=(6, n)) for n in (2, 4)])
+        for _ in range(2)
+    ]
+    rows = chance.normal(size=(5, 30))
+    stack = Classifier("stacked", tuple(members), Logistic(-2, (3, 1.5)))
+    log_odds = np.dot((3, 1.5), [brute_force.logistic(trees.margins(rows)) for trees in members])
+
+    shares = explain.attribution(stack, baseline=rows[:, 0])(rows)
+    assert shares.sum(0) == pytest.approx(log_odds - log_odds[0], abs=1e-12)
+    assert not shares[4].any() and np.abs(shares[:, 0]).max() < 1e-12
+
+
 def test_high_risk_transactions_get_their_three_greatest_contributions(spark, bundle, data_dir):
     model = brute_force.StoredModel(data_dir)
     rows = [r for r in brute_force.table_rows(data_dir, "new_transactions") if not model.unseen(r)]
@@ -190,6 +205,10 @@ def test_high_risk_transactions_get_their_three_greatest_contributions(spark, bu
             expected += [(row["transaction_id"], n, model.names[f], share[f]) for n, f in top]
     assert_same_rows(scoring.high_risk_reasons(spark, data_dir), expected)
 
+    firsts = np.bincount(shares.round(11).argmax(1), minlength=len(model.names))
+    means = zip(model.names, shares.mean(0), np.abs(shares).mean(0), firsts)
+    assert_same_rows(scoring.mean_feature_contributions(spark, data_dir), means)
+
 
 def test_zeroing_a_feature_equals_scoring_again_without_it(spark, odd_data):
     model = brute_force.StoredModel(odd_data)

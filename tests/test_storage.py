@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from duewatch.runtime import materialize, shared_folder, small_table
+from duewatch.runtime import materialize, shared_folder, small_table, spread
 from duewatch.schemas import LEDGER
 from duewatch.sources.sinks import overwrite_csv
 from duewatch.sources.stored import KeyedTable
@@ -45,6 +45,17 @@ def test_a_csv_table_binds_by_name_and_fails_on_a_bad_cell(spark, tmp_path):
         read_csv_table(spark, str(tmp_path / "bad.csv"), LEDGER).collect()
 
 
+@pytest.mark.parametrize(("remark", "is_divided"), [('4" tin, "new"', True), ('a,"\nb', False)])
+def test_a_csv_file_is_divided_unless_cells_hold_line_breaks(
+    spark, settings, tmp_path, remark, is_divided
+):
+    write_csv(tmp_path / "ledger (1).csv", *[POSTING] * 200, {**POSTING, "remarks": remark})
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    table = read_csv_table(spark, str(tmp_path / "ledger (1).csv"), LEDGER)
+    assert (table.select(F.spark_partition_id()).distinct().count() > 1) == is_divided
+    assert_same_rows(spread(table).groupBy("remarks").count(), [(None, 200), (remark, 1)])
+
+
 def test_upserts_replace_by_key_through_replays_and_compactions(spark, output):
     table = KeyedTable(spark, output, "key", compact_after=3)
     state = {key: "first" for key in range(5)}

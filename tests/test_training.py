@@ -221,6 +221,10 @@ def test_training_from_csv_with_text_ids_on_the_command_line(spark, odd_data, tm
     main(["score-one", "--model", f"{output}/model", json.dumps(TRANSACTION)])
     assert 0 < json.loads(capsys.readouterr().out)["risk_score"] < 100
 
+    main(["score-ledger", "--training", str(output), *command[3:]])
+    again = pd.read_parquet(output / "scored_sales")
+    assert sorted(again.risk_score) == pytest.approx(sorted(scored.risk_score), abs=0.00501)
+
 
 def test_training_names_missing_columns_before_any_work(spark, tmp_path, output):
     (tmp_path / "ledger.csv").write_text(",".join(LEDGER.columns[2:]) + "\n")
