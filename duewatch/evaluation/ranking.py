@@ -22,7 +22,7 @@ def by_model(predictions: DataFrame, models: Sequence[str] = CANDIDATES) -> Data
 
 
 def tally_scores(cases: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
-    """Per group and distinct ``score``: ``positives`` (overdue), ``negatives`` and ``more`` sums."""
+    """Per group and distinct ``score``: ``positives`` (overdue), ``negatives`` and ``more``."""
     return cases.groupBy(*by, "score").agg(
         F.count_if(F.col(LABEL) == 1).alias("positives"),
         F.count_if(F.col(LABEL) == 0).alias("negatives"),

@@ -40,8 +40,8 @@ def metrics_of_summaries(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
     share = (2 * F.col("step") + 1) / QUANTILES**2
     points = (
         summaries.select(*by, F.posexplode("classes").alias(LABEL, "summary"))
-        .select(*by, LABEL, "summary.cases", F.posexplode("summary.quantiles").alias("step", "score"))
-        .withColumn("cases", F.col("cases") * share)
+        .select("*", F.posexplode("summary.quantiles").alias("step", "score"))
+        .withColumn("cases", F.col("summary.cases") * share)
     )
     tallies = points.groupBy(*by, "score").agg(
         F.sum(F.col("cases") * F.col(LABEL)).alias("positives"),

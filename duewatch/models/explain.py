@@ -58,7 +58,7 @@ def top_reasons(
 def mean_contributions(transactions: DataFrame, bundle: ModelBundle) -> DataFrame:
     """Per feature, how far it moves the margins of the scorable transactions, and how often most.
 
-    Contributions are those of :func:`top_reasons`. Each task adds up its own, so no row is shuffled.
+    Contributions are those of :func:`top_reasons`. They are added up within the tasks.
     """
     names = bundle.feature_names
     inputs = _model_inputs(transactions, bundle)

@@ -16,14 +16,9 @@ from pyspark.sql import functions as F
 from duewatch.functions.arithmetic import column, model_input, or_zero
 from duewatch.functions.features import delivery_features, margin_features
 from duewatch.operators.encoding import learn_vocabulary, with_codes
-from duewatch.operators.matching import (
-    ORDER_COLUMNS,
-    join_orders,
-    repeated_order_ids,
-    with_match_count,
-)
+from duewatch.operators.matching import ORDER_COLUMNS, Matcher, repeated_order_ids, with_match_count
 from duewatch.operators.products import sku_classes
-from duewatch.operators.profiles import fill_profile_gaps, learn_profiles, with_profiles
+from duewatch.operators.profiles import fill_profile_gaps, join_profiled_orders, learn_profiles
 from duewatch.operators.sales import label_sales, sale_orders
 from duewatch.runtime import concurrently, materialize, small_table
 from duewatch.schemas import (
@@ -110,15 +105,14 @@ def prepare_inputs(ledger: DataFrame, orders: DataFrame) -> tuple[DataFrame, Dat
     return label_sales(ledger), sale_orders(orders)
 
 
-def describe_sales(sales: DataFrame, orders: DataFrame, history: PaymentHistory) -> DataFrame:
-    """Match sales to their orders and work out all 22 fields, leaving text uncoded.
-
-    Profiles are attached to the orders first, which spares the wider ledger one shuffle.
-    """
+def describe_sales(
+    sales: DataFrame, orders: DataFrame, history: PaymentHistory, matcher: Matcher | None = None
+) -> DataFrame:
+    """Match sales to their orders and work out all 22 fields, leaving text uncoded."""
+    matcher = matcher or Matcher.measure(sales, orders)
     risky_products = history.sku_classes.filter(F.col("vendor_class") > 0)
     classed = sales.join(risky_products.select("sku_id", "vendor_class"), "sku_id", "left")
-    profiled = with_profiles(orders, history.profiles)
-    joined = join_orders(classed, profiled, (*ORDER_COLUMNS, *PROFILE_MEASURES))
+    joined = join_profiled_orders(classed, orders, history.profiles, matcher)
     return (
         fill_profile_gaps(joined, history.medians)
         .withColumn("vendor_class", or_zero("vendor_class"))
@@ -127,16 +121,25 @@ def describe_sales(sales: DataFrame, orders: DataFrame, history: PaymentHistory)
     )
 
 
+def learn_and_describe(sales: DataFrame, orders: DataFrame) -> tuple[PaymentHistory, DataFrame]:
+    """The history of these sales, and the same sales described with it."""
+    history, matcher = concurrently(
+        sales.sparkSession,
+        lambda: PaymentHistory.learn(sales, orders),
+        lambda: Matcher.measure(sales, orders),
+    )
+    return history, describe_sales(sales, orders, history, matcher)
+
+
 def build_feature_table(ledger: DataFrame, orders: DataFrame) -> FeatureTable:
     """Turn the raw ledger and orders into the ledger's sales plus :data:`DERIVED_COLUMNS`."""
     sales, orders = prepare_inputs(ledger, orders)
-    history, vocabulary = concurrently(
+    (history, described), vocabulary = concurrently(
         ledger.sparkSession,
-        lambda: PaymentHistory.learn(sales, orders),
+        lambda: learn_and_describe(sales, orders),
         lambda: materialize(learn_vocabulary(sales)),
     )
-    rows = with_codes(describe_sales(sales, orders, history), vocabulary)
-    return FeatureTable(rows, vocabulary, history)
+    return FeatureTable(with_codes(described, vocabulary), vocabulary, history)
 
 
 def feature_columns() -> list[Column]:

@@ -7,10 +7,12 @@ the pairs use :func:`with_match_count` or :func:`sales_per_distributor`, which n
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duewatch.functions.arithmetic import column, or_zero
 from duewatch.runtime import materialize
 
 # What a sale takes over from its order.
@@ -24,7 +26,10 @@ ORDER_COLUMNS = (
     "transaction_value",
 )
 
-ORDERS_PER_SHARD = 1000
+# An id that more orders hold than fit in one lane is crowded.
+ROWS_PER_LANE = 100
+PAIRS_PER_TASK = 2_000_000
+_SALE_SALT = ("transaction_id", "date", "sku_id")
 
 
 def references(order_id: str = "order_id") -> Column:
@@ -33,48 +38,79 @@ def references(order_id: str = "order_id") -> Column:
 
 
 def join_orders(
-    sales: DataFrame,
-    orders: DataFrame,
-    columns: Sequence[str] = ORDER_COLUMNS,
-    orders_per_shard: int = ORDERS_PER_SHARD,
+    sales: DataFrame, orders: DataFrame, rows_per_lane: int = ROWS_PER_LANE
 ) -> DataFrame:
-    """One row per sale and matching order, or per sale without one, with the order's ``columns``.
+    """One row per sale and matching order, or per sale without one, with :data:`ORDER_COLUMNS`."""
+    return Matcher.measure(sales, orders, rows_per_lane).join(sales, orders.select(*ORDER_COLUMNS))
 
-    Adaptive execution splits a reference that crowds the sales, but it cannot split the optional
-    side of an outer join. Ids that crowd the orders are therefore cut into shards here.
-    """
-    orders = orders.select(*columns)
-    crowded = repeated_order_ids(orders, above=orders_per_shard)
-    if crowded.isEmpty():
-        return sales.join(orders, references(), "left")
-    shard_counts = crowded.select(
-        F.col("order_id").alias("_crowded_id"),
-        F.ceil(F.col("orders") / orders_per_shard).alias("_shards"),
-    )
-    return _join_in_shards(sales, orders, materialize(shard_counts))
 
+@dataclass(frozen=True)
+class Matcher:
+    """A left join of sales to orders that knows which ids crowd the orders.
 
-def _join_in_shards(sales: DataFrame, orders: DataFrame, shard_counts: DataFrame) -> DataFrame:
-    """Put each order in one shard of its id, and let each sale visit all shards of its reference.
-
-    The source partition is part of the salt, so that exact copies of one order spread out too.
-    Unlike a random number, it is the same when a lost task is run again.
+    Adaptive execution splits a reference that crowds the sales. But it cannot split the optional
+    side of an outer join, nor foresee how far rows multiply, so crowded ids are joined apart: each
+    row takes one lane of its own side and visits all lanes of the other, and a pair meets in
+    exactly one cell of that grid.
     """
-    shards = F.coalesce("_shards", F.lit(1))
-    sharded = (
-        orders.withColumn("_salt", F.xxhash64(*orders.columns, F.spark_partition_id()))
-        .join(shard_counts, F.col("order_id").eqNullSafe(F.col("_crowded_id")), "left")
-        .select(*orders.columns, F.pmod("_salt", shards).alias("_shard"))
-    )
-    visits = sales.join(shard_counts, references("_crowded_id"), "left").withColumn(
-        "_visit", F.explode(F.sequence(F.lit(0), shards - 1))
-    )
-    found_shard_empty = F.col("_shards").isNotNull() & F.col("_shard").isNull()
-    return (
-        visits.join(sharded, references() & (F.col("_visit") == F.col("_shard")), "left")
-        .filter(~found_shard_empty)
-        .drop("_crowded_id", "_shards", "_visit", "_shard")
-    )
+
+    lanes: DataFrame | None = None
+    tasks: int = 0
+
+    @classmethod
+    def measure(
+        cls, sales: DataFrame, orders: DataFrame, rows_per_lane: int = ROWS_PER_LANE
+    ) -> Matcher:
+        """Find the crowded ids, and how many lanes and tasks their pairs call for."""
+        crowded = repeated_order_ids(orders, above=rows_per_lane).toDF("_crowded_id", "_orders")
+        if crowded.isEmpty():
+            return cls()
+        crowded = materialize(crowded)
+        sale_counts = sales.join(crowded, references("_crowded_id")).groupBy("reference_id").count()
+        lanes = materialize(
+            crowded.join(sale_counts, references("_crowded_id"), "left").select(
+                "_crowded_id",
+                F.ceil(F.col("count") / rows_per_lane).alias("_sale_lanes"),
+                F.ceil(F.col("_orders") / rows_per_lane).alias("_order_lanes"),
+            )
+        )
+        (cells,) = lanes.agg(or_zero(F.sum(F.col("_sale_lanes") * F.col("_order_lanes")))).first()
+        cores = sales.sparkSession.sparkContext.defaultParallelism
+        return cls(lanes, max(cores, cells * rows_per_lane**2 // PAIRS_PER_TASK))
+
+    def join(self, sales: DataFrame, orders: DataFrame) -> DataFrame:
+        """Join the measured sales and orders, which may have gained or lost columns since."""
+        if self.lanes is None:
+            return sales.join(orders, references(), "left")
+        other_sales = sales.join(self.lanes, _is_crowded("reference_id"), "left_anti")
+        other_orders = orders.join(self.lanes, _is_crowded("order_id"), "left_anti")
+        pairs = self._in_cells(sales, "reference_id", _SALE_SALT, "_sale", "_order").join(
+            self._in_cells(orders, "order_id", ORDER_COLUMNS, "_order", "_sale"), "_cell"
+        )
+        return other_sales.join(other_orders, references(), "left").union(pairs.drop("_cell"))
+
+    def _in_cells(
+        self, rows: DataFrame, key: str, salt: Sequence[str], own: str, other: str
+    ) -> DataFrame:
+        """The rows with a crowded key, once for every ``_cell`` of their lane.
+
+        The source partition is part of the salt, so that exact copies spread out too. Unlike a
+        random number, it is the same when a lost task is run again.
+        """
+        visits = F.explode(F.sequence(F.lit(0), F.col(f"{other}_lanes") - 1))
+        return (
+            rows.withColumn("_salt", F.xxhash64(*salt, F.spark_partition_id()))
+            .join(self.lanes, _is_crowded(key))
+            .withColumn(f"{own}_lane", F.pmod("_salt", f"{own}_lanes"))
+            .withColumn(f"{other}_lane", visits)
+            .withColumn("_cell", F.struct("_crowded_id", "_sale_lane", "_order_lane"))
+            .select(*map(column, rows.columns), "_cell")
+            .repartition(self.tasks, "_cell")
+        )
+
+
+def _is_crowded(key: str) -> Column:
+    return F.col(key).eqNullSafe(F.col("_crowded_id"))
 
 
 def repeated_order_ids(orders: DataFrame, above: int = 1) -> DataFrame:

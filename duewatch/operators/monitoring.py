@@ -52,7 +52,7 @@ def population_stability(base: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def _decile_bins(base: DataFrame) -> dict[str, Column]:
-    """Per number field, a value's bin as text: the first decile of ``base`` that is not below it."""
+    """Per number field, a value's bin as text: the first decile of ``base`` not below it."""
     numbers = Distribution(base, {name: F.col(name) for name in NUMBER_FIELDS})
     size = numbers.size(NUMBER_FIELDS[0])
     ranks = [math.ceil(Fraction(step * size, _DRIFT_BINS)) for step in range(1, _DRIFT_BINS)]

@@ -46,9 +46,8 @@ def class_leakage(sales: DataFrame, orders: DataFrame) -> DataFrame:
     counts = sku_counts(sales, repeated_order_ids(orders))
     alike = counts.groupBy(*counts.columns).agg(F.count("*").alias("sales"))
     rows, overdue = F.col("row_count"), F.col("overdue_count")
-    all_rows, all_overdue = (
-        F.sum(count * F.col("sales")).over(Window.partitionBy("sku_id")) for count in (rows, overdue)
-    )
+    product = Window.partitionBy("sku_id")
+    all_rows, all_overdue = (F.sum(n * F.col("sales")).over(product) for n in (rows, overdue))
     classes = {
         "all_sales": sku_class(all_overdue / all_rows),
         "other_sales": sku_class(F.try_divide(all_overdue - overdue, all_rows - rows)),

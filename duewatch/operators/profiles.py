@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duewatch.functions.arithmetic import or_zero, ratio
-from duewatch.operators.matching import sales_per_distributor
+from duewatch.operators.matching import ORDER_COLUMNS, Matcher, sales_per_distributor
 from duewatch.operators.quantiles import exact_medians
 from duewatch.runtime import materialize
 from duewatch.schemas import PROFILE_MEASURES
@@ -87,13 +87,17 @@ def add_stored_totals(new: DataFrame, stored: DataFrame) -> DataFrame:
     return new.join(packed, "distributor_id", "left").withColumns(pooled).drop("_stored")
 
 
-def with_profiles(orders: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Attach the distributor's measures to each order; they are null for an unknown distributor.
+def join_profiled_orders(
+    sales: DataFrame, orders: DataFrame, profiles: DataFrame, matcher: Matcher | None = None
+) -> DataFrame:
+    """Join sales to their orders and to the measures of the distributors, null for unknown ones.
 
-    Pass stored or materialized ``profiles``: adaptive execution cannot split a busy distributor
-    in a join that sits directly on an aggregation by the same key.
+    Profiles are attached to the orders first, which spares the wider ledger one shuffle. Pass
+    stored or materialized ones: adaptive execution cannot split a busy distributor in a join that
+    sits directly on an aggregation by the same key.
     """
-    return orders.drop(*PROFILE_MEASURES).join(profiles, "distributor_id", "left")
+    profiled = orders.select(*ORDER_COLUMNS).join(profiles, "distributor_id", "left")
+    return (matcher or Matcher.measure(sales, orders)).join(sales, profiled)
 
 
 def learn_profiles(

@@ -1,8 +1,8 @@
 """Exact medians and other order statistics of columns of any size, without sorting them.
 
-Spark's exact ``percentile`` holds all distinct values of a column in one buffer. Here the values are
-counted in coarse bins, and the bins that hold a wanted rank are counted again in finer ones until
-each has a single value. That takes two to four scans, and only the counts are shuffled.
+Spark's exact ``percentile`` holds all distinct values of a column in one buffer. Here the values
+are counted in coarse bins, and the bins that hold a wanted rank are counted again in finer ones
+until each has a single value. That takes a few scans, and only the counts are shuffled.
 """
 
 from __future__ import annotations

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.operators import audits, monitoring
-from duewatch.operators.feature_table import PaymentHistory, describe_sales, prepare_inputs
-from duewatch.operators.matching import join_orders
+from duewatch.operators.feature_table import learn_and_describe, prepare_inputs
 from duewatch.operators.portfolio import segment_cube
 from duewatch.operators.products import class_leakage
-from duewatch.operators.profiles import distributor_profiles, with_profiles
+from duewatch.operators.profiles import distributor_profiles, join_profiled_orders
 from duewatch.operators.sales import label_sales, sale_orders
 from duewatch.runtime import materialize
 from duewatch.schemas import PROFILE_MEASURES
@@ -77,17 +76,16 @@ def overdue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the 22 fields, how far new transactions have drifted from the training data."""
     sales, orders = prepare_inputs(read_ledger(spark, data_dir), read_orders(spark, data_dir))
-    base = describe_sales(sales, orders, PaymentHistory.learn(sales, orders))
+    _, base = learn_and_describe(sales, orders)
     return monitoring.population_stability(base, read_table(spark, data_dir, "new_transactions"))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated medians and tails of the amounts and distributor measures, before any filling."""
     sales, orders = prepare_inputs(read_ledger(spark, data_dir), read_orders(spark, data_dir))
-    profiled = with_profiles(orders, materialize(distributor_profiles(orders)))
-    of_order = ["transaction_value", *PROFILE_MEASURES]
-    joined = join_orders(sales, profiled, ["order_id", *of_order])
-    return monitoring.approximate_quantiles(joined, ["total_value", *of_order])
+    joined = join_profiled_orders(sales, orders, materialize(distributor_profiles(orders)))
+    features = ["total_value", "transaction_value", *PROFILE_MEASURES]
+    return monitoring.approximate_quantiles(joined, features)
 
 
 def approx_late_distributors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,9 +98,9 @@ def impute_distributor_features(spark: SparkSession, data_dir: str) -> DataFrame
     """Each sale with its distributor's profile, gaps filled with exact medians and flagged."""
     sales, orders = labelled_sales(spark, data_dir), _sale_orders(spark, data_dir)
     known, medians = profiles.learn_profiles(sales, orders)
-    from_order = ["order_id", "distributor_id", *PROFILE_MEASURES]
-    joined = join_orders(sales, profiles.with_profiles(orders, known), from_order).select(
-        "transaction_id", *from_order, F.greatest(*map(F.isnull, PROFILE_MEASURES)).alias("imputed")
+    has_gap = F.greatest(*map(F.isnull, PROFILE_MEASURES))
+    joined = profiles.join_profiled_orders(sales, orders, known).select(
+        "transaction_id", "order_id", "distributor_id", *PROFILE_MEASURES, has_gap.alias("imputed")
     )
     return profiles.fill_profile_gaps(joined, medians)
 

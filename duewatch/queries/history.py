@@ -8,12 +8,7 @@ from duewatch.models.bundle import ModelBundle
 from duewatch.models.explain import zeroing_impact
 from duewatch.models.scoring import with_scores
 from duewatch.operators import portfolio
-from duewatch.operators.feature_table import (
-    PaymentHistory,
-    build_feature_table,
-    describe_sales,
-    prepare_inputs,
-)
+from duewatch.operators.feature_table import build_feature_table, learn_and_describe, prepare_inputs
 from duewatch.runtime import concurrently, new_folder, spread
 from duewatch.schemas import LABEL
 from duewatch.sources.sinks import overwrite_csv
@@ -23,12 +18,10 @@ from duewatch.sources.tables import read_ledger, read_orders
 def _described_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ModelBundle]:
     """All sales with their 22 fields, and the stored model."""
     sales, orders = prepare_inputs(read_ledger(spark, data_dir), read_orders(spark, data_dir))
-    history, bundle = concurrently(
-        spark,
-        lambda: PaymentHistory.learn(sales, orders),
-        lambda: ModelBundle.load(spark, data_dir),
+    (_, described), bundle = concurrently(
+        spark, lambda: learn_and_describe(sales, orders), lambda: ModelBundle.load(spark, data_dir)
     )
-    return describe_sales(spread(sales), orders, history), bundle
+    return spread(described), bundle
 
 
 def _scored_sales(spark: SparkSession, data_dir: str, only: Column | None = None) -> DataFrame:

@@ -18,17 +18,22 @@ from pyspark.sql.types import StructType
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins carry no hints: Spark broadcasts by measured size and splits skewed partitions.
+    # Spark broadcasts the tables that grow only by measured size, and splits skewed partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams keep their state for ever, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column operation triples the time to build wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # A Parquet row group, which only one task can read, has up to about this size.
-_BYTES_PER_BUSY_CORE = 128 * 2**20
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -110,15 +115,17 @@ def listed(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores before costly per-row work, if their files are few and small.
 
-    Larger inputs already give every core a task, and are never shuffled for this.
+    Larger tables keep the cores busy by themselves and are never shuffled for this. A stream always
+    is, since any of its micro-batches may be a single file.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if rows.isStreaming or len(files := rows.inputFiles()) >= cores:
+    files = [] if rows.isStreaming else rows.inputFiles()
+    if len(files) >= cores:
         return rows
     located = (hadoop_path(spark, unquote(file)) for file in files)
     size = sum(file_system.getFileStatus(path).getLen() for file_system, path in located)
-    return rows.repartition(cores) if size < cores * _BYTES_PER_BUSY_CORE else rows
+    return rows.repartition(cores) if size / _ROW_GROUP_BYTES < cores / 2 else rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -124,7 +124,7 @@ class StoredModel:
         (self.row,) = table_rows(data_dir, "model_bundle")
         self.names = self.row["feature_names"]
         trees = table_rows(data_dir, "model_trees")
-        self.features = np.array([[self.names.index(n) for n in t["split_features"]] for t in trees])
+        self.features = np.array([list(map(self.names.index, t["split_features"])) for t in trees])
         self.borders = np.array([tree["split_borders"] for tree in trees])
         self.leaves = np.array([tree["leaf_values"] for tree in trees])
 

@@ -20,7 +20,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     # A task may fail once, so that tests can show that jobs survive a retry.
-    session = build_session("local[*,2]", conf)
+    session = build_session("local[8,2]", conf)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

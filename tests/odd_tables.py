@@ -135,7 +135,8 @@ def _object(chance: random.Random, odd_share: float) -> str:
         name, value = pairs.pop(0)
         odd = chance.choice(ODD_VALUES)
         extra = ("notes", '{"quantity": 1, "quantity": "],"}')
-        instead = [[], [(name.upper(), value)], [(name, odd), (name, value)], [(name, value), extra]]
+        instead = [[], [(name.upper(), value)], [(name, odd), (name, value)]]
+        instead.append([(name, value), extra])
         pairs += chance.choice([*instead, [(name, value), (name, odd)], *[[(name, odd)]] * 5])
     return "{" + ",\n ".join(f'"{name}": {value}' for name, value in pairs) + "}"
 

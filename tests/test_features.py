@@ -101,10 +101,10 @@ def test_pooled_volatility_keeps_its_precision(spark):
 def test_an_order_is_known_only_after_its_date_and_its_payment(spark):
     ordered = date(2024, 2, 1)
     orders = sale_orders(orders_of(spark, *[{"days_to_payment": d} for d in (-3, 2, 2.5, 1e300)]))
-    sales = small_table(
-        spark, [(7, ordered + timedelta(days)) for days in range(4)], "distributor_id long, date date"
-    )
-    assert values(profiles.with_prior_profile(sales, orders), "known_orders", "date") == [0, 1, 1, 3]
+    sale_days = [(7, ordered + timedelta(days)) for days in range(4)]
+    sales = small_table(spark, sale_days, "distributor_id long, date date")
+    profiled = profiles.with_prior_profile(sales, orders)
+    assert values(profiled, "known_orders", "date") == [0, 1, 1, 3]
 
 
 def test_orders_come_out_sorted_with_shared_ranks(spark):

@@ -106,6 +106,11 @@ def test_each_tree_sees_its_own_share_of_features_and_rows(spark, examples):
     assert shares == pytest.approx(0.5, abs=0.08) and len(set(shares.round(4))) > 15
 
 
+def test_without_training_rows_a_model_answers_one_half(spark, examples):
+    (trees,) = fit_trees(spark.createDataFrame(examples).limit(0), [TreeFit(SHORT, EVEN)], INPUTS)
+    assert trees.leaf_values.shape == (23, 8) and not trees.margins(matrix(examples)).any()
+
+
 def test_the_loss_is_recorded_after_every_round(spark, examples):
     rows = spark.createDataFrame(examples)
     (trees,) = fit_trees(rows, [TreeFit(SHORT, (1.0, 2.0))], INPUTS)
@@ -118,8 +123,9 @@ def test_the_loss_is_recorded_after_every_round(spark, examples):
 
 def test_a_stacked_bundle_scores_the_same_after_saving(spark, bundle, small_data, output):
     (trees,) = bundle.classifier.ensembles
-    other = TreeEnsemble(trees.features[:9, :2], trees.borders[:9, :2], trees.leaf_values[:9, :4], -1)
-    stack = replace(bundle, classifier=Classifier("stacked", (trees, other), Logistic(-2, (3, 1.5))))
+    cut_down = trees.features[:9, :2], trees.borders[:9, :2], trees.leaf_values[:9, :4]
+    members = trees, TreeEnsemble(*cut_down, base_margin=-1)
+    stack = replace(bundle, classifier=Classifier("stacked", members, Logistic(-2, (3, 1.5))))
     stack.save(spark, output)
     restored = ModelBundle.load(spark, output)
 
@@ -199,7 +205,8 @@ def test_high_risk_transactions_get_their_three_greatest_contributions(spark, bu
 
     expected = []
     for row, numbers, share in zip(rows, inputs, shares):
-        assert share.sum() == pytest.approx(model.margin(numbers) - model.margin(baseline), abs=1e-9)
+        rise = model.margin(numbers) - model.margin(baseline)
+        assert share.sum() == pytest.approx(rise, abs=1e-9)
         if model.probability(numbers) >= 0.5:
             top = enumerate(np.argsort(-share.round(11), kind="stable")[:3], 1)
             expected += [(row["transaction_id"], n, model.names[f], share[f]) for n, f in top]

@@ -17,7 +17,8 @@ from tests.comparison import assert_same_rows, run_statement
 
 
 def numbered(spark, count, partitions=3):
-    return spark.range(0, count, 1, partitions).withColumn(LABEL, (F.col("id") % 4 == 0).cast("int"))
+    every_fourth = (F.col("id") % 4 == 0).cast("int")
+    return spark.range(0, count, 1, partitions).withColumn(LABEL, every_fourth)
 
 
 def placements(rows, settings=TrainingSettings()):

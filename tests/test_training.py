@@ -191,7 +191,8 @@ def test_only_a_better_model_is_promoted(spark, bundle, small_data, output):
         assert ModelBundle.load(spark, output).bundle_id == winner.bundle_id
         return winner.role
 
-    assert [live_after(b) for b in (bundle, backwards, bundle)] == ["challenger"] + 2 * ["incumbent"]
+    winners = [live_after(challenger) for challenger in (bundle, backwards, bundle)]
+    assert winners == ["challenger", "incumbent", "incumbent"]
     assert ModelBundle.load(spark, output).calibration == bundle.calibration
 
 
