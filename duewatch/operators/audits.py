@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duewatch.functions.arithmetic import column, flag, nan_as_null, or_zero
 from duewatch.functions.features import margin_features
 from duewatch.functions.payment import has_sale_type, is_late, overdue_flag
-from duewatch.operators.matching import references
+from duewatch.operators.matching import references, same_key
 from duewatch.runtime import listed, materialize
 from duewatch.schemas import LABEL
 from duewatch.settings import PAID, PENDING, WRITTEN_OFF
@@ -62,9 +62,9 @@ def repeated_ids(table: DataFrame, key: str) -> DataFrame:
     The ids are found from the key column alone. Whole rows are compared only for those.
     """
     counts = table.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_copies"))
-    repeated = materialize(counts.filter(F.col("_copies") > 1).select(key))
+    repeated = materialize(counts.filter(F.col("_copies") > 1).select(F.col(key).alias("_id")))
     return (
-        nan_as_null(table.join(repeated, key, "left_semi"))
+        nan_as_null(table.join(repeated, same_key(key, "_id"), "left_semi"))
         .groupBy(*map(column, table.columns))
         .agg(F.count("*").alias("_copies"))
         .groupBy(F.col(key).alias("repeated_id"))

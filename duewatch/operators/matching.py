@@ -37,6 +37,15 @@ def references(order_id: str = "order_id") -> Column:
     return F.col("reference_id").eqNullSafe(F.col(order_id))
 
 
+def same_key(left: str, right: str) -> Column:
+    """A null-safe condition for a join that is followed by another step on the same key.
+
+    By default, adaptive execution leaves a crowded key whole if the next step could reuse the
+    join's partitioning. Wrapping the keys rules that out.
+    """
+    return F.array(left) == F.array(right)
+
+
 def join_orders(
     sales: DataFrame, orders: DataFrame, rows_per_lane: int = ROWS_PER_LANE
 ) -> DataFrame:
@@ -82,8 +91,8 @@ class Matcher:
         """Join the measured sales and orders, which may have gained or lost columns since."""
         if self.lanes is None:
             return sales.join(orders, references(), "left")
-        other_sales = sales.join(self.lanes, _is_crowded("reference_id"), "left_anti")
-        other_orders = orders.join(self.lanes, _is_crowded("order_id"), "left_anti")
+        other_sales = sales.join(self.lanes, same_key("reference_id", "_crowded_id"), "left_anti")
+        other_orders = orders.join(self.lanes, same_key("order_id", "_crowded_id"), "left_anti")
         pairs = self._in_cells(sales, "reference_id", _SALE_SALT, "_sale", "_order").join(
             self._in_cells(orders, "order_id", ORDER_COLUMNS, "_order", "_sale"), "_cell"
         )
@@ -100,7 +109,7 @@ class Matcher:
         visits = F.explode(F.sequence(F.lit(0), F.col(f"{other}_lanes") - 1))
         return (
             rows.withColumn("_salt", F.xxhash64(*salt, F.spark_partition_id()))
-            .join(self.lanes, _is_crowded(key))
+            .join(self.lanes, same_key(key, "_crowded_id"))
             .withColumn(f"{own}_lane", F.pmod("_salt", f"{own}_lanes"))
             .withColumn(f"{other}_lane", visits)
             .withColumn("_cell", F.struct("_crowded_id", "_sale_lane", "_order_lane"))
@@ -109,10 +118,6 @@ class Matcher:
         )
 
 
-def _is_crowded(key: str) -> Column:
-    return F.col(key).eqNullSafe(F.col("_crowded_id"))
-
-
 def repeated_order_ids(orders: DataFrame, above: int = 1) -> DataFrame:
     """Each ``order_id``, null included, that more than ``above`` ``orders`` hold."""
     counts = orders.groupBy("order_id").agg(F.count("*").alias("orders"))

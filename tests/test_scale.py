@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from duewatch.models import boosting
 from duewatch.models.growth import TreeFit
 from duewatch.models.scoring import with_scores
+from duewatch.operators.audits import repeated_ids
 from duewatch.operators.matching import ORDER_COLUMNS, join_orders, references
 from duewatch.operators.sales import label_sales, sale_orders
 from duewatch.operators.splitting import split_rows
 from duewatch.queries import audits, evaluation, exports, features, history
+from duewatch.runtime import materialize
 from duewatch.schemas import LABEL
 from duewatch.settings import TreeSettings
 from duewatch.sources.tables import read_table
@@ -24,6 +26,12 @@ AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+SKEW_IN_MINIATURE = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
 
 
 @pytest.fixture
@@ -110,6 +118,24 @@ def test_few_rows_that_multiply_into_many_pairs_are_divided_between_tasks(spark)
     assert largest_task_share(joined) < 1 / 3
 
 
+@pytest.mark.parametrize(
+    ("job", "joins"),
+    [
+        (lambda sales, orders: repeated_ids(sales, "reference_id"), 1),
+        (join_orders, 1),
+        (lambda sales, orders: join_orders(sales, orders, rows_per_lane=1), 3),
+    ],
+    ids=["repeated ids", "plain join", "join with another id crowding the orders"],
+)
+def test_spark_is_free_to_split_a_key_that_crowds_the_sales(spark, settings, plan_of, job, joins):
+    settings(AS_ON_A_CLUSTER | SKEW_IN_MINIATURE)
+    postings = [{"reference_id": n if n % 2 else 0} for n in range(20_000)]
+    sales = materialize(label_sales(ledger_of(spark, *postings)).repartition(8))
+    result = job(sales, sale_orders(orders_of(spark, *[{"order_id": n} for n in (0, 1, 1)])))
+    result.toArrow()
+    assert len(re.findall(r"Join\(skew=true\)", plan_of(result, "simple"))) == joins
+
+
 def test_a_fit_is_the_same_after_losing_tasks_and_cached_blocks(spark, monkeypatch):
     label = (F.sin("id") > F.cos(F.col("id") * 7)).cast("int")
     rows = spark.range(3000).withColumns({"x": F.sin("id"), LABEL: label})
