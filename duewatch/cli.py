@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -15,10 +16,11 @@ from duewatch.operators.feature_table import PaymentHistory
 from duewatch.plans import ingest, scoring, training
 from duewatch.queries import all_queries
 from duewatch.runtime import build_session
-from duewatch.schemas import REQUESTS, SchemaError
+from duewatch.schemas import FIELDS, REQUESTS, SchemaError
 from duewatch.settings import DEFAULTS
 from duewatch.sources.csv_exports import FEEDS
-from duewatch.sources.sinks import write_table
+from duewatch.sources.sinks import overwrite_csv, write_table
+from duewatch.sources.tables import read_csv_table
 from duewatch.streaming.jobs import Arrivals
 from duewatch.streaming.scoring import answer_arriving_requests
 
@@ -26,8 +28,10 @@ from duewatch.streaming.scoring import answer_arriving_requests
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Faults in the input end it with a message rather than a traceback."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("duewatch").setLevel(logging.INFO)
     try:
-        args.run(build_session(args.master), args)
+        args.run(build_session(args.master, dict(args.conf)), args)
     except (SchemaError, scoring.UnscorableError, FileNotFoundError, FileExistsError) as error:
         raise SystemExit(f"duewatch: {error}") from error
     except AnalysisException as error:
@@ -55,16 +59,19 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _score_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
     bundle = ModelBundle.load(spark, f"{args.training}/model")
-    history = PaymentHistory.load(spark, f"{args.training}/history/{bundle.bundle_id}")
+    history = PaymentHistory.load(spark, training.history_folder(args.training, bundle.bundle_id))
     inputs = training.read_inputs(spark, _source(spark, args.ledger), _source(spark, args.orders))
     scored = scoring.score_ledger(*inputs, history, bundle)
     print(write_table(scored, args.output, "scored_sales").count(), "rows scored")
 
 
 def _score_table(spark: SparkSession, args: argparse.Namespace) -> None:
-    transactions, bundle = spark.read.parquet(args.input), ModelBundle.load(spark, args.model)
+    source, bundle = _source(spark, args.input), ModelBundle.load(spark, args.model)
+    is_csv = isinstance(source, str)
+    transactions = read_csv_table(spark, source, FIELDS) if is_csv else source
     scored = scoring.score_transactions(transactions, bundle, None if args.strict else args.output)
-    print(write_table(scored, args.output, "scored_transactions").count(), "rows scored")
+    write = overwrite_csv if is_csv else write_table
+    print(write(scored, args.output, "scored_transactions").count(), "rows scored")
 
 
 def _score_csv(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,7 +87,8 @@ def _score_one(spark: SparkSession, args: argparse.Namespace) -> None:
 def _score_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     requests = Arrivals(spark, args.input, REQUESTS).stream()
     bundle = ModelBundle.load(spark, args.model)
-    answer_arriving_requests(requests, bundle, args.output, args.interval).query.awaitTermination()
+    job = answer_arriving_requests(requests, bundle, args.output, args.interval)
+    print(job.result().count(), "requests handled so far")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,9 +102,17 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     result.show(truncate=40)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="duewatch", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting as key=value"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, purpose: str, **paths: str) -> argparse.ArgumentParser:
@@ -116,12 +132,12 @@ def _parser() -> argparse.ArgumentParser:
     paths = {"ledger": table, "orders": table, "training": "the output folder of train", **output}
     command("score-ledger", _score_ledger, "score raw postings, deriving their features", **paths)
 
-    paths = {"input": "a Parquet table with the 22 fields", **model, **output}
-    score_table = command("score-table", _score_table, "score prepared transactions", **paths)
+    paths = {"input": f"the 22 fields and any other columns, as {table}", **model, **output}
+    score_table = command("score-table", _score_table, "score one prepared table", **paths)
     score_table.add_argument("--strict", action="store_true", help="fail on any unseen text")
 
-    paths = {"input": "a CSV file with the 22 fields, or a folder of them", **model, **output}
-    command("score-csv", _score_csv, "score CSV files into a CSV", **paths)
+    paths = {"input": "a folder of CSV files with the 22 fields in any order", **model, **output}
+    command("score-csv", _score_csv, "score CSV files, refusing faulty ones whole", **paths)
 
     score_one = command("score-one", _score_one, "score one transaction", **model)
     score_one.add_argument("transaction", type=json.loads, help="a JSON object with the 22 fields")

@@ -8,7 +8,6 @@ step, and a stopped save leaves it in force.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
@@ -93,11 +92,12 @@ class ModelBundle:
     def save(self, spark: SparkSession, folder: str, keep_id: bool = False) -> ModelBundle:
         """Make this the folder's current bundle, and return it with its id.
 
-        With ``keep_id`` a bundle from elsewhere keeps its id, unless the folder has a later one.
+        Ids count up. With ``keep_id`` a copy keeps its id, unless the folder has a later one.
         """
-        wanted = self.bundle_id if keep_id and self.bundle_id is not None else int(time.time())
-        stored_trees = _read(spark, folder, "model_trees", _TREES_SCHEMA)
-        (taken,) = stored_trees.agg(F.max("bundle_id")).first()
+        wanted = (self.bundle_id or 0) + (not keep_id)
+        stored_trees = _read(spark, folder, "model_trees", _TREES_SCHEMA).select("bundle_id")
+        stored_bundles = _read(spark, folder, "model_bundle", _BUNDLE_SCHEMA).select("bundle_id")
+        (taken,) = stored_trees.union(stored_bundles).agg(F.max("bundle_id")).first()
         saved = replace(self, bundle_id=wanted if taken is None else max(wanted, taken + 1))
         for name, rows, schema in (
             ("model_trees", saved._tree_rows(), _TREES_SCHEMA),
@@ -113,8 +113,9 @@ class ModelBundle:
         row = _bundle_row(spark, folder, bundle_id)
         if row is None:
             raise FileNotFoundError(f"No such model bundle in {folder}")
+        # A bundle without a model name comes from elsewhere, and its trees carry no id.
         trees = _read(spark, folder, "model_trees", _TREES_SCHEMA).filter(
-            F.isnull("bundle_id") | (F.col("bundle_id") == row.bundle_id)
+            F.col("bundle_id").eqNullSafe(row.bundle_id if row.model_name else None)
         )
         in_order = sorted(trees.collect(), key=lambda tree: (tree.member or 0, tree.tree_no))
         ensembles = tuple(

@@ -122,21 +122,29 @@ def cutoff_sensitivity(
 
 def label_basis(sales: DataFrame) -> DataFrame:
     """Per month, what the labels rest on. Of the on-time ones, only 'paid_in_time' are certain."""
+    alike = sales.groupBy(
+        F.trunc("date", "month").alias("sale_month"),
+        "payment_status",
+        is_late().alias("is_late"),
+        LABEL,
+    ).count()
     status = F.col("payment_status")
     tidied = F.upper(F.regexp_replace(F.trim(status), "[ -]+", "_"))
     basis = (
-        F.when(is_late(), "late")
+        F.when(F.col("is_late"), "late")
         .when(status == WRITTEN_OFF, "written_off")
         .when(tidied == WRITTEN_OFF, "misspelt_write_off")
         .when(tidied == PENDING, "still_open")
-        .when(F.isnull("days_to_payment"), "no_days")
+        .when(F.isnull("is_late"), "no_days")
         .when(tidied == PAID, "paid_in_time")
         .otherwise("unknown_status")
     )
-    month = F.trunc("date", "month").alias("sale_month")
-    counts = sales.groupBy(month, basis.alias("basis"), LABEL).agg(F.count("*").alias("sale_count"))
     in_month = F.sum("sale_count").over(Window.partitionBy("sale_month"))
-    return counts.withColumn("share_of_month", F.col("sale_count") / in_month)
+    return (
+        alike.groupBy("sale_month", basis.alias("basis"), LABEL)
+        .agg(F.sum("count").alias("sale_count"))
+        .withColumn("share_of_month", F.col("sale_count") / in_month)
+    )
 
 
 def contradicted_features(transactions: DataFrame) -> DataFrame:

@@ -26,8 +26,9 @@ ORDER_COLUMNS = (
     "transaction_value",
 )
 
-# An id that more orders hold than fit in one lane is crowded.
+# An id that more orders hold than fit in one lane is crowded. Beyond the most lanes, they widen.
 ROWS_PER_LANE = 100
+MOST_LANES = 20_000
 PAIRS_PER_TASK = 2_000_000
 _SALE_SALT = ("transaction_id", "date", "sku_id")
 
@@ -76,14 +77,13 @@ class Matcher:
             return cls()
         crowded = materialize(crowded)
         sale_counts = sales.join(crowded, references("_crowded_id")).groupBy("reference_id").count()
-        lanes = materialize(
-            crowded.join(sale_counts, references("_crowded_id"), "left").select(
-                "_crowded_id",
-                F.ceil(F.col("count") / rows_per_lane).alias("_sale_lanes"),
-                F.ceil(F.col("_orders") / rows_per_lane).alias("_order_lanes"),
-            )
-        )
-        (cells,) = lanes.agg(or_zero(F.sum(F.col("_sale_lanes") * F.col("_order_lanes")))).first()
+        sizes = crowded.join(sale_counts, references("_crowded_id"), "left")
+        needed = [
+            F.least(F.ceil(or_zero(rows) / rows_per_lane), F.lit(MOST_LANES)).alias(name)
+            for rows, name in (("count", "_sale_lanes"), ("_orders", "_order_lanes"))
+        ]
+        lanes = materialize(sizes.select("_crowded_id", *needed))
+        (cells,) = lanes.agg(F.sum(F.col("_sale_lanes") * F.col("_order_lanes"))).first()
         cores = sales.sparkSession.sparkContext.defaultParallelism
         return cls(lanes, max(cores, cells * rows_per_lane**2 // PAIRS_PER_TASK))
 
@@ -109,7 +109,7 @@ class Matcher:
         visits = F.explode(F.sequence(F.lit(0), F.col(f"{other}_lanes") - 1))
         return (
             rows.withColumn("_salt", F.xxhash64(*salt, F.spark_partition_id()))
-            .join(self.lanes, same_key(key, "_crowded_id"))
+            .join(self.lanes.filter(F.col("_sale_lanes") > 0), same_key(key, "_crowded_id"))
             .withColumn(f"{own}_lane", F.pmod("_salt", f"{own}_lanes"))
             .withColumn(f"{other}_lane", visits)
             .withColumn("_cell", F.struct("_crowded_id", "_sale_lane", "_order_lane"))

@@ -99,12 +99,17 @@ def train(
     scored_csv, _, *written = concurrently(
         spark,
         lambda: overwrite_csv(scored, output, "scored_transactions"),
-        lambda: features.history.save(f"{output}/history/{bundle.bundle_id}"),
+        lambda: features.history.save(history_folder(output, bundle.bundle_id)),
         *[partial(write_report, name) for name in reports],
     )
     return TrainingRun(bundle, scored_csv, dict(zip(reports, written)))
 
 
+def history_folder(output: str, bundle_id: int) -> str:
+    """Where training keeps the payment history that belongs to one of its bundles."""
+    return f"{output}/history/{bundle_id}"
+
+
 def read_inputs(
     spark: SparkSession, ledger: DataFrame | str, orders: DataFrame | str
 ) -> list[DataFrame]:

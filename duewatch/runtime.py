@@ -112,20 +112,25 @@ def listed(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
     return small_table(spark, [(value,) for value in values], f"{name} string")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before costly per-row work, if their files are few and small.
+def spread(rows: DataFrame, crowded: Column | None = None) -> DataFrame:
+    """Deal rows out to all cores before costly per-row work, if their files would leave many idle.
 
-    Larger tables keep the cores busy by themselves and are never shuffled for this. A stream always
-    is, since any of its micro-batches may be a single file.
+    Of a large table only the ``crowded`` rows are shuffled, such as those cut from one long text.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = [] if rows.isStreaming else rows.inputFiles()
-    if len(files) >= cores:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # Any micro-batch of a stream may be a single file.
+    if rows.isStreaming or _leaves_cores_idle(rows, cores):
+        return rows.repartition(cores)
+    if crowded is None:
         return rows
-    located = (hadoop_path(spark, unquote(file)) for file in files)
-    size = sum(file_system.getFileStatus(path).getLen() for file_system, path in located)
-    return rows.repartition(cores) if size / _ROW_GROUP_BYTES < cores / 2 else rows
+    return rows.filter(~crowded).union(rows.filter(crowded).repartition(cores))
+
+
+def _leaves_cores_idle(rows: DataFrame, cores: int) -> bool:
+    files = rows.inputFiles()
+    located = (hadoop_path(rows.sparkSession, unquote(file)) for file in files)
+    sizes = (file_system.getFileStatus(path).getLen() for file_system, path in located)
+    return len(files) < cores and sum(sizes) / _ROW_GROUP_BYTES < cores / 2
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

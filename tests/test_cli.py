@@ -5,6 +5,8 @@ import pytest
 
 from duewatch.cli import main
 from duewatch.queries import all_queries
+from tests.brute_force import StoredModel
+from tests.rows import TRANSACTION, write_csv
 
 
 def test_help_says_what_every_query_is_for(capsys):
@@ -24,6 +26,16 @@ def test_a_query_is_shown_and_kept_but_never_overwritten(spark, small_data, outp
         main(command)
 
 
+def test_a_csv_table_is_scored_into_csv_with_its_extra_columns(spark, small_data, tmp_path):
+    write_csv(tmp_path / "new.csv", {**TRANSACTION, "note": 'a,"b"', "qty_gap": "NA"})
+    paths = ["--input", str(tmp_path / "new.csv"), "--model", small_data, "--output", str(tmp_path)]
+    main(["score-table", *paths])
+    parts = map(pd.read_csv, tmp_path.glob("scored_transactions/*.csv"))
+    (row,) = [row for part in parts for row in part.itertuples()]
+    score, band, _ = StoredModel(small_data).answer({**TRANSACTION, "qty_gap": None})
+    assert (row.note, row.risk_score, row.risk_band) == ('a,"b"', score, band)
+
+
 def test_a_missing_table_or_model_is_named(spark, tmp_path):
     with pytest.raises(SystemExit, match="financial_tracking.parquet"):
         main(["query", "labelled_sales", "--data", str(tmp_path)])

@@ -151,6 +151,17 @@ def test_saving_again_replaces_the_bundle_and_a_stopped_save_does_not(spark, bun
     assert ModelBundle.load(spark, output, first.bundle_id).threshold == bundle.threshold
 
 
+def test_a_bundle_can_be_saved_over_one_whose_trees_have_no_id(spark, bundle, small_data, output):
+    for table in ("model_bundle", "model_trees"):
+        read_table(spark, small_data, table).write.parquet(f"{output}/{table}.parquet")
+    saved = replace(bundle, threshold=0.2, bundle_id=None).save(spark, output)
+    assert saved.bundle_id == bundle.bundle_id + 1
+    for each in (saved, bundle):
+        restored = ModelBundle.load(spark, output, each.bundle_id)
+        assert restored.threshold == each.threshold
+        assert_same_trees(*restored.classifier.ensembles, *bundle.classifier.ensembles)
+
+
 def test_unseen_text_is_quarantined_or_fails_a_strict_call(spark, bundle, output):
     transactions = transactions_of(spark, {}, {"channel": "online", "region": None})
     assert score_transactions(transactions, bundle, output).count() == 1

@@ -1,5 +1,6 @@
 """What keeps the jobs fit for a cluster: lean plans, divided hot keys and surviving lost tasks."""
 
+import json
 import re
 
 import numpy as np
@@ -18,9 +19,11 @@ from duewatch.queries import audits, evaluation, exports, features, history
 from duewatch.runtime import materialize
 from duewatch.schemas import LABEL
 from duewatch.settings import TreeSettings
+from duewatch.sources.csv_exports import LEDGER_FEED, parse_records
+from duewatch.sources.requests import parse_batches
 from duewatch.sources.tables import read_table
 from tests.comparison import assert_same_rows
-from tests.rows import ledger_of, orders_of
+from tests.rows import POSTING, TRANSACTION, ledger_of, orders_of
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -136,6 +139,23 @@ def test_spark_is_free_to_split_a_key_that_crowds_the_sales(spark, settings, pla
     assert len(re.findall(r"Join\(skew=true\)", plan_of(result, "simple"))) == joins
 
 
+def test_one_long_text_in_a_table_of_many_files_is_divided_between_tasks(spark):
+    copies = F.when(F.col("id") == 0, 12_000).otherwise(10)
+    record, element = ",".join(map(str, POSTING.values())) + "\n", json.dumps(TRANSACTION)
+    texts = {
+        "feed": F.lit("ledger"),
+        "content": F.concat(F.lit(",".join(POSTING) + "\n"), F.repeat(F.lit(record), copies)),
+        "body": F.concat(F.lit("["), F.repeat(F.lit(element + ","), copies), F.lit("null]")),
+    }
+    table = materialize(spark.range(0, 16, 1, 16).withColumns(texts))
+    for parsed in (
+        parse_records(table.drop("body"), LEDGER_FEED),
+        parse_batches(table.drop("content")),
+    ):
+        assert parsed.agg(F.count("quantity")).first()[0] == 12_000 + 15 * 10
+        assert largest_task_share(parsed) < 1 / 3
+
+
 def test_a_fit_is_the_same_after_losing_tasks_and_cached_blocks(spark, monkeypatch):
     label = (F.sin("id") > F.cos(F.col("id") * 7)).cast("int")
     rows = spark.range(3000).withColumns({"x": F.sin("id"), LABEL: label})

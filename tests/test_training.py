@@ -1,8 +1,10 @@
 """Training at its default settings, judged by held-out accuracy and by exact identities."""
 
 import json
+from bisect import bisect_left
+from dataclasses import replace
 from datetime import date
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -13,16 +15,16 @@ from duewatch.cli import main
 from duewatch.models.bundle import ModelBundle
 from duewatch.models.candidates import NESTED, OUT_OF_FOLD, Candidates
 from duewatch.models.logistic import Logistic
-from duewatch.operators.feature_table import DERIVED_COLUMNS
+from duewatch.operators.feature_table import DERIVED_COLUMNS, PaymentHistory
 from duewatch.operators.splitting import SplitRows
 from duewatch.plans.experiments import backtest
-from duewatch.plans.promotion import contest
-from duewatch.plans.training import split_features, train
+from duewatch.plans.promotion import contest, retrain
+from duewatch.plans.training import history_folder, split_features, train
 from duewatch.queries import features, training
-from duewatch.schemas import LABEL, LEDGER, SchemaError
+from duewatch.schemas import CODES, LABEL, LEDGER, SchemaError
 from duewatch.settings import BOOSTED, CANDIDATES, TrainingSettings, TreeSettings
-from duewatch.sources.tables import read_ledger, read_orders
-from tests.brute_force import average_precision, band, newton_logistic, roc_auc
+from duewatch.sources.tables import read_ledger, read_orders, read_table
+from tests.brute_force import average_precision, band, newton_logistic, roc_auc, table_rows
 from tests.comparison import assert_same_rows, run_statement
 from tests.rows import TRANSACTION, ledger_of, orders_of
 
@@ -31,6 +33,9 @@ BRIEF = TrainingSettings(
     balanced=TreeSettings(rounds=10),
 )
 
+# A calibration that ranks the safest sales as the riskiest.
+BACKWARDS = Logistic(2.0, (-5.0,))
+
 
 @pytest.fixture(scope="module")
 def result(spark, sample_data):
@@ -138,6 +143,29 @@ def test_the_backtest_predicts_every_later_sale(result):
     assert 0.68 < roc_auc(later.probability, later[LABEL]) < 0.88
 
 
+def test_the_backtest_describes_later_sales_by_the_past_alone(result, sample_data):
+    def cut_at_midyear(statement, dated):
+        columns, rows = run_statement(statement, sample_data)
+        table = pd.DataFrame(rows, columns=columns).dropna(subset=dated)
+        return table[table[dated] < date(2024, 7, 1)], table[table[dated] >= date(2024, 7, 1)]
+
+    earlier, later = cut_at_midyear("joined_sales", "date")
+    earlier_orders, _ = cut_at_midyear("sale_orders", "order_date")
+    delays = earlier_orders.groupby("distributor_id").delay.mean()
+    classes = earlier.groupby("sku_id")[LABEL].mean().map(partial(bisect_left, (0.1, 0.25, 0.5)))
+    typical_delay = earlier.distributor_id.map(delays).median()
+    expected = later.assign(
+        vendor_class=later.sku_id.map(classes).fillna(0),
+        rolling_avg_delay=later.distributor_id.map(delays).fillna(typical_delay),
+    )
+
+    def comparable(rows):
+        whole = rows[["transaction_id", "order_id", "vendor_class"]].fillna(-1).astype(int)
+        return whole.assign(delay=rows.rolling_avg_delay).itertuples(index=False)
+
+    assert_same_rows(comparable(result(training.out_of_time_backtest)), comparable(expected))
+
+
 def test_later_outcomes_influence_no_backtest_probability(spark, odd_data):
     cutoff = date(2024, 7, 1)
     ledger, orders = read_ledger(spark, odd_data), read_orders(spark, odd_data)
@@ -174,6 +202,17 @@ def test_a_restored_bundle_scores_new_transactions_as_before(result):
     assert list(scored.risk_band) == [band(p, threshold) for p in scored.probability_after]
 
 
+def test_a_restored_bundle_codes_text_as_training_did(result, sample_data):
+    vocabulary = {row[:2]: row[2] for row in run_statement("category_vocabulary", sample_data)[1]}
+    expected = []
+    for row in table_rows(sample_data, "new_transactions"):
+        texts = [(field, "nan" if row[field] is None else row[field]) for field in CODES]
+        if all(text in vocabulary for text in texts):
+            expected.append((row["transaction_id"] or 0, *map(vocabulary.get, texts)))
+    found = result(training.save_reload_and_score)[["transaction_id", *CODES.values()]]
+    assert_same_rows(found.fillna(0).astype(int).values, expected)
+
+
 def test_retraining_compares_both_models_on_the_same_rows(result):
     outcome = result(training.retrain_and_promote).set_index("role")
     assert outcome.compared_rows.nunique() == 1 and outcome.roc_auc.between(0.76, 0.92).all()
@@ -183,7 +222,7 @@ def test_retraining_compares_both_models_on_the_same_rows(result):
 
 def test_only_a_better_model_is_promoted(spark, bundle, small_data, output):
     sales = features.build_feature_table(spark, small_data)
-    backwards = ModelBundle(**{**vars(bundle), "calibration": Logistic(2.0, (-5.0,))})
+    backwards = replace(bundle, calibration=BACKWARDS)
     backwards.save(spark, output)
 
     def live_after(challenger):
@@ -196,6 +235,15 @@ def test_only_a_better_model_is_promoted(spark, bundle, small_data, output):
     assert ModelBundle.load(spark, output).calibration == bundle.calibration
 
 
+def test_a_promoted_model_comes_with_its_history(spark, bundle, small_data, output):
+    poor = replace(bundle, calibration=BACKWARDS).save(spark, f"{output}/model")
+    inputs = read_ledger(spark, small_data), read_orders(spark, small_data)
+    retrain(*inputs, read_table(spark, small_data, "export_files"), output, BRIEF)
+    live = ModelBundle.load(spark, f"{output}/model")
+    assert live.bundle_id > poor.bundle_id
+    assert PaymentHistory.load(spark, history_folder(output, live.bundle_id)).medians
+
+
 def test_training_from_csv_with_text_ids_on_the_command_line(spark, odd_data, tmp_path, capsys):
     for table, key in (("financial_tracking", "reference_id"), ("sales_transactions", "order_id")):
         rows = pd.read_parquet(f"{odd_data}/{table}.parquet")
