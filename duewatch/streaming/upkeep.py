@@ -28,7 +28,7 @@ def keep_latest_postings(files: DataFrame, output: str, interval: str | None = N
     Refused files, bad records and records without an id go to tables under ``quarantine``.
     """
     spark = files.sparkSession
-    postings = KeyedTable(spark, f"{output}/postings", "transaction_id")
+    postings = KeyedTable(spark, f"{output}/postings", "transaction_id", combine=_latest)
 
     def write_batch(batch: DataFrame, number: int) -> None:
         exports = Exports.parse(batch, LEDGER_FEED)
@@ -44,7 +44,7 @@ def keep_latest_postings(files: DataFrame, output: str, interval: str | None = N
                 partial(AppendTable(spark, f"{output}/quarantine/{name}").append, rows, number)
                 for name, rows in unmergeable(exports).items()
             ]
-            concurrently(spark, partial(postings.merge, records, _latest, number), *set_aside)
+            concurrently(spark, partial(postings.upsert, records, number), *set_aside)
 
     ledger_files = files.filter(F.col("feed") == LEDGER_FEED.name)
     return StreamJob(start(ledger_files, write_batch, output, interval), postings)
@@ -76,11 +76,11 @@ def keep_sku_classes(
     Each micro-batch is matched and counted as a batch query, in which Spark can still split a
     crowded reference, and its counts are added to the stored ones.
     """
-    table = KeyedTable(ledger.sparkSession, f"{output}/sku_classes", "sku_id")
+    table = KeyedTable(ledger.sparkSession, f"{output}/sku_classes", "sku_id", classify_skus)
     repeated_ids = materialize(repeated_order_ids(sale_orders(orders)))
 
     def write_batch(sales: DataFrame, number: int) -> None:
-        table.merge(sku_counts(sales, repeated_ids), classify_skus, number)
+        table.upsert(sku_counts(sales, repeated_ids), number)
 
     sales = label_sales(ledger).select("sku_id", "reference_id", LABEL)
     return StreamJob(start(sales, write_batch, output, interval), table)

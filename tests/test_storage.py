@@ -1,5 +1,6 @@
 """Writing and reading tables: round trips, replays, stopped writes and the shared folder."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -71,6 +72,29 @@ def test_upserts_replace_by_key_through_replays_and_compactions(spark, output):
     assert len(list(Path(output, "snapshots").iterdir())) == 3
 
 
+def test_combined_rows_count_once_through_replays_and_compactions(spark, output):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
+
+    table, totals = KeyedTable(spark, output, "key", add_up, compact_after=2), Counter()
+    for version in range(6):
+        rows = [(version % 3, 1), (version % 3, 10), (5 + version, 100)]
+        for _ in range(2):
+            table.upsert(small_table(spark, rows, "key bigint, amount bigint"), version)
+        totals.update({version % 3: 11, 5 + version: 100})
+        assert_same_rows(table.read(), totals.items())
+    assert len(list(Path(output, "snapshots").iterdir())) == 3
+
+
+def test_a_few_small_changes_do_not_rewrite_a_large_table(spark, output):
+    table = KeyedTable(spark, output, "key", compact_after=2)
+    table.upsert(spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS text"), 0)
+    for version in (1, 2):
+        table.upsert(pairs(spark, [(version, "new")]), version)
+    assert len(list(Path(output, "snapshots").iterdir())) == 1
+    assert table.read().agg(F.count("*"), F.count_if(F.col("text") == "new")).first() == (20_000, 2)
+
+
 def test_a_failed_write_leaves_the_earlier_table_readable(spark, output):
     table = KeyedTable(spark, output, "key")
     table.upsert(pairs(spark, [(1, "old")]), 0)
