@@ -47,7 +47,7 @@ def test_a_csv_table_binds_by_name_and_fails_on_a_bad_cell(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("remark", "is_divided"), [('4" tin, "new"', True), ('a,"\nb', False)])
-def test_a_csv_file_is_divided_unless_cells_hold_line_breaks(
+def test_a_small_csv_file_is_divided_unless_cells_hold_line_breaks(
     spark, settings, tmp_path, remark, is_divided
 ):
     write_csv(tmp_path / "ledger (1).csv", *[POSTING] * 200, {**POSTING, "remarks": remark})
@@ -57,6 +57,23 @@ def test_a_csv_file_is_divided_unless_cells_hold_line_breaks(
     assert_same_rows(spread(table).groupBy("remarks").count(), [(None, 200), (remark, 1)])
 
 
+@pytest.mark.parametrize("last_line", ["", '\r\n\r\n7,4" tin\r\n'], ids=["regular", "stray quote"])
+def test_a_large_csv_file_is_divided_although_cells_hold_line_breaks(
+    spark, settings, tmp_path, last_line
+):
+    remarks = ["plain", 'a,"b"\nc', "\n\n", '"', " padded ", "back\\", '1,"x"\n' * 400, None] * 20
+    path = tmp_path / "notes.csv"
+    write_csv(path, *[{"note no.": n, "remarks": text} for n, text in enumerate(remarks)])
+    path.write_bytes(path.read_bytes() + last_line.encode())
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+
+    table = read_csv_table(spark, str(path), LEDGER, largest_whole_file=4096)
+
+    expected = [(str(n), text) for n, text in enumerate(remarks)]
+    assert_same_rows(table, expected + [("7", '4" tin')] * bool(last_line))
+    assert (table.select(F.spark_partition_id()).distinct().count() == 1) == bool(last_line)
+
+
 def test_upserts_replace_by_key_through_replays_and_compactions(spark, output):
     table = KeyedTable(spark, output, "key", compact_after=3)
     state = {key: "first" for key in range(5)}
