@@ -12,7 +12,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SESSION_DEFAULTS = {
@@ -35,6 +35,8 @@ SESSION_DEFAULTS = {
 # A Parquet row group, which only one task can read, has up to about this size.
 _ROW_GROUP_BYTES = 128 * 2**20
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session with the recommended settings, which ``conf`` overrides."""
@@ -77,14 +79,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table outlives lost executors, lets readers prune columns, and gives the optimizer a true
     size on which to decide about broadcasting. It is removed when the application ends.
     """
-    spark = rows.sparkSession
+    return _write_scratch(rows, new_folder(rows.sparkSession, "scratch"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`materialize` whose tables are removed as soon as the block ends."""
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    try:
+        yield lambda rows: _write_scratch(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = hadoop_path(spark, folder)
+        file_system.delete(location, True)
+
+
+def _write_scratch(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    # Once the table is written, nothing reads the shuffles that led to it.
+    with session_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(folder, compression="zstd")
     file_system, location = hadoop_path(spark, folder)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the actions within the block, and put the earlier ones back after it."""
+    changed = {name: old for name, new in values.items() if (old := spark.conf.get(name)) != new}
+    try:
+        for name in changed:
+            spark.conf.set(name, values[name])
+        yield
+    finally:
+        for name, old in changed.items():
+            spark.conf.set(name, old)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` in the shared folder, keeping their partitions as they are."""
     shared_folder(rows.sparkSession)
