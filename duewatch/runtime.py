@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -11,7 +12,7 @@ from typing import Any
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -131,6 +132,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def share(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast an object of bounded size together with its code, as a task's functions travel."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    def __init__(self, value: Any) -> None:
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows as a table. Passed through Arrow, they need no Python worker to be read."""
     columns = StructType.fromDDL(schema)
