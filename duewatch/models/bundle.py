@@ -94,18 +94,22 @@ class ModelBundle:
 
         Ids count up. With ``keep_id`` a copy keeps its id, unless the folder has a later one.
         """
+        return self.stage(spark, folder, keep_id).publish(spark, folder)
+
+    def stage(self, spark: SparkSession, folder: str, keep_id: bool = False) -> ModelBundle:
+        """The first half of saving: take an id and store the trees, which nobody loads yet."""
         wanted = (self.bundle_id or 0) + (not keep_id)
         stored_trees = _read(spark, folder, "model_trees", _TREES_SCHEMA).select("bundle_id")
         stored_bundles = _read(spark, folder, "model_bundle", _BUNDLE_SCHEMA).select("bundle_id")
         (taken,) = stored_trees.union(stored_bundles).agg(F.max("bundle_id")).first()
-        saved = replace(self, bundle_id=wanted if taken is None else max(wanted, taken + 1))
-        for name, rows, schema in (
-            ("model_trees", saved._tree_rows(), _TREES_SCHEMA),
-            ("model_bundle", [saved._row()], _BUNDLE_SCHEMA),
-        ):
-            table = spark.createDataFrame(pa.Table.from_pylist(rows), schema)
-            table.coalesce(1).write.parquet(f"{folder}/{name}.parquet", mode="append")
-        return saved
+        staged = replace(self, bundle_id=wanted if taken is None else max(wanted, taken + 1))
+        _append(spark, folder, "model_trees", _TREES_SCHEMA, staged._tree_rows())
+        return staged
+
+    def publish(self, spark: SparkSession, folder: str) -> ModelBundle:
+        """The second half of saving: make a staged bundle the folder's current one."""
+        _append(spark, folder, "model_bundle", _BUNDLE_SCHEMA, [self._row()])
+        return self
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, bundle_id: int | None = None) -> ModelBundle:
@@ -162,6 +166,11 @@ class ModelBundle:
         ]
 
 
+def _append(spark: SparkSession, folder: str, name: str, schema: str, rows: list[dict]) -> None:
+    table = spark.createDataFrame(pa.Table.from_pylist(rows), schema)
+    table.coalesce(1).write.parquet(f"{folder}/{name}.parquet", mode="append")
+
+
 def _read(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     path = f"{folder}/{name}.parquet"
     file_system, location = hadoop_path(spark, path)

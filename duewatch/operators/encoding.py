@@ -1,13 +1,15 @@
 """Integer codes for the four text fields.
 
-A vocabulary comes in two forms: a table of any size, and lists per field, small enough to travel
-with a model. In both, a value's code is its position in code point order.
+A vocabulary comes in two forms: a table, and lists per field, which travel with a model.
+In both, a value's code is its position in code point order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from duewatch.settings import MISSING_TEXT
 
 ValueLists = Mapping[str, Sequence[str]]
 
-# Up to this many values are looked up inside the query plan. More are joined.
+# Up to this many values are looked up inside the query plan. More are joined or hashed.
 INLINE_VALUES = 1000
 
 
@@ -50,21 +52,25 @@ def learn_vocabulary(sales: DataFrame) -> DataFrame:
     )
 
 
-def value_lists(vocabulary: DataFrame, at_most: int) -> dict[str, list[str]] | None:
-    """The vocabulary as lists in code order, or None if it has more than ``at_most`` values."""
-    entries = vocabulary.select("code", "field", "field_value").take(at_most + 1)
-    if len(entries) > at_most:
-        return None
-    lists: dict[str, list[str]] = {field: [] for field in TEXT_FIELDS}
-    for _, field, value in sorted(entries):
-        lists[field].append(value)
-    return lists
+def value_lists(vocabulary: DataFrame) -> dict[str, list[str]]:
+    """The vocabulary as lists in code order."""
+    entries = vocabulary.select("code", "field", "field_value").toArrow().sort_by("code")
+    of_field = {field: entries.filter(pc.field("field") == field) for field in TEXT_FIELDS}
+    return {field: own["field_value"].to_pylist() for field, own in of_field.items()}
 
 
 def code_in(values: Sequence[str], text: Column) -> Column:
     """The zero-based position of the text among ``values``, null if it is not there."""
-    position = F.array_position(text_array(values), text).cast("int")
-    return F.when(position > 0, position - 1)
+    if len(values) <= INLINE_VALUES:
+        position = F.array_position(text_array(values), text).cast("int")
+        return F.when(position > 0, position - 1)
+    known = pa.array(values, pa.string())
+
+    @F.arrow_udf("int")
+    def hashed_position(texts: pa.Array) -> pa.Array:
+        return pc.index_in(texts, known)
+
+    return hashed_position(text)
 
 
 def listed_codes(lists: ValueLists) -> dict[str, Column]:
@@ -74,8 +80,8 @@ def listed_codes(lists: ValueLists) -> dict[str, Column]:
 
 def with_codes(rows: DataFrame, vocabulary: DataFrame, inline: int = INLINE_VALUES) -> DataFrame:
     """Add the four code columns from a stored or materialized vocabulary, null where unseen."""
-    lists = value_lists(vocabulary, inline)
-    if lists is not None:
+    lists = value_lists(vocabulary.limit(inline + 1))
+    if sum(map(len, lists.values())) <= inline:
         return rows.withColumns(listed_codes(lists))
     for field, code in CODES.items():
         codes = vocabulary.filter(F.col("field") == field).select(

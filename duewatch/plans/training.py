@@ -24,12 +24,12 @@ from duewatch.models.scoring import with_scores
 from duewatch.operators.encoding import value_lists
 from duewatch.operators.feature_table import (
     FeatureTable,
+    PaymentHistory,
     build_feature_table,
     feature_columns,
-    summarise_dataset,
 )
 from duewatch.operators.portfolio import band_summary
-from duewatch.operators.splitting import SplitRows, sale_fingerprint, split_rows
+from duewatch.operators.splitting import Quotas, SplitRows, sale_fingerprint, split_rows
 from duewatch.runtime import concurrently, materialize, small_table, spread
 from duewatch.schemas import FEATURES, LABEL, LEDGER, ORDERS, require_columns
 from duewatch.settings import BOOSTED, CANDIDATES, DEFAULTS, STACKED, TrainingSettings
@@ -38,9 +38,6 @@ from duewatch.sources.tables import read_csv_table
 
 log = logging.getLogger(__name__)
 
-# A bundle is sent to every task, so the text values in it are limited.
-MAX_BUNDLE_VALUES = 100_000
-
 
 @dataclass(frozen=True)
 class FittedModel:
@@ -81,12 +78,12 @@ def train(
     built = build_feature_table(ledger, orders)
     features = replace(built, rows=materialize(built.rows))
     fitted = fit_model(features, settings, cross_validate=True)
-    bundle = fitted.bundle.save(spark, f"{output}/model")
+    bundle = go_live(fitted.bundle, features.history, output)
     log.info("Saved the %s model as bundle %d", bundle.classifier.name, bundle.bundle_id)
 
-    scored = with_scores(spread(features.rows), bundle, rounded=False)
+    scored = materialize(with_scores(spread(features.rows), bundle, rounded=False))
     reports = {
-        "dataset": lambda: summarise_dataset(ledger, orders),
+        "dataset": lambda: _dataset_report(features.rows, fitted.candidates.data.quotas),
         "cross_validation": lambda: cross_validation_report(fitted.candidates),
         "candidates": lambda: compare(fitted.predictions),
         "classes": lambda: class_report(confusion_counts(by_model(fitted.predictions))),
@@ -96,15 +93,22 @@ def train(
     def write_report(name: str) -> DataFrame:
         return write_table(reports[name](), f"{output}/reports/{bundle.bundle_id}", name)
 
-    scored_csv, _, *written = concurrently(
+    scored_csv, *written = concurrently(
         spark,
         lambda: overwrite_csv(scored, output, "scored_transactions"),
-        lambda: features.history.save(history_folder(output, bundle.bundle_id)),
         *[partial(write_report, name) for name in reports],
     )
     return TrainingRun(bundle, scored_csv, dict(zip(reports, written)))
 
 
+def go_live(bundle: ModelBundle, history: PaymentHistory, output: str) -> ModelBundle:
+    """Save a bundle and its history. The bundle comes last, so a live one has its history."""
+    spark, folder = history.profiles.sparkSession, f"{output}/model"
+    staged = bundle.stage(spark, folder)
+    history.save(history_folder(output, staged.bundle_id))
+    return staged.publish(spark, folder)
+
+
 def history_folder(output: str, bundle_id: int) -> str:
     """Where training keeps the payment history that belongs to one of its bundles."""
     return f"{output}/history/{bundle_id}"
@@ -140,17 +144,13 @@ def fit_model(
     settings: TrainingSettings = DEFAULTS,
     models: Sequence[str] = CANDIDATES,
     cross_validate: bool = False,
-    keep: Sequence[str] = (),
 ) -> FittedModel:
     """Fit ``models``, pick the best on the test rows, and tune and calibrate it there.
 
-    ``cross_validate`` also fits what :func:`cross_validation_report` needs, and ``keep`` names
-    further columns to have in the split rows.
+    ``cross_validate`` also fits what :func:`cross_validation_report` needs.
     """
-    vocabularies = value_lists(features.vocabulary, MAX_BUNDLE_VALUES)
-    if vocabularies is None:
-        raise ValueError(f"A model cannot carry over {MAX_BUNDLE_VALUES} distinct text values")
-    data = split_features(features.rows, settings, keep)
+    vocabularies = value_lists(features.vocabulary)
+    data = split_features(features.rows, settings, keep=())
     log.info("Training on %d on-time and %d overdue rows", *data.quotas.training())
 
     if cross_validate:
@@ -236,6 +236,16 @@ def cross_validation_report(candidates: Candidates) -> DataFrame:
     return with_fold_spread(every_fold.join(areas, ["model", "fold"], "left"))
 
 
+def _dataset_report(features: DataFrame, quotas: Quotas) -> DataFrame:
+    """The size and overdue share of the feature table, which its split has already counted."""
+    rows, overdue = sum(quotas.test + quotas.training()), quotas.test[1] + quotas.training()[1]
+    return small_table(
+        features.sparkSession,
+        [(rows, len(features.columns), overdue, 100 * overdue / rows if rows else None)],
+        "row_count bigint, column_count int, overdue_count bigint, overdue_pct double",
+    )
+
+
 def _band_report(scored: DataFrame, fitted: FittedModel) -> DataFrame:
     """The outcomes per band, beside the winner's name, threshold and calibrated test ROC-AUC."""
     bundle = fitted.bundle

@@ -41,7 +41,7 @@ SEED = 42
 class TreeSettings:
     """Settings of one boosted model. The two shares are drawn afresh for every tree.
 
-    With fewer ``trees_per_pass``, trees have fresher splits to choose from, at more passes.
+    Each feature is cut into at most ``bins`` bins, and a tree may split between any two.
     """
 
     rounds: int = 500
@@ -50,12 +50,12 @@ class TreeSettings:
     row_share: float = 1.0
     feature_share: float = 1.0
     leaf_penalty: float = 3.0
-    trees_per_pass: int = 5
+    bins: int = 128
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        if min(self.rounds, self.trees_per_pass) < 1 or not 1 <= self.depth <= 10:
-            raise ValueError("rounds and trees_per_pass must be positive, and depth from 1 to 10")
+        if not (self.rounds >= 1 and 1 <= self.depth <= 10 and 2 <= self.bins <= 256):
+            raise ValueError("rounds must be positive, depth from 1 to 10 and bins from 2 to 256")
         if not (0 < self.row_share <= 1 and 0 < self.feature_share <= 1):
             raise ValueError("row_share and feature_share must be above 0 and at most 1")
         if self.learning_rate <= 0 or self.leaf_penalty <= 0:

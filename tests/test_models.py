@@ -11,19 +11,21 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from duewatch.models import explain
+from duewatch.models.binning import ValueCounts
 from duewatch.models.boosting import fit_trees
 from duewatch.models.bundle import Classifier, ModelBundle
 from duewatch.models.growth import TreeFit
 from duewatch.models.logistic import Logistic
 from duewatch.models.trees import TreeEnsemble
+from duewatch.operators.encoding import learn_vocabulary, value_lists
 from duewatch.plans.scoring import UnscorableError, score_transactions
 from duewatch.queries import history, scoring
-from duewatch.schemas import LABEL, SchemaError
+from duewatch.schemas import LABEL, TEXT_FIELDS, SchemaError
 from duewatch.settings import TreeSettings
 from duewatch.sources.tables import read_table
 from tests import brute_force
 from tests.comparison import assert_same_rows, run_statement
-from tests.rows import transactions_of
+from tests.rows import TRANSACTION, transactions_of
 
 INPUTS = list("abcdefghij")
 EVEN = (1.0, 1.0)
@@ -52,18 +54,56 @@ def assert_same_trees(ours, theirs):
         assert np.array_equal(getattr(ours, part), getattr(theirs, part))
 
 
-def test_every_tree_is_a_newton_step_on_the_residuals_before_it(spark, examples):
-    weights = (1.0, 2.5)
-    (trees,) = fit_trees(spark.createDataFrame(examples), [TreeFit(SHORT, weights)], INPUTS)
-    assert trees.leaf_values.shape == (23, 8)
+@pytest.mark.parametrize("share", [1.0, 0.7])
+def test_every_level_takes_the_best_split_and_every_leaf_a_newton_step(spark, examples, share):
+    settings = replace(SHORT, rounds=8, bins=24, row_share=share, feature_share=share)
+    fit, table = TreeFit(settings, (1.0, 2.5), frozenset({1})), spark.createDataFrame(examples)
+    (trees,), counts = fit_trees(table, [fit], INPUTS), ValueCounts(table, INPUTS)
+    borders = [[*counts.borders(name, 24, fit.without), np.inf] for name in INPUTS]
+    assert trees.leaf_values.shape == (8, 8)
 
-    labels, margins = examples[LABEL].to_numpy(), np.zeros(len(examples))
-    for values, leaves in zip(trees.leaf_values, trees.leaves(matrix(examples))):
-        p, weight = brute_force.logistic(margins), np.take(weights, labels)
-        gradient = np.bincount(leaves, weight * (labels - p), 8)
-        curvature = np.bincount(leaves, weight * p * (1 - p), 8)
-        assert values == pytest.approx(0.1 * gradient / (curvature + 3), rel=0.001, abs=1e-5)
-        margins += values[leaves]
+    rows = examples[examples.fold != 1]
+    inputs, labels, margins = matrix(rows), rows[LABEL].to_numpy(), np.zeros(len(rows))
+    for number, splits in enumerate(map(zip, trees.features, trees.borders)):
+        p = brute_force.logistic(margins)
+        weight = np.take(fit.class_weights, labels) * fit.drawn_rows(number, rows.draw.to_numpy())
+
+        def newton(leaves):
+            gradient = np.bincount(leaves, weight * (labels - p), 8)
+            return gradient, gradient / (np.bincount(leaves, weight * p * (1 - p), 8) + 3)
+
+        leaves, drawn = np.zeros(len(rows), int), fit.drawn_features(number, len(INPUTS))
+        for level, (feature, border) in enumerate(splits):
+            rivals = (leaves + 2**level * (inputs[f] > b) for f in drawn for b in borders[f])
+            best = max(np.dot(*newton(rival)) for rival in rivals)
+            leaves = leaves + 2**level * (inputs[feature] > border)
+            assert feature in drawn and np.dot(*newton(leaves)) == pytest.approx(best, rel=1e-6)
+        assert trees.leaf_values[number] == pytest.approx(0.1 * newton(leaves)[1], abs=1e-6)
+        margins += trees.leaf_values[number][leaves]
+
+
+def test_a_rare_flag_is_learned_under_either_coding(spark, examples):
+    is_rare = (examples.a > 1.88).astype("int32")
+    rows = examples.assign(**{LABEL: is_rare}, rare_one=1.0 * is_rare, rare_zero=1.0 - is_rare)
+    held_out, fit = rows[rows.fold == 0], TreeFit(SHORT, EVEN, frozenset({0}))
+    for flag in ("rare_one", "rare_zero"):
+        (trees,) = fit_trees(spark.createDataFrame(rows), [fit], ["b", flag])
+        margins = trees.margins(held_out[["b", flag]].to_numpy().T)
+        assert brute_force.roc_auc(margins, held_out[LABEL]) == 1
+
+
+def test_bins_set_frequent_values_apart_and_share_out_the_rest(spark, examples):
+    gap = np.where(examples.a > 1, examples.b + 2.5, 0)
+    rows = examples.assign(gap=gap, few=1e9 + np.minimum(examples.index, 31))
+    counts = ValueCounts(spark.createDataFrame(rows), ["a", "gap", "few", "j"])
+
+    def bins(name):
+        return np.searchsorted(counts.borders(name, 32), rows[name])
+
+    assert len(set(bins("few"))) == 32 and not bins("j").any()
+    assert (gap < 0).any() and not set(bins("gap")[gap == 0]) & set(bins("gap")[gap != 0])
+    assert 30 <= len(set(bins("gap"))) <= 32
+    assert np.bincount(bins("a")) == pytest.approx([len(rows) / 32] * 32, rel=0.35)
 
 
 def test_held_out_accuracy_is_on_a_par_with_mllib(spark, examples):
@@ -79,17 +119,18 @@ def test_held_out_accuracy_is_on_a_par_with_mllib(spark, examples):
     assert brute_force.roc_auc(ours, labels) > brute_force.roc_auc(theirs, labels) - 0.005
 
 
-def test_a_model_depends_on_neither_partitioning_nor_companions_nor_skipped_labels(spark, examples):
-    fit = TreeFit(replace(SHORT, row_share=0.8, feature_share=0.8), (1.0, 1.7), frozenset({2}))
+def test_a_model_depends_on_neither_plan_nor_companions_nor_skipped_rows(spark, examples):
+    settings = replace(SHORT, rounds=11, row_share=0.8, feature_share=0.8)
+    fit = TreeFit(settings, (1.0, 1.7), frozenset({2}))
     (alone,) = fit_trees(spark.createDataFrame(examples), [fit], INPUTS)
 
     changed = examples.sample(frac=1, random_state=1)
-    changed.loc[changed.fold == 2, LABEL] = 1
-    companion = TreeFit(replace(SHORT, rounds=31, depth=5), EVEN)
+    changed.loc[changed.fold == 2, [LABEL, "a", "j"]] = 1
+    companion = TreeFit(replace(SHORT, rounds=2, depth=5), EVEN)
     rows = spark.createDataFrame(changed).repartition(13)
-    longer, together = fit_trees(rows, [companion, fit], INPUTS, tasks=40)
+    deeper, together = fit_trees(rows, [companion, fit], INPUTS, most_copied_rows=0)
 
-    assert longer.leaf_values.shape == (31, 32)
+    assert deeper.leaf_values.shape == (2, 32)
     assert_same_trees(alone, together)
 
 
@@ -162,6 +203,16 @@ def test_a_bundle_can_be_saved_over_one_whose_trees_have_no_id(spark, bundle, sm
         assert_same_trees(*restored.classifier.ensembles, *bundle.classifier.ensembles)
 
 
+def test_a_bundle_carries_a_vocabulary_of_any_size(spark, bundle, output):
+    categories = spark.range(120_000).select(F.format_string("c%06d", "id").alias("category"))
+    others = {field: F.lit(TRANSACTION[field]) for field in TEXT_FIELDS if field != "category"}
+    sales = categories.withColumns(others)
+    replace(bundle, vocabularies=value_lists(learn_vocabulary(sales))).save(spark, output)
+    transactions = transactions_of(spark, {"category": "c119999"}, {"category": "c120000"})
+    (scored,) = score_transactions(transactions, ModelBundle.load(spark, output), output).collect()
+    assert scored.category_enc == 119_999 and 0 < scored.risk_score < 100
+
+
 def test_unseen_text_is_quarantined_or_fails_a_strict_call(spark, bundle, output):
     transactions = transactions_of(spark, {}, {"channel": "online", "region": None})
     assert score_transactions(transactions, bundle, output).count() == 1

@@ -5,6 +5,7 @@ from bisect import bisect_left
 from dataclasses import replace
 from datetime import date
 from functools import cache, partial
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -15,10 +16,10 @@ from duewatch.cli import main
 from duewatch.models.bundle import ModelBundle
 from duewatch.models.candidates import NESTED, OUT_OF_FOLD, Candidates
 from duewatch.models.logistic import Logistic
-from duewatch.operators.feature_table import DERIVED_COLUMNS, PaymentHistory
+from duewatch.operators.feature_table import DERIVED_COLUMNS, PaymentHistory, build_feature_table
 from duewatch.operators.splitting import SplitRows
 from duewatch.plans.experiments import backtest
-from duewatch.plans.promotion import contest, retrain
+from duewatch.plans.promotion import contest, is_for_contest, retrain
 from duewatch.plans.training import history_folder, split_features, train
 from duewatch.queries import features, training
 from duewatch.schemas import CODES, LABEL, LEDGER, SchemaError
@@ -220,28 +221,41 @@ def test_retraining_compares_both_models_on_the_same_rows(result):
     assert outcome.is_live.challenger == (outcome.roc_auc.diff().challenger > 0.002)
 
 
-def test_only_a_better_model_is_promoted(spark, bundle, small_data, output):
-    sales = features.build_feature_table(spark, small_data)
-    backwards = replace(bundle, calibration=BACKWARDS)
-    backwards.save(spark, output)
+def test_only_a_better_model_is_promoted_and_never_without_its_history(
+    spark, bundle, small_data, output, monkeypatch
+):
+    table = build_feature_table(read_ledger(spark, small_data), read_orders(spark, small_data))
+    backwards = replace(bundle, calibration=BACKWARDS).save(spark, f"{output}/model")
+
+    def live():
+        return ModelBundle.load(spark, f"{output}/model")
 
     def live_after(challenger):
-        (winner,) = contest(challenger, sales, output).filter("is_live").collect()
-        assert ModelBundle.load(spark, output).bundle_id == winner.bundle_id
+        outcome = contest(challenger, table.history, table.rows, output)
+        (winner,) = outcome.filter("is_live").collect()
+        assert live().bundle_id == winner.bundle_id
         return winner.role
 
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PaymentHistory, "save", Mock(side_effect=InterruptedError("made-up stop")))
+        live_after(bundle)
+    assert live().bundle_id == backwards.bundle_id
+
     winners = [live_after(challenger) for challenger in (bundle, backwards, bundle)]
     assert winners == ["challenger", "incumbent", "incumbent"]
-    assert ModelBundle.load(spark, output).calibration == bundle.calibration
+    assert live().calibration == bundle.calibration
 
 
-def test_a_promoted_model_comes_with_its_history(spark, bundle, small_data, output):
+def test_a_promoted_model_has_a_history_without_the_contest(spark, bundle, small_data, output):
     poor = replace(bundle, calibration=BACKWARDS).save(spark, f"{output}/model")
-    inputs = read_ledger(spark, small_data), read_orders(spark, small_data)
+    marked = F.when(is_for_contest(), -7).otherwise(F.col("sku_id"))
+    ledger = read_ledger(spark, small_data).withColumn("sku_id", marked)
+    inputs = ledger, read_orders(spark, small_data)
     retrain(*inputs, read_table(spark, small_data, "export_files"), output, BRIEF)
     live = ModelBundle.load(spark, f"{output}/model")
     assert live.bundle_id > poor.bundle_id
-    assert PaymentHistory.load(spark, history_folder(output, live.bundle_id)).medians
+    history = PaymentHistory.load(spark, history_folder(output, live.bundle_id))
+    assert history.medians and history.sku_classes.filter("sku_id = -7").isEmpty()
 
 
 def test_training_from_csv_with_text_ids_on_the_command_line(spark, odd_data, tmp_path, capsys):
