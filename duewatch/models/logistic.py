@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,11 @@ from duewatch.schemas import LABEL
 from duewatch.settings import DEFAULTS, STACKED
 
 _MAX_ITERATIONS = 1000
-_TOLERANCE = 1e-14
+_TOLERANCE = 1e-6
+
+# A line search cannot get this close to a zero gradient, but a Newton step or two from there can.
+_FINAL_GRADIENT = 1e-10
+_MOST_CORRECTIONS = 8
 
 
 @dataclass(frozen=True)
@@ -89,4 +94,25 @@ def _fit(examples: DataFrame, penalty: float) -> Logistic:
         tol=_TOLERANCE,
     )
     model = regression.fit(examples.withColumn("features", array_to_vector(F.col("inputs"))))
-    return Logistic(model.intercept, tuple(model.coefficients.toArray().tolist()))
+    return _corrected(np.array([model.intercept, *model.coefficients]), examples, penalty)
+
+
+def _corrected(point: np.ndarray, examples: DataFrame, penalty: float) -> Logistic:
+    """Take Newton steps from an intercept and weights until the loss's gradient has vanished."""
+    terms = [F.lit(1.0), *[F.col("inputs")[n] for n in range(len(point) - 1)]]
+    ridge = np.diag([0] + [penalty] * (len(point) - 1))
+    error, spread = F.col("chance") - F.col("label"), F.col("chance") * (1 - F.col("chance"))
+
+    def means(factor: Column) -> Column:
+        weight = F.col("weight")
+        return F.array(*[F.sum(weight * factor * term) / F.sum(weight) for term in terms])
+
+    for _ in range(_MOST_CORRECTIONS):
+        model = Logistic(float(point[0]), tuple(point[1:].tolist()))
+        predicted = examples.withColumn("chance", model.probability(*terms[1:]))
+        slope, *curvature = predicted.agg(means(error), *[means(spread * t) for t in terms]).first()
+        gradient = slope + ridge @ point
+        if np.abs(gradient).max() < _FINAL_GRADIENT:
+            return model
+        point = point - np.linalg.lstsq(curvature + ridge, gradient)[0]
+    raise ArithmeticError(f"A logistic fit did not converge; its gradient is {gradient}")
