@@ -46,11 +46,6 @@ def text_array(values: Iterable[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
-def is_long(text: Column | str) -> Column:
-    """Whether a text holds so many records that one task should not be left with them all."""
-    return F.isnotnull(text) & (F.octet_length(text) > 2**20)
-
-
 def unless_missing(cell: Column) -> Column:
     """The cell's text, or null if it is a missing mark."""
     return F.when(~cell.isin(*MISSING_MARKS), cell)

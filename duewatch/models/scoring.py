@@ -59,17 +59,17 @@ def is_scored() -> Column:
     return F.col("status") == SCORED
 
 
-def with_answers(judged: DataFrame, bundle: ModelBundle) -> DataFrame:
+def with_answers(judged: DataFrame, bundle: ModelBundle, only: Column | None = None) -> DataFrame:
     """Add the answer, its ``threshold_used`` and the unrounded ``probability`` behind it.
 
-    All are null unless the request's status is 'scored'.
+    All are null unless the row meets ``only``, by default that its status is 'scored'.
     """
-    probability = F.col("probability")
-    return judged.withColumn("probability", F.when(is_scored(), bundle.probability())).withColumns(
+    probability, only = F.col("probability"), is_scored() if only is None else only
+    return judged.withColumn("probability", F.when(only, bundle.probability())).withColumns(
         {
             "risk_score": risk_score(probability),
             "risk_band": risk_band(probability, bundle.threshold),
             "overdue_probability": round_half_even(probability, 4),
-            "threshold_used": F.when(is_scored(), round_half_even(F.lit(bundle.threshold), 3)),
+            "threshold_used": F.when(only, round_half_even(F.lit(bundle.threshold), 3)),
         }
     )

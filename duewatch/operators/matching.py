@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.arithmetic import column, or_zero
-from duewatch.runtime import materialize
+from duewatch.runtime import Store, materialize
 
 # What a sale takes over from its order.
 ORDER_COLUMNS = (
@@ -69,20 +69,24 @@ class Matcher:
 
     @classmethod
     def measure(
-        cls, sales: DataFrame, orders: DataFrame, rows_per_lane: int = ROWS_PER_LANE
+        cls,
+        sales: DataFrame,
+        orders: DataFrame,
+        rows_per_lane: int = ROWS_PER_LANE,
+        store: Store = materialize,
     ) -> Matcher:
         """Find the crowded ids, and how many lanes and tasks their pairs call for."""
         crowded = repeated_order_ids(orders, above=rows_per_lane).toDF("_crowded_id", "_orders")
         if crowded.isEmpty():
             return cls()
-        crowded = materialize(crowded)
+        crowded = store(crowded)
         sale_counts = sales.join(crowded, references("_crowded_id")).groupBy("reference_id").count()
         sizes = crowded.join(sale_counts, references("_crowded_id"), "left")
         needed = [
             F.least(F.ceil(or_zero(rows) / rows_per_lane), F.lit(MOST_LANES)).alias(name)
             for rows, name in (("count", "_sale_lanes"), ("_orders", "_order_lanes"))
         ]
-        lanes = materialize(sizes.select("_crowded_id", *needed))
+        lanes = store(sizes.select("_crowded_id", *needed))
         (cells,) = lanes.agg(F.sum(F.col("_sale_lanes") * F.col("_order_lanes"))).first()
         cores = sales.sparkSession.sparkContext.defaultParallelism
         return cls(lanes, max(cores, cells * rows_per_lane**2 // PAIRS_PER_TASK))

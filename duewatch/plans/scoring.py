@@ -5,10 +5,10 @@ What cannot be scored goes to ``<output>/quarantine`` with the reason, and never
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from typing import Any
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +16,6 @@ from duewatch.functions.arithmetic import nan_as_null
 from duewatch.models.bundle import ModelBundle
 from duewatch.models.scoring import (
     ANSWER_COLUMNS,
-    SCORED,
     is_scored,
     unseen_faults,
     with_answers,
@@ -27,7 +26,7 @@ from duewatch.operators.encoding import unseen_values
 from duewatch.operators.feature_table import PaymentHistory, describe_sales, prepare_inputs
 from duewatch.plans.ingest import load_both_feeds, with_exported_orders
 from duewatch.runtime import materialize, small_table, spread
-from duewatch.schemas import FIELDS, require_columns
+from duewatch.schemas import FIELDS, TEXT_FIELDS, require_columns
 from duewatch.sources.csv_exports import SCORING_FEED, Exports
 from duewatch.sources.requests import parse_batches, parse_requests
 from duewatch.sources.sinks import overwrite_csv, quarantined, write_tables
@@ -65,14 +64,35 @@ def _coded_and_scored(transactions: DataFrame, bundle: ModelBundle) -> DataFrame
     return with_scores(spread(transactions).withColumns(bundle.codes()), bundle)
 
 
+def answer_records(records: DataFrame, bundle: ModelBundle) -> DataFrame:
+    """Add an answer to typed records, or else the first ``unseen_field``. A missing number is 0."""
+    require_columns((records, FIELDS))
+    judged = records.withColumn("unseen_field", F.get(unseen_faults(bundle), 0).field)
+    return with_answers(judged, bundle, only=F.isnull("unseen_field"))
+
+
 def score_one(
     spark: SparkSession, transaction: Mapping[str, Any], bundle: ModelBundle
 ) -> dict[str, Any]:
-    """Answer one transaction, given as a mapping, exactly as a logged request would be answered."""
-    request = small_table(spark, [(json.dumps(dict(transaction)),)], "body string")
-    answer = with_answers(with_status(parse_requests(request), bundle), bundle).first()
-    if answer.status != SCORED:
-        raise UnscorableError(", ".join(f"{field}: {reason}" for field, reason in answer.faults))
+    """Answer one record, such as a dict or a pandas row, exactly as it would be among others.
+
+    Its numbers may be of any type, or missing. An absent field or unseen text fails the call.
+    """
+    if absent := [name for name in FIELDS.columns if name not in transaction]:
+        raise UnscorableError(f"The transaction lacks {', '.join(absent)}")
+
+    def typed(name: str) -> str | float | None:
+        value = transaction[name]
+        try:
+            return None if pd.isna(value) else str(value) if name in TEXT_FIELDS else float(value)
+        except (TypeError, ValueError) as error:
+            raise UnscorableError(f"The {name} {value!r} is no number") from error
+
+    values = {name: typed(name) for name in FIELDS.columns}
+    schema = ", ".join(f"{name} {'string' if name in TEXT_FIELDS else 'double'}" for name in values)
+    answer = answer_records(small_table(spark, [list(values.values())], schema), bundle).first()
+    if field := answer.unseen_field:
+        raise UnscorableError(f"The model has not seen the {field} {values[field]!r}")
     return {name: answer[name] for name in (*ANSWER_COLUMNS, "threshold_used")}
 
 
@@ -90,7 +110,7 @@ def score_files(
     first_problem = F.min_by(F.format_string("record %d: %s", "row_no", problem), "row_no")
     spoiled = materialize(
         exports.records.filter(problem.isNotNull())
-        .groupBy(*exports.files.drop("content").columns)
+        .groupBy(*exports.refused_files.drop("reason").columns)
         .agg(first_problem.alias("reason"))
     )
     write_tables(output, **quarantined(scoring_files=exports.refused_files.unionByName(spoiled)))

@@ -13,7 +13,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SESSION_DEFAULTS = {
@@ -38,6 +38,9 @@ _ROW_GROUP_BYTES = 128 * 2**20
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Writes rows down and returns them as read from there.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session with the recommended settings, which ``conf`` overrides."""
@@ -84,7 +87,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`materialize` whose tables are removed as soon as the block ends."""
     folder = new_folder(spark, "scratch")
     try:
@@ -148,8 +151,8 @@ class _WithCode:
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows as a table. Passed through Arrow, they need no Python worker to be read."""
     columns = StructType.fromDDL(schema)
-    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records), columns)
+    values = {name: [row[n] for row in rows] for n, name in enumerate(columns.names)}
+    return spark.createDataFrame(pa.table(values), columns)
 
 
 def listed(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
@@ -157,18 +160,18 @@ def listed(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
     return small_table(spark, [(value,) for value in values], f"{name} string")
 
 
-def spread(rows: DataFrame, crowded: Column | None = None) -> DataFrame:
-    """Deal rows out to all cores before costly per-row work, if their files would leave many idle.
-
-    Of a large table only the ``crowded`` rows are shuffled, such as those cut from one long text.
-    """
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores before costly work, if their files would leave many idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     # Any micro-batch of a stream may be a single file.
-    if rows.isStreaming or _leaves_cores_idle(rows, cores):
-        return rows.repartition(cores)
-    if crowded is None:
-        return rows
-    return rows.filter(~crowded).union(rows.filter(crowded).repartition(cores))
+    return rows.repartition(cores) if rows.isStreaming or _leaves_cores_idle(rows, cores) else rows
+
+
+def deal_out(rows: DataFrame) -> DataFrame:
+    """Shuffle rows that were cut from texts evenly, since one text may have held most of them."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def _leaves_cores_idle(rows: DataFrame, cores: int) -> bool:

@@ -1,22 +1,14 @@
-"""Whole tables, from Parquet or from CSV files that share one header."""
+"""Whole tables, from Parquet or from CSV files that share their columns."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.functions.arithmetic import column
-from duewatch.functions.text import to_integer, to_type, unless_missing
-from duewatch.operators.ordering import with_running_totals
+from duewatch.functions.text import text_array, to_integer, to_type, unless_missing
 from duewatch.runtime import materialize
 from duewatch.schemas import IDENTIFIERS, Layout
-
-# The most bytes of CSV that are left to one task.
-LARGEST_WHOLE_FILE = 256 * 2**20
-
-# Any number of whole cells, then a quoted one that the line does not close.
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
+from duewatch.sources.csv_records import cells_of, list_files, read_records
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,83 +26,44 @@ def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sales_transactions")
 
 
-def read_csv_table(
-    spark: SparkSession, path: str, layout: Layout, largest_whole_file: int = LARGEST_WHOLE_FILE
-) -> DataFrame:
-    """Read headed CSV, binding columns by name. A cell that breaks its type fails the job.
+def read_csv_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Read headed CSV files of any size that all have the same columns, in whatever order.
 
-    Extra columns and dates stay text. So do identifiers, which need not be numbers; numeric ones
-    lose any '.0', so that they still match between tables. For many files whose headers differ, see
+    The job fails on a file that is empty, hidden or has other columns, on a record with too many
+    cells, and on a cell that breaks its type. To set such things aside instead, see
     :mod:`duewatch.sources.csv_exports`.
-    """
-    cells = _text_cells(spark, path, largest_whole_file)
-    cells = cells.withColumns({name: unless_missing(column(name)) for name in cells.columns})
-    known = [name for name in cells.columns if name in layout.types]
-    return cells.withColumns({name: _typed_cell(name, layout) for name in known})
-
 
-def _text_cells(spark: SparkSession, path: str, largest_whole_file: int) -> DataFrame:
-    """The table with all cells as text.
-
-    Spark gives a file with line breaks inside cells to a single task. If such a file is large, its
-    lines are read in parallel instead and put together into records.
-    """
-    lines = spark.read.text(path, lineSep="\n").select("value", "_metadata.*")
-    cut_short = lines.filter(F.col("value").rlike(_ENDS_INSIDE_QUOTES))
-    has_breaks = not cut_short.isEmpty()
-    cells = spark.read.csv(path, header=True, escape='"', multiLine=has_breaks, enforceSchema=False)
-    if not has_breaks or cut_short.filter(F.col("file_size") > largest_whole_file).isEmpty():
-        return cells
-    records = _records(lines)
-    if records is None:
-        return cells
-    parsed = F.from_csv("value", F.lit(cells.schema.toDDL()), {"escape": '"'})
-    return records.select(F.inline(F.array(parsed)))
-
-
-def _records(lines: DataFrame) -> DataFrame | None:
-    """The records after the headers. A line ends one if the file's quotes so far are even.
-
-    The result is None if stray quotes break that rule, or if the files' first lines differ.
+    Extra columns and dates stay text. So do identifiers, which need not be numbers; numeric ones
+    lose any '.0', so that they still match between tables.
     """
-    line = F.col("value")
-    marks = {
-        "position": F.monotonically_increasing_id(),
-        "lines": F.lit(1),
-        "odd": F.regexp_count(line, F.lit('"')) % 2,
-    }
-    marked = lines.select(line, "file_path", "file_block_start").withColumns(marks)
-    in_file = ["file_block_start", "position"]
-    counted = with_running_totals(marked, ["file_path"], in_file, ["lines", "odd"])
-    counted = materialize(counted.drop(*in_file))
-
-    is_header = F.col("lines_so_far") == 1
-    starts_inside = (F.col("odd_so_far") - F.col("odd")) % 2 == 1
-    ends_inside = F.col("odd_so_far") % 2 == 1
-    reopened = F.concat(F.when(starts_inside, '"').otherwise(""), line)
-    is_irregular = (reopened.rlike(_ENDS_INSIDE_QUOTES) != ends_inside) | (
-        ends_inside & (is_header | (F.col("lines_so_far") == F.col("lines_total")))
-    )
-    irregular_lines, headers = counted.agg(
-        F.count_if(is_irregular), F.count_distinct(F.when(is_header, line))
-    ).first()
-    if irregular_lines or headers > 1:
-        return None
-
-    in_order = F.sort_array(F.collect_list(F.struct("lines_so_far", line)))["value"]
-    put_together = (
-        counted.filter(starts_inside | ends_inside)
-        .groupBy("file_path", F.ceil(F.col("odd_so_far") / 2))
-        .agg(F.array_join(in_order, "\n").alias("value"))
+    files = list_files(spark, path)
+    if unread := [file.location for file in files if file.is_hidden or not file.size]:
+        raise ValueError(f"Cannot read empty or hidden files: {', '.join(unread)}")
+    records = read_records(spark, [file.location for file in files])
+    is_header, cells = F.col("row_no") == 0, cells_of(F.col("text"))
+    headers = materialize(records.filter(is_header).select("file_path", cells.alias("header")))
+    names = headers.agg(F.min_by("header", "file_path")).first()[0] or []
+    if odd := headers.filter(F.sort_array("header") != F.sort_array(text_array(names))).first():
+        raise ValueError(f"{odd.file_path} has other columns than the first file: {odd.header}")
+
+    places = F.transform(text_array(names), lambda n: F.array_position("header", n).cast("int"))
+    complaint = F.format_string("Record %d of %s has too many cells", "row_no", "file_path")
+    texts = F.transform("places", lambda place: unless_missing(F.get("cells", place - 1)))
+    checked = F.when(F.size("cells") <= len(names), texts).otherwise(F.raise_error(complaint))
+    return (
+        records.filter(~is_header)
+        .join(headers.select("file_path", places.alias("places")), "file_path")
+        .withColumn("cells", cells)
+        # Coming out of a generator, the cells are parsed once however later filters use them.
+        .select(F.explode(F.array(checked)).alias("texts"))
+        .select([_typed(F.col("texts")[n], name, layout) for n, name in enumerate(names)])
+        .toDF(*[name or f"_c{n}" for n, name in enumerate(names)])
     )
-    one_liners = counted.filter(~(starts_inside | ends_inside | is_header))
-    records = one_liners.select(line).union(put_together.select(line))
-    return records.select(F.regexp_replace(line, r"\r\z", "").alias("value")).filter(line != "")
 
 
-def _typed_cell(name: str, layout: Layout) -> Column:
-    cell, kind = F.col(name), layout.types[name]
-    if name in IDENTIFIERS:
+def _typed(cell: Column, name: str, layout: Layout) -> Column:
+    kind = layout.types.get(name, "string")
+    if name in IDENTIFIERS and name in layout.types:
         return F.coalesce(to_integer(cell).cast("string"), cell)
     if kind in ("string", "date"):
         return cell

@@ -2,103 +2,75 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.features import delivery_features
-from duewatch.operators.matching import references
+from duewatch.operators.matching import ORDER_COLUMNS, ROWS_PER_LANE, Matcher, references
 from duewatch.operators.sales import label_sales, sale_orders
-from duewatch.runtime import small_table
+from duewatch.runtime import cached, concurrently, scratch_tables
 from duewatch.schemas import LABEL
-from duewatch.sources.stored import AppendTable
-from duewatch.streaming.jobs import Arrivals, StreamJob, start
-
-# A key is hot if it holds over this share of one side's rows, so a side has under 100 hot keys.
-HOT_SHARE = 0.01
-ROWS_PER_LANE = 1000
-
-# References that stand for "no order". They are spread out even if none has arrived yet.
-_PLACEHOLDERS = (None, 0)
+from duewatch.sources.stored import AppendTable, CompactedTable
+from duewatch.streaming.jobs import StreamJob, start
 
 
 def pair_arriving_sales(
-    ledger: Arrivals,
-    orders: Arrivals,
+    ledger: DataFrame,
+    orders: DataFrame,
     output: str,
     interval: str | None = None,
     rows_per_lane: int = ROWS_PER_LANE,
 ) -> StreamJob:
     """Append every matching sale and order to ``pairs``, whichever came first and however long ago.
 
-    Spark cannot split a skewed stream join, so hot keys are salted: a row takes one lane of its own
-    side and visits all lanes of the other side, and each pair meets exactly once.
+    Spark cannot split a key that crowds a stream join. So both sides are kept in tables, and each
+    micro-batch is joined to them as a batch query, which measures the crowded keys afresh.
     """
-    pairs = AppendTable(ledger.spark, f"{output}/pairs")
-    hot_keys = _hot_keys(ledger, orders, output, rows_per_lane)
-
-    def in_lanes(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        visits = F.explode(F.sequence(F.lit(0), _lane_count(hot_keys, other, key) - 1))
-        own_lane = F.pmod("_place", _lane_count(hot_keys, own, key)).cast("int")
-        return rows.withColumn(f"{own}_lane", own_lane).withColumn(f"{own}_visit", visits)
-
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    sales = label_sales(ledger.stream().withColumn("_place", place))
-    sales = in_lanes(sales, "reference_id", "sale", "order").select(
-        "transaction_id", "sku_id", "reference_id", LABEL, "sale_lane", "sale_visit"
-    )
-    ordered = sale_orders(orders.stream().withColumn("_place", place))
-    ordered = in_lanes(ordered, "order_id", "order", "sale").select(
+    spark = ledger.sparkSession
+    pairs = AppendTable(spark, f"{output}/pairs")
+    all_sales = CompactedTable(spark, f"{output}/sales")
+    all_orders = CompactedTable(spark, f"{output}/orders")
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        def pair(sales: DataFrame, their_orders: DataFrame) -> DataFrame:
+            matcher = Matcher.measure(sales, their_orders, rows_per_lane, store)
+            return _described(matcher.join(sales, their_orders).filter(F.isnotnull("is_overdue")))
+
+        def touched(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
+            """The stored rows with a new key. Written down, the keys have a known size."""
+            return store(stored.join(store(new.select(key).distinct()), references(), "semi"))
+
+        with cached(batch), scratch_tables(spark) as store:
+            new_sales = batch.filter(F.isnotnull("sale")).select("sale.*")
+            new_orders = batch.filter(F.isnotnull("order")).select("order.*")
+            concurrently(
+                spark,
+                partial(all_sales.add, new_sales, number),
+                partial(all_orders.add, new_orders, number),
+            )
+            orders_so_far = all_orders.read(before=number + 1)
+            found = pair(new_sales, touched(orders_so_far, new_sales, "reference_id"))
+            if number:
+                waiting = touched(all_sales.read(before=number), new_orders, "order_id")
+                found = found.union(pair(waiting, new_orders))
+            pairs.append(found, number)
+
+    sale = F.struct("transaction_id", "date", "sku_id", "reference_id", LABEL).alias("sale")
+    order = F.struct(*ORDER_COLUMNS, "is_overdue").alias("order")
+    sides = label_sales(ledger).select(sale), sale_orders(orders).select(order)
+    both = DataFrame.unionByName(*sides, allowMissingColumns=True)
+    return StreamJob(start(both, write_batch, output, interval), pairs)
+
+
+def _described(matched: DataFrame) -> DataFrame:
+    return matched.select(
+        "transaction_id",
+        "sku_id",
         "order_id",
         "distributor_id",
+        LABEL,
         F.col("is_overdue").alias("order_overdue"),
         delivery_features()["qty_gap"].alias("qty_gap"),
-        "order_lane",
-        "order_visit",
-    )
-    meet = [F.col("sale_lane") == F.col("order_visit"), F.col("sale_visit") == F.col("order_lane")]
-    matched = sales.join(ordered, [references(), *meet]).select(
-        "transaction_id", "sku_id", "order_id", "distributor_id", LABEL, "order_overdue", "qty_gap"
     )
-    return StreamJob(start(matched, pairs.append, output, interval), pairs)
-
-
-def _hot_keys(ledger: Arrivals, orders: Arrivals, output: str, rows_per_lane: int) -> list[tuple]:
-    """Each hot key as its side, the key and its number of lanes.
-
-    They are found in the files present at the first start and then kept with the checkpoint,
-    because rows that already wait in the join's state cannot change lanes.
-    """
-    spark = ledger.spark
-    stored = AppendTable(spark, f"{output}/hot_keys")
-    most_lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def hot(rows: DataFrame, key: str, side: str) -> DataFrame:
-        lanes = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(most_lanes))
-        crowd = max(rows.count() * HOT_SHARE, rows_per_lane)
-        counts = rows.groupBy(F.col(key).alias("key")).count().filter(F.col("count") > crowd)
-        return counts.select(F.lit(side).alias("side"), "key", lanes.alias("lanes"))
-
-    if not stored.versions():
-        placeholders = small_table(
-            spark,
-            [("sale", key, most_lanes) for key in _PLACEHOLDERS],
-            "side string, key bigint, lanes bigint",
-        )
-        found = (
-            hot(label_sales(ledger.so_far()), "reference_id", "sale")
-            .union(hot(sale_orders(orders.so_far()), "order_id", "order"))
-            .union(placeholders)
-        )
-        stored.append(found.groupBy("side", "key").agg(F.max("lanes").alias("lanes")), 0)
-    return stored.read().collect()
-
-
-def _lane_count(hot_keys: Sequence[tuple], side: str, key: str) -> Column:
-    lanes = [
-        F.when(F.col(key).eqNullSafe(hot_key), count)
-        for hot_side, hot_key, count in hot_keys
-        if hot_side == side
-    ]
-    return F.coalesce(*lanes, F.lit(1))

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.functions.payment import is_real_sale, overdue_flag
 from duewatch.operators.matching import repeated_order_ids
 from duewatch.operators.products import classify_skus, sku_counts
 from duewatch.operators.profiles import distributor_profiles
 from duewatch.operators.sales import label_sales, sale_orders
-from duewatch.plans.ingest import ARRIVAL_ORDER, unmergeable
-from duewatch.runtime import cached, concurrently, materialize
+from duewatch.plans.ingest import latest_reports, payment_reports, unmergeable
+from duewatch.runtime import concurrently, materialize, scratch_tables
 from duewatch.schemas import LABEL
-from duewatch.sources.csv_exports import LEDGER_FEED, Exports
+from duewatch.sources.csv_exports import LEDGER_FEED
 from duewatch.sources.stored import AppendTable, KeyedTable
-from duewatch.streaming.jobs import StreamJob, start
-
-_PAYMENT_STATE = ("payment_status", "days_to_payment", "total_value")
+from duewatch.streaming.jobs import StreamJob, exports_of, start
 
 
 def keep_latest_postings(files: DataFrame, output: str, interval: str | None = None) -> StreamJob:
@@ -28,37 +26,23 @@ def keep_latest_postings(files: DataFrame, output: str, interval: str | None = N
     Refused files, bad records and records without an id go to tables under ``quarantine``.
     """
     spark = files.sparkSession
-    postings = KeyedTable(spark, f"{output}/postings", "transaction_id", combine=_latest)
+    postings = KeyedTable(spark, f"{output}/postings", "transaction_id", latest_reports)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        exports = Exports.parse(batch, LEDGER_FEED)
-        with cached(exports.records):
-            records = exports.rows.filter(F.isnotnull("transaction_id")).select(
-                "transaction_id",
-                *ARRIVAL_ORDER,
-                *_PAYMENT_STATE,
-                F.when(is_real_sale(), overdue_flag()).alias(LABEL),
-                F.lit(1).alias("record_count"),
-            )
+        with scratch_tables(spark) as store:
+            exports = exports_of(batch, LEDGER_FEED, store)
+            exports = replace(exports, records=store(exports.records))
+            reports = payment_reports(exports.rows)
             set_aside = [
                 partial(AppendTable(spark, f"{output}/quarantine/{name}").append, rows, number)
                 for name, rows in unmergeable(exports).items()
             ]
-            concurrently(spark, partial(postings.upsert, records, number), *set_aside)
+            concurrently(spark, partial(postings.upsert, reports, number), *set_aside)
 
     ledger_files = files.filter(F.col("feed") == LEDGER_FEED.name)
     return StreamJob(start(ledger_files, write_batch, output, interval), postings)
 
 
-def _latest(records: DataFrame) -> DataFrame:
-    state = F.struct(*ARRIVAL_ORDER, *_PAYMENT_STATE, LABEL)
-    return (
-        records.groupBy("transaction_id")
-        .agg(F.max(state).alias("latest"), F.sum("record_count").alias("record_count"))
-        .select("transaction_id", "latest.*", "record_count")
-    )
-
-
 def keep_distributor_profiles(
     orders: DataFrame, output: str, interval: str | None = None
 ) -> StreamJob:

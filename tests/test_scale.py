@@ -12,6 +12,7 @@ from duewatch.models import boosting
 from duewatch.models.growth import TreeFit
 from duewatch.models.scoring import with_scores
 from duewatch.operators.audits import repeated_ids
+from duewatch.operators.feature_table import build_feature_table
 from duewatch.operators.matching import ORDER_COLUMNS, join_orders, references
 from duewatch.operators.sales import label_sales, sale_orders
 from duewatch.operators.splitting import split_rows
@@ -139,7 +140,18 @@ def test_spark_is_free_to_split_a_key_that_crowds_the_sales(spark, settings, pla
     assert len(re.findall(r"Join\(skew=true\)", plan_of(result, "simple"))) == joins
 
 
-def test_one_long_text_in_a_table_of_many_files_is_divided_between_tasks(spark):
+@pytest.mark.parametrize("key", ["sku_id", "distributor_id"])
+def test_spark_is_free_to_split_a_crowded_product_or_distributor(spark, settings, plan_of, key):
+    settings(AS_ON_A_CLUSTER | SKEW_IN_MINIATURE)
+    ids = ("reference_id", "order_id", "sku_id", "distributor_id")
+    rows = [dict.fromkeys(ids, n) | {key: n % 2 * n, "days_to_payment": 90} for n in range(20_000)]
+    tables = (materialize(of(spark, *rows).repartition(8)) for of in (ledger_of, orders_of))
+    result = build_feature_table(*tables).rows
+    result.toArrow()
+    assert f"Join(skew=true) [{key}" in plan_of(result, "simple")
+
+
+def test_one_long_text_in_a_table_of_many_files_is_divided_between_tasks(spark, plan_of):
     copies = F.when(F.col("id") == 0, 12_000).otherwise(10)
     record, element = ",".join(map(str, POSTING.values())) + "\n", json.dumps(TRANSACTION)
     texts = {
@@ -154,28 +166,30 @@ def test_one_long_text_in_a_table_of_many_files_is_divided_between_tasks(spark):
     ):
         assert parsed.agg(F.count("quantity")).first()[0] == 12_000 + 15 * 10
         assert largest_task_share(parsed) < 1 / 3
+        assert plan_of(parsed, "simple").count("FileScan") == 1
 
 
 def test_a_fit_is_the_same_after_losing_tasks_and_cached_blocks(spark, monkeypatch):
     label = (F.sin("id") > F.cos(F.col("id") * 7)).cast("int")
     rows = spark.range(3000).withColumns({"x": F.sin("id"), LABEL: label})
     training = split_rows(rows, F.col("id"), ["x"]).training
-    fit = TreeFit(TreeSettings(rounds=70, depth=2, row_share=0.8), (1.0, 1.0))
+    fit = TreeFit(TreeSettings(rounds=7, depth=2, row_share=0.8), (1.0, 1.0))
     (undisturbed,) = boosting.fit_trees(training, [fit], ["x"])
-    tally, add_up = boosting._tally, boosting._add_up
+    tally, next_trees = boosting._tally, boosting._next_trees
 
     def tally_and_fail_once(*arguments):
         yield from tally(*arguments)
         if TaskContext.get().attemptNumber() == TaskContext.get().partitionId() == 0:
             raise OSError("made-up loss of an executor")
 
-    def add_up_and_lose_the_cache(*arguments):
-        totals = add_up(*arguments)
+    def grow_and_lose_the_cache(*arguments):
+        trees = next_trees(*arguments)
         spark.catalog.clearCache()
-        return totals
+        return trees
 
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 3)
     monkeypatch.setattr(boosting, "_tally", tally_and_fail_once)
-    monkeypatch.setattr(boosting, "_add_up", add_up_and_lose_the_cache)
-    (disturbed,) = boosting.fit_trees(training, [fit], ["x"])
+    monkeypatch.setattr(boosting, "_next_trees", grow_and_lose_the_cache)
+    (disturbed,) = boosting.fit_trees(training, [fit], ["x"], most_copied_rows=0)
     assert undisturbed.leaf_values.any()
     assert np.array_equal(disturbed.leaf_values, undisturbed.leaf_values)

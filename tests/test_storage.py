@@ -1,5 +1,6 @@
 """Writing and reading tables: round trips, replays, stopped writes and the shared folder."""
 
+import random
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,8 +8,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from duewatch.runtime import materialize, shared_folder, small_table, spread
+from duewatch.runtime import materialize, scratch_tables, shared_folder, small_table
 from duewatch.schemas import LEDGER
+from duewatch.sources import stored
+from duewatch.sources.csv_records import RECORD, read_records
 from duewatch.sources.sinks import overwrite_csv
 from duewatch.sources.stored import KeyedTable
 from duewatch.sources.tables import read_csv_table
@@ -46,32 +49,69 @@ def test_a_csv_table_binds_by_name_and_fails_on_a_bad_cell(spark, tmp_path):
         read_csv_table(spark, str(tmp_path / "bad.csv"), LEDGER).collect()
 
 
-@pytest.mark.parametrize(("remark", "is_divided"), [('4" tin, "new"', True), ('a,"\nb', False)])
-def test_a_small_csv_file_is_divided_unless_cells_hold_line_breaks(
-    spark, settings, tmp_path, remark, is_divided
-):
-    write_csv(tmp_path / "ledger (1).csv", *[POSTING] * 200, {**POSTING, "remarks": remark})
-    settings({"spark.sql.files.maxPartitionBytes": "4k"})
-    table = read_csv_table(spark, str(tmp_path / "ledger (1).csv"), LEDGER)
-    assert (table.select(F.spark_partition_id()).distinct().count() > 1) == is_divided
-    assert_same_rows(spread(table).groupBy("remarks").count(), [(None, 200), (remark, 1)])
+def test_a_csv_table_refuses_surplus_cells_and_odd_files(spark, tmp_path):
+    def read(**files):
+        for name, text in files.items():
+            (tmp_path / f"{name}.csv").write_text(text)
+        return read_csv_table(spark, str(tmp_path), LEDGER).collect()
 
+    rows = read(first="a,b\n1,x\n2\n", second="b,a\ny,3\n")
+    assert sorted(rows) == [("1", "x"), ("2", None), ("3", "y")]
+    with pytest.raises(Exception, match="Record 1 of .*second.csv has too many cells"):
+        read(second="a,b\n1,x,EXTRA\n")
+    with pytest.raises(ValueError, match="second.csv has other columns"):
+        read(second="a,c\n1,x\n")
+    with pytest.raises(ValueError, match="empty or hidden files: .*second.csv"):
+        read(second="")
 
-@pytest.mark.parametrize("last_line", ["", '\r\n\r\n7,4" tin\r\n'], ids=["regular", "stray quote"])
-def test_a_large_csv_file_is_divided_although_cells_hold_line_breaks(
-    spark, settings, tmp_path, last_line
-):
-    remarks = ["plain", 'a,"b"\nc', "\n\n", '"', " padded ", "back\\", '1,"x"\n' * 400, None] * 20
-    path = tmp_path / "notes.csv"
+
+@pytest.mark.parametrize("split_size", ["4k", "128m"])
+def test_csv_cells_read_the_same_in_any_number_of_splits(spark, settings, tmp_path, split_size):
+    remarks = ["x\r\ny", 'a,"b"\nc', "\n\n", '"', " padded ", "back\\", '1,"x"\n' * 1500, None] * 8
+    path = tmp_path / "in" / "notes [1].csv"
     write_csv(path, *[{"note no.": n, "remarks": text} for n, text in enumerate(remarks)])
-    path.write_bytes(path.read_bytes() + last_line.encode())
-    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    path.write_bytes(path.read_bytes().replace(b"\r\n", b'\r\n\r\n-1,4" tin\r\n', 1))
+    settings({"spark.sql.files.maxPartitionBytes": split_size})
+
+    table = read_csv_table(spark, str(path.parent), LEDGER)
+
+    assert_same_rows(table, [(str(n), text) for n, text in enumerate(['4" tin', *remarks], -1)])
+    assert (table.select(F.spark_partition_id()).distinct().count() > 2) == (split_size == "4k")
+
+
+def test_files_read_in_splits_give_the_records_of_their_whole_text(spark, settings, tmp_path):
+    # Random text made up to hold stray, doubled and unclosed quotes in every position.
+    rng, parts = random.Random(1), ['"', '""', ',"', "\r\n", "\r", "\n", "\n", ",", "word", "word"]
+    for number in range(40):
+        text = "".join(rng.choices(parts, k=40) + rng.choices(parts[3:], k=rng.randint(0, 30)))
+        (tmp_path / f"{number}.csv").write_bytes(f"{text}\n".encode())
+    records = F.posexplode(F.regexp_extract_all("value", F.lit(RECORD)))
+    whole = spark.read.text(str(tmp_path), wholetext=True).select("_metadata.file_path", records)
+    expected = whole.collect()
+    settings({"spark.sql.files.maxPartitionBytes": "50"})
+
+    def store(rows):
+        stored = materialize(rows.coalesce(8))
+        settings({"spark.sql.files.maxPartitionBytes": "128m"})
+        return stored
 
-    table = read_csv_table(spark, str(path), LEDGER, largest_whole_file=4096)
+    assert_same_rows(read_records(spark, list(map(str, tmp_path.iterdir())), store), expected)
 
-    expected = [(str(n), text) for n, text in enumerate(remarks)]
-    assert_same_rows(table, expected + [("7", '4" tin')] * bool(last_line))
-    assert (table.select(F.spark_partition_id()).distinct().count() == 1) == bool(last_line)
+
+def test_an_upsert_costs_the_same_however_many_came_before(spark, output, monkeypatch):
+    table, matches, calls = KeyedTable(spark, output, "key"), stored._matches, []
+
+    def counted(*arguments):
+        found = matches(*arguments)
+        calls[-1] += 1 + len(found)
+        return found
+
+    monkeypatch.setattr(stored, "_matches", counted)
+    for version in range(200):
+        calls.append(0)
+        table.upsert(pairs(spark, [(version % 7, str(version))]), version)
+    assert calls[161:181] == calls[1:21]
+    assert_same_rows(table.read(), [(version % 7, str(version)) for version in range(193, 200)])
 
 
 def test_upserts_replace_by_key_through_replays_and_compactions(spark, output):
@@ -128,6 +168,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_scratch_tables_of_a_block_go_when_it_ends(spark):
+    with scratch_tables(spark) as store:
+        file = Path(store(spark.range(3)).inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+    assert not file.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
