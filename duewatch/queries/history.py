@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from duewatch.evaluation.follow_up import outcomes_by_band
 from duewatch.models.bundle import ModelBundle
 from duewatch.models.explain import zeroing_impact
 from duewatch.models.scoring import with_scores
 from duewatch.operators import portfolio
 from duewatch.operators.feature_table import build_feature_table, learn_and_describe, prepare_inputs
-from duewatch.runtime import concurrently, new_folder, spread
+from duewatch.plans.ingest import latest_reports, payment_reports
+from duewatch.plans.refresh import ScoredHistory
+from duewatch.runtime import concurrently, materialize, new_folder, spread
 from duewatch.schemas import LABEL
+from duewatch.sources.csv_exports import LEDGER_FEED, Exports
 from duewatch.sources.sinks import overwrite_csv
-from duewatch.sources.tables import read_ledger, read_orders
+from duewatch.sources.tables import read_ledger, read_orders, read_table
 
 
 def _described_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ModelBundle]:
@@ -73,6 +77,20 @@ def collection_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.worklist(_scored_sales(spark, data_dir, only=portfolio.is_collectable()))
 
 
+def band_changes_after_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales whose risk band changes once all exports are merged in and history is rescored."""
+    stored = ScoredHistory(spark, new_folder(spark, "refresh"), ModelBundle.load(spark, data_dir))
+    stored.start_from(read_ledger(spark, data_dir), read_orders(spark, data_dir))
+    return stored.refresh(read_table(spark, data_dir, "export_files"))
+
+
+def open_sale_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per risk band, how the sales that were still open turned out, as depots reported later."""
+    postings = Exports.parse(read_table(spark, data_dir, "export_files"), LEDGER_FEED).rows
+    open_sales = _scored_sales(spark, data_dir, only=portfolio.is_undecided())
+    return outcomes_by_band(open_sales, latest_reports(payment_reports(materialize(postings))))
+
+
 def missing_feature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the model relies on each feature, judged by scoring history with it set to 0."""
     return zeroing_impact(*_described_sales(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duewatch.models.bundle import ModelBundle
 from duewatch.models.explain import mean_contributions, top_reasons
-from duewatch.models.scoring import with_status
+from duewatch.models.scoring import ANSWER_COLUMNS, with_status
 from duewatch.operators.encoding import unseen_values
 from duewatch.operators.feature_table import PaymentHistory, prepare_inputs
 from duewatch.plans import ingest, scoring
@@ -23,6 +23,13 @@ def score_transaction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_transactions(transactions, bundle, new_folder(spark, "transactions"))
 
 
+def score_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prepared transaction's answer, or the field whose unseen text stands in its way."""
+    records = spread(read_table(spark, data_dir, "new_transactions"))
+    answered = scoring.answer_records(records, ModelBundle.load(spark, data_dir))
+    return answered.select("transaction_id", "unseen_field", *ANSWER_COLUMNS)
+
+
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text values in new transactions that the model cannot code, and the rows they block."""
     transactions = read_table(spark, data_dir, "new_transactions")

@@ -1,13 +1,21 @@
 """JSON requests: judged as Python's json module and the schema's rules judge them."""
 
 import json
+from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from duewatch.plans.ingest import load_requests
 from duewatch.plans.scoring import UnscorableError, answer_batches, answer_requests, score_one
 from duewatch.queries import scoring
 from duewatch.runtime import small_table
+from duewatch.schemas import BATCHES
+from duewatch.sources.requests import parse_batches, parse_requests
+from duewatch.streaming.jobs import Arrivals
+from duewatch.streaming.scoring import answer_arriving_batches
 from tests.brute_force import StoredModel, check_request, parse_json, table_rows
 from tests.comparison import assert_same_rows
 from tests.rows import TRANSACTION
@@ -86,9 +94,59 @@ def test_batches_have_no_size_limit_and_refusals_are_explained(spark, bundle, ou
     )
 
 
-def test_one_transaction_can_be_scored_from_a_mapping(spark, bundle, small_data):
-    answer = score_one(spark, TRANSACTION, bundle)
-    expected = *StoredModel(small_data).answer(TRANSACTION), bundle.threshold
-    assert tuple(answer.values()) == expected
-    with pytest.raises(UnscorableError, match="quantity: wrong_type, channel: unseen"):
-        score_one(spark, {**TRANSACTION, "quantity": 1.5, "channel": "online"}, bundle)
+def test_no_field_is_too_long_or_too_deep(spark):
+    # Bodies made up to pass each limit of Spark's own JSON parser.
+    extras = [f'"{"x" * 21_000_000}"', "9" * 1100, "[" * 1100 + "]" * 1100]
+    extras += ['{"a]":[' * 30_000 + "]}" * 30_000, '1, "quantity": "last counts"']
+    valid = [f'{{"extra": {extra}, {GOOD[1:]}' for extra in extras]
+    valid.append(GOOD.replace('"quantity": 5', f'"quantity": 5.{"0" * 1100}'))
+    broken = valid[3].replace("[]", "[,]")
+    faulty = valid[1].replace('"Online"', "7").replace("1.25", "null").replace("qty_gap", "gap")
+    bodies = [*valid, broken, faulty]
+    table = small_table(spark, list(enumerate(bodies)), "index int, body string")
+    batch = small_table(spark, [(f"[{','.join([*valid, '7', faulty])}]",)], "body string")
+
+    for parsed in (parse_requests(table), parse_batches(batch)):
+        *good, no_object, last = sorted(parsed.select("index", *TRANSACTION, "faults").collect())
+        assert [row[1:] for row in good] == [(*TRANSACTION.values(), [])] * len(valid)
+        assert no_object.faults == [("body", "not_an_object")]
+        assert dict(last.faults) == {
+            "price_to_cost_ratio": "null",
+            "channel": "wrong_type",
+            "qty_gap": "missing",
+        }
+
+
+def test_a_batch_of_140_megabytes_is_answered_in_batch_and_stream(spark, bundle, output):
+    element = json.dumps({**TRANSACTION, "note": "x" * 70_000})
+    body = F.concat(F.lit("["), F.repeat(F.lit(f"{element},"), "id"), F.lit(f"{GOOD}]"))
+    batches = spark.range(2000, 2001).select(F.col("id").alias("batch_id"), body.alias("body"))
+    batches.write.parquet(inbox := f"{output}/inbox")
+    assert answer_batches(spark.read.parquet(inbox), bundle, output).count() == 2001
+    job = answer_arriving_batches(Arrivals(spark, inbox, BATCHES).stream(), bundle, output)
+    assert job.result().filter("status = 'scored'").count() == 2001
+
+
+def test_typed_records_are_answered_or_name_their_unseen_field(spark, data_dir):
+    model = StoredModel(data_dir)
+    expected = [
+        (row["transaction_id"], unseen[0], None, None, None)
+        if (unseen := model.unseen(row))
+        else (row["transaction_id"], None, *model.answer(row))
+        for row in table_rows(data_dir, "new_transactions")
+    ]
+    assert_same_rows(scoring.score_typed_records(spark, data_dir), expected, tolerance=0)
+
+
+def test_one_transaction_can_be_scored_from_values_of_any_type(spark, bundle, small_data):
+    typed = {"quantity": np.int64(5), "total_value": Decimal(500), "discount_pct": np.float32(10)}
+    missing = {"qty_gap": None, "margin_pct": np.nan, "dist_txn_count": pd.NA}
+    answer = score_one(spark, pd.Series({"extra": [1], **TRANSACTION, **typed, **missing}), bundle)
+    expected = StoredModel(small_data).answer(TRANSACTION | dict.fromkeys(missing, 0))
+    assert tuple(answer.values()) == (*expected, bundle.threshold)
+    with pytest.raises(UnscorableError, match="has not seen the channel 'online'"):
+        score_one(spark, {**TRANSACTION, "channel": "online"}, bundle)
+    with pytest.raises(UnscorableError, match="quantity 'ten' is no number"):
+        score_one(spark, {**TRANSACTION, "quantity": "ten"}, bundle)
+    with pytest.raises(UnscorableError, match="lacks region"):
+        score_one(spark, pd.Series(TRANSACTION).drop("region"), bundle)
