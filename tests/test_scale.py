@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from duewatch.models import boosting
 from duewatch.models.growth import TreeFit
-from duewatch.models.scoring import with_scores
+from duewatch.models.scoring import with_answers, with_scores, with_status
 from duewatch.operators.audits import repeated_ids
 from duewatch.operators.feature_table import build_feature_table
 from duewatch.operators.matching import ORDER_COLUMNS, join_orders, references
@@ -21,7 +21,7 @@ from duewatch.runtime import materialize
 from duewatch.schemas import LABEL
 from duewatch.settings import TreeSettings
 from duewatch.sources.csv_exports import LEDGER_FEED, parse_records
-from duewatch.sources.requests import parse_batches
+from duewatch.sources.requests import parse_batches, parse_requests
 from duewatch.sources.tables import read_table
 from tests.comparison import assert_same_rows
 from tests.rows import POSTING, TRANSACTION, ledger_of, orders_of
@@ -73,6 +73,12 @@ def test_filtering_on_faults_does_not_repeat_the_parse(spark, small_data, plan_o
     assert plan.count("split(_text") == 2
 
 
+def test_answering_a_request_parses_it_once(spark, small_data, bundle, plan_of):
+    parsed = parse_requests(read_table(spark, small_data, "score_requests"))
+    plan = plan_of(with_answers(with_status(parsed, bundle), bundle), "simple")
+    assert plan.count("to_variant_object(") == plan.count("concat([") == 1
+
+
 def test_worklists_are_cut_before_regions_are_brought_together(spark, small_data, plan_of):
     assert "row_number(), 50, Partial" in plan_of(history.collection_worklist(spark, small_data))
 
