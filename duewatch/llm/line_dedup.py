@@ -61,12 +61,12 @@ def similar_lines(
         raise ValueError("min_chars must exceed max_edits, so that no segment is empty")
     long_lines = lines.filter(F.length("line") >= min_chars)
     entries = _shared_segments(long_lines, max_edits, store)
+    involved = entries.select("line_id").distinct().hint("shuffle_hash")
+    texts = store(lines.join(involved, "line_id", "semi"))
     is_crowded = F.col("owners") > CROWDED
-    refined = _refine(entries.filter(is_crowded), lines, max_edits, store)
+    refined = _refine(entries.filter(is_crowded), texts, max_edits, store)
     candidates = store(_pair_up(entries.filter(~is_crowded).unionByName(refined)))
 
-    paired = candidates.select(F.explode(F.array("left_id", "right_id")).alias("line_id"))
-    texts = store(lines.join(paired.distinct(), "line_id", "semi"))
     left, right = (
         texts.select(F.col("line_id").alias(f"{side}_id"), F.struct(*texts.columns).alias(side))
         for side in ("left", "right")
@@ -192,8 +192,9 @@ def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
     is_same = docs["doc_id"].eqNullSafe(kept.doc_id) & (F.xxhash64(text) == kept.text_hash)
     new_text = F.coalesce(let(F.split(text, "\n"), cut_down), text)
     row = F.struct(docs["*"]).withField("text", new_text)
+    # Lists of positions compress so well that Spark would take their table for a small one.
     result = (
-        docs.join(kept, is_same, "left")
+        docs.join(kept.hint("shuffle_hash"), is_same, "left")
         .filter(kept.positions.isNotNull() | text.isNull() | ~text.rlike(r"[^ \t\r\n]"))
         .select(F.inline(F.array(row)))
     )
