@@ -105,9 +105,10 @@ def _shared_segments(
     """
 
     def key(shorter_by: int, segment: int, shift: int) -> Column:
-        length = F.col("length") - shorter_by
+        length = F.floor(F.length("fixed_width") / 4) - shorter_by
         start, stop = (F.floor(length * at / (max_edits + 1)) for at in (segment, segment + 1))
-        return F.xxhash64(length, F.lit(segment), F.substr("line", start + shift + 1, stop - start))
+        substring = F.substr("fixed_width", 4 * (start + shift) + 1, 4 * (stop - start))
+        return F.xxhash64(length, F.lit(segment), substring)
 
     # Some whole segment has no more edits before it than segments, nor more after it.
     own = [(0, segment, 0) for segment in range(max_edits + 1)]
@@ -121,7 +122,8 @@ def _shared_segments(
 
     def keyed(choices: list[tuple[int, int, int]]) -> DataFrame:
         keys = F.posexplode(F.array(*[key(*choice) for choice in choices])).alias("choice", "key")
-        return lines.withColumn("length", F.length("line").cast("long")).select("line_id", keys)
+        # With four bytes to each character, a substring is found without a scan from the start.
+        return lines.withColumn("fixed_width", F.encode("line", "UTF-32")).select("line_id", keys)
 
     owners = F.count("*").alias("owners"), F.min("line_id").alias("first_owner")
     index = keyed(own).groupBy("key").agg(*owners)
