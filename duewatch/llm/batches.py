@@ -82,6 +82,19 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def sort_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit integers from 0 up in stable ascending order, and where each came from."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(values, kind="stable")
+        return values[order], order
+    # With the positions in their low bits, a plain sort does it, which is several times faster.
+    packed = values << bits
+    packed |= np.arange(len(values))
+    packed.sort()
+    return packed >> bits, packed & 2**bits - 1
+
+
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each item starts when all are laid end to end, and where the last one stops."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

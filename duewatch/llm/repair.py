@@ -9,9 +9,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
-from duewatch.llm.batches import offsets_of
+from duewatch.llm.batches import offsets_of, run_starts, sort_with_order
 
 
 @dataclass(frozen=True)
@@ -28,7 +27,7 @@ class Grammar:
     sequence: np.ndarray
 
     def expand(self, start: int = 0, stop: int | None = None) -> np.ndarray:
-        """The ids from ``start`` to ``stop``. Rules that lie outside that range are never opened."""
+        """The ids from ``start`` to ``stop``. Rules outside that range are never opened."""
         lengths = np.concatenate([np.ones(self.terminals, np.int64), self.rule_lengths])
         places = offsets_of(lengths[self.sequence])
         stop = places[-1] if stop is None else min(stop, places[-1])
@@ -67,11 +66,15 @@ def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
         is_open[:] = False
         is_open[places] = True
 
-        # A pair that loses too many overlaps waits for the next round. The top one never waits.
-        priorities = counts * len(counts) + np.arange(len(counts))
+        # Ties fall in a scattered order, so that a long repeat shrinks all along its length.
+        priorities = counts << 32 | np.arange(len(counts)) * 0x9E3779B1 % 2**32
         won = np.flatnonzero(_wins_overlaps(places, priorities[codes]))
-        is_rule = np.bincount(codes[won], minlength=len(counts)) >= min_count
-        is_rule[priorities.argmax()] = True
+
+        # A pair that loses too many overlaps waits for the next round, unless most winners would.
+        wins = np.bincount(codes[won], minlength=len(counts))
+        is_rule = wins >= min_count
+        if 2 * wins[is_rule].sum() < len(won):
+            is_rule = wins >= np.median(wins[codes[won]])
         won = won[is_rule[codes[won]]]
 
         replaced, new_rules = places[won], pairs[is_rule]
@@ -81,8 +84,7 @@ def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
 
         remains = np.ones(len(sequence), bool)
         remains[replaced + 1] = False
-        remaining = np.flatnonzero(remains)
-        sequence, is_open = sequence[remaining], is_open[remaining]
+        sequence, is_open = sequence[remains], is_open[remains]
         is_open[replaced - np.arange(len(replaced)) - 1] = True
 
 
@@ -90,14 +92,16 @@ def _frequent_pairs(
     sequence: np.ndarray, is_open: np.ndarray, min_count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The open places that start a frequent pair and its code; each code's pair and count."""
-    places = np.flatnonzero(is_open[:-1])
-    side_by_side = np.column_stack([sequence[places], sequence[1:][places]])
-    coded = pa.array(side_by_side.view(np.int64).ravel()).dictionary_encode()
-    codes = coded.indices.to_numpy().astype(np.intp)
-    counts = np.bincount(codes)
-    frequent = np.flatnonzero((counts >= min_count)[codes])
-    pairs = coded.dictionary.to_numpy().view(np.int32).reshape(-1, 2)
-    return places[frequent], codes[frequent], pairs, counts
+    places, symbols = np.flatnonzero(is_open[:-1]), int(sequence.max(initial=0)) + 1
+    left, right = sequence[places].astype(np.int64), sequence[1:][places]
+    pairs, order = sort_with_order(left * symbols + right)
+    starts = np.flatnonzero(run_starts(pairs))
+    counts = np.diff(starts, append=len(pairs))
+    is_frequent, codes = counts >= min_count, np.empty(len(places), np.int32)
+    codes[order] = np.repeat(np.cumsum(is_frequent, dtype=np.int32) * is_frequent - 1, counts)
+    found = np.flatnonzero(codes >= 0)
+    sides = np.column_stack(np.divmod(pairs[starts[is_frequent]], symbols)).astype(np.int32)
+    return places[found], codes[found], sides, counts[is_frequent]
 
 
 def _wins_overlaps(places: np.ndarray, priorities: np.ndarray) -> np.ndarray:
