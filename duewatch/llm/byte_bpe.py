@@ -74,7 +74,7 @@ class RankQueue:
             self._levels.append([0] * (len(self._levels[-1]) // 64 + 1))
 
     def push(self, rank: int, position: int) -> None:
-        """Add a position. That is allowed while draining, to any rank but the one last given out."""
+        """Add a position, even while draining, though not to the rank last given out."""
         bucket = self._buckets[rank]
         if not bucket:
             self._floor = min(self._floor, rank)
@@ -137,10 +137,10 @@ class BytePairCodec(PieceEncoder):
         data, starts = flat_bytes(tokens)
         return binary_values(data, starts[offsets_of(lists.value_lengths().fill_null(0))])
 
-    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         pretokens, firsts = [], [0]
         for piece in pieces:
-            pretokens += [match[0].encode() for match in self.pattern.finditer(piece)]
+            pretokens += [match[0].encode() for match in self.pattern.finditer(piece.decode())]
             firsts.append(len(pretokens))
         sizes = np.fromiter(map(len, pretokens), np.int64)
         runs = bounded_runs(sizes, _BYTES_PER_QUEUE)

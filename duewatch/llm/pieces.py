@@ -9,13 +9,14 @@ from __future__ import annotations
 import json
 import os
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from duewatch.llm.batches import binary_values, flat_bytes
+from duewatch.llm.batches import binary_values, flat_bytes, offsets_of
 
 # The pre-token patterns of byte-level BPE and of BPE with word ends, for which the cuts are safe.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -50,7 +51,7 @@ class PieceEncoder:
         self.cuts_are_safe = cuts_are_safe
         self._known: dict[bytes, bytes] = {}
 
-    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces end to end, and the offset at which each piece starts."""
         raise NotImplementedError
 
@@ -69,7 +70,7 @@ class PieceEncoder:
         found = list(map(self._known.get, pieces))
         new = [place for place, ids in enumerate(found) if ids is None]
         if new:
-            ids, offsets = self.encode_pieces([pieces[place].decode() for place in new])
+            ids, offsets = self.encode_pieces([pieces[place] for place in new])
             packed = ids.astype(np.int32).tobytes()
             for place, (start, stop) in zip(new, pairwise((4 * offsets).tolist())):
                 found[place] = packed[start:stop]
@@ -105,6 +106,7 @@ class LibraryEncoder(PieceEncoder):
         parts = json.loads(self.definition)
         self.added_tokens = {token["content"]: token["id"] for token in parts["added_tokens"]}
         super().__init__(_allows_cuts(parts))
+        self.keeps_bytes = self.cuts_are_safe and _keeps_bytes(parts)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -115,12 +117,31 @@ class LibraryEncoder(PieceEncoder):
         tokenizer.no_padding()
         return tokenizer
 
-    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """By id, how many bytes a token of a byte-level vocabulary stands for."""
+        sizes = {number: len(token) for token, number in self.tokenizer.get_vocab().items()}
+        sizes |= {number: len(token.encode()) for token, number in self.added_tokens.items()}
+        return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        if self.keeps_bytes:
+            return self._encode_joined(pieces)
         starts = range(0, len(pieces), _PIECES_PER_CALL)
-        marked = np.concatenate([self._marked(pieces[at : at + _PIECES_PER_CALL]) for at in starts])
+        texts = [piece.decode() for piece in pieces]
+        marked = np.concatenate([self._marked(texts[at : at + _PIECES_PER_CALL]) for at in starts])
         ends = np.flatnonzero(marked < 0)
         return marked[marked >= 0], np.append(0, ends - np.arange(len(ends)))
 
+    def _encode_joined(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode pieces as one text where they meet at a safe cut, and part them by their bytes."""
+        data, offsets = b"".join(pieces), offsets_of(list(map(len, pieces)))
+        is_break = ~_safe_cuts(np.frombuffer(data, np.uint8))[offsets]
+        is_break[::_PIECES_PER_CALL] = is_break[-1] = True
+        texts = (data[start:stop].decode() for start, stop in pairwise(offsets[is_break].tolist()))
+        ids = np.fromiter(chain.from_iterable(self._ids([text])[0] for text in texts), np.int32)
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+
     def _marked(self, pieces: list[str]) -> np.ndarray:
         """The ids of the pieces, with -1 after each piece.
 
@@ -140,6 +161,17 @@ class LibraryEncoder(PieceEncoder):
         return [encoding.ids for encoding in encodings]
 
 
+def _keeps_bytes(parts: dict) -> bool:
+    """Whether a tokenizer's tokens spell out their text, one character for each byte."""
+    model = parts["model"]
+    return (
+        parts["normalizer"] is None
+        and (parts["pre_tokenizer"]["type"], model["type"]) == ("ByteLevel", "BPE")
+        and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
+    )
+
+
 def _allows_cuts(parts: dict) -> bool:
     """Whether a tokenizer is built only of parts that are known never to reach across a cut."""
 
