@@ -43,7 +43,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word quotations of benchmark items, and of which."""
+    """How many words of each document lie in ten-word quotations of which benchmark items."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return contamination(docs, items, window=10).select(
         "doc_id",
@@ -93,6 +93,18 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+QUERIES = (
+    predicted_languages,
+    quality_grades,
+    deduplicated_lines,
+    near_duplicate_groups,
+    benchmark_overlap,
+    token_counts,
+    byte_pair_round_trip,
+    stored_token_ids,
+)
+
+
 def is_held_out() -> Column:
     """Whether a document belongs to the third, chosen by its id, on which models are measured."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

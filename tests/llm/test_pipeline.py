@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import corpus_pipeline
+from duewatch.llm.__main__ import main
 from duewatch.runtime import materialize, small_table
 from tests.llm.corpus import prose
 
@@ -41,6 +42,12 @@ def test_each_stage_removes_its_own_kind_of_document(spark, output):
     assert dict(docs.select("doc_id", "decoded_sha256").collect()) == digests
 
 
+def test_a_query_runs_from_the_command_line(spark, output):
+    write_corpus(spark, output, [(1, "Hello world")], "item")
+    main(["byte_pair_round_trip", "--data", output, "--output", output])
+    assert spark.read.parquet(f"{output}/byte_pair_round_trip").first()[:2] == (1, 2)
+
+
 def test_a_run_goes_on_when_no_document_is_left(spark, output):
     write_corpus(spark, output, [(1, None), (2, "42")], "item")
     result = corpus_pipeline.run(spark, output)
