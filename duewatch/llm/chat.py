@@ -2,7 +2,7 @@
 
 A turn is rendered as ``<|im_start|>role\\ntext<|im_end|>\\n``. It is first rendered as it is and
 parsed. If that does not give the turn back, it is escaped one step further, until it does. Ordinary
-text is thus left alone, and no text can pose as a turn of its own. Only built-in functions are used.
+text is thus left alone, and no text can pose as a turn. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -28,9 +28,11 @@ _ESCAPE_STEPS = ({}, _MARKERS, _AMPERSANDS | _MARKERS)
 
 
 def format_conversations(
-    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), turns_per_part: int | None = None
+    turns: DataFrame,
+    trained_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int | None = None,
 ) -> DataFrame:
-    """One row per ``conv_id`` of ``turns``, which also has the columns ``turn``, ``role``, ``text``.
+    """One row per ``conv_id`` of ``turns``, which also has ``turn``, ``role`` and ``text``.
 
     A row has the ``formatted`` text, ``n_turns``, ``n_escaped`` turns, and ``loss_spans``: the
     zero-based ``start`` and ``length``, in UTF-8 bytes, of each text of the ``trained_roles``.

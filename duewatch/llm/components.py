@@ -6,17 +6,13 @@ aggregated and joined, never gathered, so a hub may have any number of them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.runtime import materialize
+from duewatch.runtime import Store, materialize
 
 
-def connected_components(
-    links: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
-) -> DataFrame:
+def connected_components(links: DataFrame, store: Store = materialize) -> DataFrame:
     """Each ``node`` that a link from ``left`` to ``right`` ties to another, and its ``component``.
 
     A component is known by its smallest node. ``store`` writes down the links after each round.

@@ -1,11 +1,11 @@
-"""Fingerprints that turn edit distance into Hamming distance (Chakraborty, Goldenberg, Koucký, 2016).
+"""Fingerprints that turn edit distance into Hamming distance (Chakraborty et al., 2016).
 
 A walk reads a text from the start. At each step it writes down the current character, and moves on
 if a coin for that step and character says so. All texts share the coins, so after an edit the walks
 over two texts drift until they meet again, and from there on they write the same.
 
 The walks are sampled so that fingerprints have one size. Each sample is of a uniformly random step
-of the whole walk, chosen as a reservoir would: walks of similar length mostly choose the same steps.
+of the whole walk, chosen as a reservoir would: walks of similar length mostly pick the same steps.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ class EditEmbedding:
         return text_function(compute, "binary", _BYTES_WALKED_TOGETHER)(valid)
 
     def embed(self, texts: pa.Array) -> np.ndarray:
-        """Texts by fingerprint bytes. All walks over all texts advance in step, longest text first."""
+        """Texts by fingerprint bytes. All walks over all texts advance in step."""
         lengths = pc.utf8_length(texts).to_numpy()
         symbols, order = self._symbols(texts, lengths), np.argsort(-lengths)
         places = np.tile(offsets_of(lengths + 2)[order] + 1, (self.walks, 1))
@@ -87,7 +87,7 @@ class EditEmbedding:
         return scramble(numbers + (self.seed << 48)).astype(np.uint16).reshape(steps, self.walks)
 
     def schedule(self) -> dict[int, list[int]]:
-        """The fingerprint bytes that each step replaces. Step ``t`` does so one time in ``t + 1``."""
+        """The fingerprint bytes that each step replaces: step ``t`` one in ``t + 1``."""
         slots = defaultdict(list)
         for slot in range(self.walks * self.samples):
             step = 0
@@ -128,7 +128,7 @@ def likeness(left: Column, right: Column) -> Column:
 
 @dataclass(frozen=True)
 class FewEdits:
-    """Links texts that share a band of their fingerprints and prove to be ``max_edits`` apart or less.
+    """Links texts that share a band of their fingerprints and prove to be within ``max_edits``.
 
     Banding may miss a pair, the more easily the denser its edits are.
     """
@@ -149,7 +149,7 @@ class FewEdits:
         """A key for each band."""
         size, band = self.embedding.walks * self.embedding.samples, F.lit(self.band_bytes)
         starts = F.sequence(F.lit(1), F.lit(size), band)
-        return F.transform(starts, lambda start: F.xxhash64(start, F.substr(signature, start, band)))
+        return F.transform(starts, lambda at: F.xxhash64(at, F.substr(signature, at, band)))
 
     def are_near(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         """Left by right fingerprints: whether they have a band in common."""
@@ -174,7 +174,7 @@ def edit_classes(docs: DataFrame, similarity: FewEdits = FewEdits()) -> DataFram
 
 
 def within_edits(left: str, right: str, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most ``limit``, by following diagonals (Ukkonen, 1985)."""
+    """Whether the Levenshtein distance is at most ``limit``, by diagonals (Ukkonen, 1985)."""
     goal = len(right) - len(left)
     if abs(goal) > limit:
         return False

@@ -76,7 +76,9 @@ class CharacterNgrams:
         buckets = (distinct & 2**self.bits - 1).astype(np.intp)
         return buckets, counts, np.searchsorted(distinct, firsts)
 
-    def vectors(self, texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def vectors(
+        self, texts: pa.Array, idf: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Like :meth:`counts`, with sublinear TF-IDF weights of unit length for the counts."""
         buckets, counts, offsets = self.counts(texts)
         values = (1 + np.log(counts, dtype=np.float32)) * idf[buckets]
@@ -103,7 +105,7 @@ class LanguageModel:
     def predict(self, text: str = "text") -> Column:
         """A struct of the likeliest ``lang`` and its probability, ``score``, for a column of texts.
 
-        The answer is ``und`` with a score of 0 if the text is null or has no letter, or if the model
+        The answer is ``und`` with score 0 if the text is null or has no letter, or if the model
         had nothing to learn from. Of equally likely languages the first in sorted order wins.
         """
         if not self.languages:
@@ -155,12 +157,12 @@ def fit_language_model(
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's ``doc_id``, ``lang_pred`` and ``score``; see :meth:`LanguageModel.predict`."""
-    answers = spread(docs.select("doc_id", "text")).select("doc_id", model.predict().alias("answer"))
+    answers = spread(docs.select("doc_id", "text")).withColumn("answer", model.predict())
     return answers.select("doc_id", F.col("answer.lang").alias("lang_pred"), "answer.score")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose language the model knows with ``min_score`` or more."""
+    """The rows of ``docs``, unchanged, that get a language with ``min_score`` or more."""
     answer = model.predict()
     return spread(docs).filter((answer.lang != UNDETERMINED) & (answer.score >= min_score))
 
@@ -238,4 +240,5 @@ def _fit_temperature(model: LanguageModel, examples: DataFrame) -> float:
 
     scored = map_texts(examples.select("lang", "text"), score, "logits array<double>").toArrow()
     logits = pc.list_flatten(scored["logits"]).to_numpy().reshape(-1, len(model.languages))
-    return best_temperature(logits, pc.index_in(scored["lang"], pa.array(model.languages)).to_numpy())
+    labels = pc.index_in(scored["lang"], pa.array(model.languages))
+    return best_temperature(logits, labels.to_numpy())

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from duewatch.llm.batches import clean_text, map_texts, text_digest
 from duewatch.llm.components import connected_components
 from duewatch.llm.expressions import ceiling_quotient
-from duewatch.runtime import materialize, scratch_tables, spread
+from duewatch.runtime import Store, materialize, scratch_tables, spread
 
 NODES_PER_BLOCK = 256
 BYTES_PER_BLOCK = 2**22
@@ -33,8 +33,6 @@ BYTES_PER_BLOCK = 2**22
 # The label of nodes that are not known to lie in a large component.
 _LOOSE = -1
 
-Store = Callable[[DataFrame], DataFrame]
-
 
 class Similarity(Protocol):
     """A relation between texts, with signatures that narrow down where it may hold."""
@@ -208,7 +206,7 @@ def _near(similarity: Similarity, left: pa.StructArray, right: pa.StructArray) -
 
 
 def _screen(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The nodes of each tile that are near one on its other side. A block with itself has no right."""
+    """The nodes of each tile that are near one on its other side. Left wins if it is both."""
     for batch in batches:
         tiles, nodes, sides = [], [], []
         for tile, left, right in zip(*batch.columns):

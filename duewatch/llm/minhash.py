@@ -70,7 +70,8 @@ class MinHash:
     def chunks(self) -> list[range]:
         """The slots of each chunk."""
         count = self.radius // (self.chunk_errors + 1) + 1
-        return [range(*ends) for ends in pairwise(self.slots * c // count for c in range(count + 1))]
+        edges = (self.slots * chunk // count for chunk in range(count + 1))
+        return [range(*ends) for ends in pairwise(edges)]
 
     @property
     def slot_type(self) -> np.dtype:
@@ -156,7 +157,7 @@ class MinHash:
 
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and whether that is its own id, ``kept``.
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id``, and ``kept`` if that is its own id.
 
     The component's id is the smallest that links lead to; a null id counts as the largest. A text
     that is null or has no words has no shingles and is linked with nothing. Repeated rows get the

@@ -68,7 +68,8 @@ def build_index(docs: DataFrame, segment_bytes: int = 2**23) -> DataFrame:
             gaps = np.diff(positions, prepend=np.int32(0))
             gaps[lists[:-1]] = positions[lists[:-1]]
             yield rows(segment, len(terms), term=terms, gaps=binary_values(gaps, lists))
-            known = {"doc_id": part["doc_id"], "digest": part["digest"], "n_words": np.diff(offsets)}
+            known = {name: part[name] for name in ("doc_id", "digest")}
+            known["n_words"] = np.diff(offsets)
             yield rows(segment, len(part), document=np.arange(len(part)), **known)
 
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
@@ -84,7 +85,7 @@ def indexed_documents(index: DataFrame) -> DataFrame:
 def find_matches(
     index: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, block_bytes: int = 2**22
 ) -> DataFrame:
-    """Where the documents of a stored index hold ``window`` consecutive words of an item's ``text``.
+    """Where the documents of an index hold ``window`` consecutive words of an item's ``text``.
 
     An item with fewer words, but some, is one window. With ``slop``, up to that many other words
     may stand between those of a window. A row has the ``segment``, ``document`` and ``doc_id``, the
@@ -143,7 +144,8 @@ class _Postings:
     def __init__(self, lists: pa.Table, term_count: int) -> None:
         lists = lists.sort_by("code")
         gaps, offsets = flat_bytes(lists["gaps"].combine_chunks())
-        running, codes, offsets = offsets_of(gaps.view("<i4")), lists["code"].to_numpy(), offsets // 4
+        running, offsets = offsets_of(gaps.view("<i4")), offsets // 4
+        codes = lists["code"].to_numpy()
         entries = running[1:] + np.repeat((codes << 32) - running[offsets[:-1]], np.diff(offsets))
         self.entries = np.append(entries, np.iinfo(np.int64).max // 2)
         self.starts = np.searchsorted(entries, np.arange(term_count + 1) << 32)
@@ -214,6 +216,7 @@ def _merge_overlaps(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Join the spans of an item that share a word."""
     order = np.lexsort((starts, items))
-    starts, stops = (items << 32 | starts)[order], np.maximum.accumulate((items << 32 | stops)[order])
+    starts = (items << 32 | starts)[order]
+    stops = np.maximum.accumulate((items << 32 | stops)[order])
     opens = starts >= np.append(0, stops)[:-1]
     return starts[opens] >> 32, starts[opens] % 2**32, stops[np.roll(opens, -1)] % 2**32

@@ -62,7 +62,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the whole texts of at most ``max_examples`` rated documents, chosen by a hash.
 
-    ``ratings`` has a ``doc_id`` and a numeric ``grade``, higher being better. Ratings with a null or
+    ``ratings`` has ``doc_id`` and a numeric ``grade``, higher being better. Ratings with a null or
     without a document are left out. A document with several gets its lowest, and of documents that
     share an id only one is used. Features that are not tied to the grade get no weight.
     """
@@ -155,7 +155,7 @@ def thresholds_of(parameters: np.ndarray) -> np.ndarray:
 
 
 def ordinal_gradient(weights: np.ndarray, values: np.ndarray, label: int) -> np.ndarray:
-    """The gradient of one example's negative log likelihood, in weights and threshold parameters."""
+    """The gradient of an example's negative log likelihood, by weight and threshold parameter."""
     merit, parameters = values @ weights[: len(values), 0], weights[len(values) :, 0]
     lower, upper = [-np.inf, *thresholds_of(parameters), np.inf][label : label + 2]
     # The likelihood is sigmoid(merit - lower) * sigmoid(upper - merit) * (1 - exp(lower - upper)).

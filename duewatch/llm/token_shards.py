@@ -4,7 +4,7 @@ A store is a folder with two Parquet tables:
 
 * ``shards`` has a row per run of consecutive documents: their ids and token counts, and the
   grammar's rules, expansion lengths and top-level sequence, each packed to as few bits as it needs.
-* ``index`` has a row per shard, with its ``start`` in the stream and its ``n_tokens``. It is written
+* ``index`` has a row per shard: its ``start`` in the stream and its ``n_tokens``. It is written
   last, so a store that has one is complete.
 """
 

@@ -24,7 +24,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own working columns.
-CLASHING = ["digest", "node", "line", "row", "positions", "size", "draw", "rank", "ids", "text_hash"]
+CLASHING = "digest node line row positions size draw rank ids text_hash".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
@@ -57,7 +57,8 @@ def levenshtein(left: str, right: str) -> int:
     for row, ours in enumerate(left, 1):
         cells = [row]
         for column, theirs in enumerate(right):
-            cells.append(min(cells[-1] + 1, above[column + 1] + 1, above[column] + (ours != theirs)))
+            replaced = above[column] + (ours != theirs)
+            cells.append(min(cells[-1] + 1, above[column + 1] + 1, replaced))
         above = cells
     return above[-1]
 

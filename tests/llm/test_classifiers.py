@@ -125,7 +125,9 @@ def test_five_grades_are_learned_in_order_and_odd_rows_are_scored(spark):
     assert score_quality(docs.limit(0), model, 4).collect() == []
 
 
-@pytest.mark.parametrize(("grade", "expected"), [(None, (None, None, True)), (1, (1.0, 0.0, False))])
+@pytest.mark.parametrize(
+    ("grade", "expected"), [(None, (None, None, True)), (1, (1.0, 0.0, False))]
+)
 def test_fewer_than_two_grades_give_a_constant_answer(spark, grade, expected):
     docs = documents(spark, [(1, "some text")])
     model = fit_quality_model(docs, small_table(spark, [(1, grade)], "doc_id long, grade int"))

@@ -37,7 +37,8 @@ def corpus(spark):
     rng = random.Random(1)
 
     def babble(words):
-        return "".join(rng.choice("aAbcé7") + rng.choice([" ", ", ", "\n", "_"]) for _ in range(words))
+        gaps = rng.choices([" ", ", ", "\n", "_"], k=words)
+        return "".join(rng.choice("aAbcé7") + gap for gap in gaps)
 
     rows = with_odd_rows([babble(20_000), *[babble(rng.randint(0, 60)) for _ in range(80)]])
     items = [(number, babble(rng.randint(3, 9))) for number in range(8, 14)]

@@ -81,12 +81,13 @@ def test_all_signatures_within_the_radius_share_a_key(spark, bits, errors):
 @pytest.mark.parametrize(("minhash", "block"), [(MinHash(3, 85), 8), (MinHash(), 256)])
 def test_groups_equal_those_of_comparing_all_pairs(spark, minhash, block):
     rng = random.Random(4)
-    crowd, passage, long, chain = prose(rng, 90), prose(rng, 40), prose(rng, 30_000), [prose(rng, 70)]
+    crowd, passage, long, *chain = (prose(rng, words) for words in (90, 40, 30_000, 70))
     for _ in range(15):
         chain.append(reworded(rng, chain[-1], 1))
     texts = [*chain, *[reworded(rng, crowd, rng.randint(0, 4)) for _ in range(120)]]
     texts += [f"{passage} {prose(rng, rng.randint(1, 30))}" for _ in range(40)]
-    texts += [long, reworded(rng, long, 50), "Two Words", "two\twords ", "two wordS x", crowd.upper()]
+    texts += [long, reworded(rng, long, 50), crowd.upper()]
+    texts += ["Two Words", "two\twords ", "two wordS x"]
     rng.shuffle(texts)
     rows = with_odd_rows(texts)
 
