@@ -35,13 +35,15 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), clean_text().alias("text"))
 
 
-def map_texts(rows: DataFrame, compute: TextFunction, columns: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame, compute: TextFunction, columns: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Replace the ``text`` of ``rows`` by the ``columns`` that ``compute`` derives from it."""
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 
     def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, slice_bytes):
             values = [*part.drop_columns("text").columns, *compute(part["text"])]
             yield pa.record_batch(values, schema=arrow_schema)
 

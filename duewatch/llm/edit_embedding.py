@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import count
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,8 @@ from duewatch.llm.linking import group_similar
 
 # The more texts take their steps together, the less a step costs each of them.
 _BYTES_WALKED_TOGETHER = 2**25
-_STEPS_PER_ROUND = 256
+_LONGEST_LEG = 4096
+_FEWEST_WALKS_FOR_ARRAYS = 24
 _CODE_POINTS = 0x110000
 
 
@@ -67,19 +68,18 @@ class EditEmbedding:
         places = np.tile(offsets_of(lengths + 2)[order] + 1, (self.walks, 1))
         sampled = np.zeros((self.walks * self.samples, len(texts)), np.uint8)
         schedule = self.schedule()
-        for first in count(0, _STEPS_PER_ROUND):
+        halts = (step for ends in pairwise(sorted(schedule)) for step in range(*ends, _LONGEST_LEG))
+        for step, next_halt in pairwise(halts):
             walking = np.flatnonzero(symbols[places].any(axis=0))
             if not len(walking):
-                return sampled.T[np.argsort(order)]
-            places = places[:, : walking[-1] + 1].copy()
-            for step, coins in enumerate(self.coins(first, _STEPS_PER_ROUND)[:, :, None], first):
-                read = symbols.take(places)
-                for slot in schedule.get(step, ()):
-                    symbol = read[slot // self.samples].astype(np.int64)
-                    sample = scramble(step << 16 | symbol).astype(np.uint8)
-                    np.copyto(sampled[slot, : len(symbol)], sample, where=symbol > 0)
-                read *= coins
-                places += read >= 2**15
+                break
+            places = np.ascontiguousarray(places[:, : walking[-1] + 1])
+            for slot in schedule.get(step, ()):
+                symbol = symbols[places[slot // self.samples]].astype(np.int64)
+                sample = scramble(step << 16 | symbol).astype(np.uint8)
+                np.copyto(sampled[slot, : len(symbol)], sample, where=symbol > 0)
+            _walk(symbols, places, self.coins(step, next_halt - step))
+        return sampled.T[np.argsort(order)]
 
     def coins(self, first_step: int, steps: int) -> np.ndarray:
         """Steps by walks: a walk moves on if this times its symbol has the top of 16 bits set."""
@@ -112,6 +112,20 @@ class EditEmbedding:
         return symbols
 
 
+def _walk(symbols: np.ndarray, places: np.ndarray, coins: np.ndarray) -> None:
+    """Move ``places``, walks by texts, on by one step for each row of ``coins``."""
+    if places.size >= _FEWEST_WALKS_FOR_ARRAYS:
+        for of_step in coins[:, :, None]:
+            places += symbols.take(places) * of_step >= 2**15
+        return
+    for (walk, text), place in np.ndenumerate(places):
+        ahead, moved = symbols[place : place + len(coins)].tolist(), 0
+        for coin in coins[:, walk].tolist():
+            if ahead[moved] * coin & 2**15:
+                moved += 1
+        places[walk, text] += moved
+
+
 def likeness(left: Column, right: Column) -> Column:
     """The share of bytes in which two fingerprints agree; null if either is null."""
 
@@ -137,6 +151,8 @@ class FewEdits:
     band_bytes: int = 6
     embedding: EditEmbedding = EditEmbedding()
 
+    slice_bytes = _BYTES_WALKED_TOGETHER
+
     def __post_init__(self) -> None:
         if self.embedding.samples % self.band_bytes:
             raise ValueError("band_bytes must divide the samples of a walk")

@@ -37,6 +37,9 @@ _LOOSE = -1
 class Similarity(Protocol):
     """A relation between texts, with signatures that narrow down where it may hold."""
 
+    # How much text to sign at once.
+    slice_bytes: int
+
     def sign(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Each text's size and binary signature. A text of size 0 is linked with nothing."""
 
@@ -62,7 +65,8 @@ def group_similar(
     texts = docs.select(doc_id, text_digest().alias("digest"), clean_text().alias("text"))
     with scratch_tables(docs.sparkSession) as store:
         measured = spread(texts).withColumn("n_bytes", F.octet_length("text"))
-        signed = store(map_texts(measured, similarity.sign, "size long, signature binary"))
+        columns = "size long, signature binary"
+        signed = store(map_texts(measured, similarity.sign, columns, similarity.slice_bytes))
         nodes = store(
             signed.filter("size > 0")
             .groupBy("digest", "n_bytes", "signature")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.llm.batches import (
+    SLICE_BYTES,
     binary_rows,
     bounded_runs,
     joined_ranges,
@@ -53,6 +54,8 @@ class MinHash:
     miss_chance: float = 1e-6
     seed: int = 0
 
+    slice_bytes = SLICE_BYTES
+
     def __post_init__(self) -> None:
         if not (self.shingle_words >= 1 and 0 < self.min_percent <= 100 and 1 <= self.bits <= 16):
             raise ValueError("need shingle_words >= 1, min_percent in 1..100 and bits in 1..16")
