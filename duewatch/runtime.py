@@ -83,7 +83,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table outlives lost executors, lets readers prune columns, and gives the optimizer a true
     size on which to decide about broadcasting. It is removed when the application ends.
     """
-    return _write_scratch(rows, new_folder(rows.sparkSession, "scratch"))
+    folder = new_folder(rows.sparkSession, "scratch")
+    table = _write_scratch(rows, folder)
+    file_system, location = hadoop_path(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    return table
 
 
 @contextmanager
@@ -102,8 +106,6 @@ def _write_scratch(rows: DataFrame, folder: str) -> DataFrame:
     # Once the table is written, nothing reads the shuffles that led to it.
     with session_settings(spark, _FREE_SHUFFLES):
         rows.write.parquet(folder, compression="zstd")
-    file_system, location = hadoop_path(spark, folder)
-    file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
