@@ -216,7 +216,8 @@ def test_a_restored_bundle_codes_text_as_training_did(result, sample_data):
 
 def test_retraining_compares_both_models_on_the_same_rows(result):
     outcome = result(training.retrain_and_promote).set_index("role")
-    assert outcome.compared_rows.nunique() == 1 and outcome.roc_auc.between(0.76, 0.92).all()
+    # No product class holds an outcome of these rows, so the areas are those of a backtest.
+    assert outcome.compared_rows.nunique() == 1 and outcome.roc_auc.between(0.70, 0.78).all()
     assert outcome.is_live.sum() == 1
     assert outcome.is_live.challenger == (outcome.roc_auc.diff().challenger > 0.002)
 
