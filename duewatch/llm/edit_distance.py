@@ -32,10 +32,10 @@ def bounded_edit_distance(left: Column, right: Column, limit: int) -> Column:
         return let(pair, lambda p: _sweep(p.rows, p.columns, p.gap, limit))
 
     gap = (F.length(left) - F.length(right)).alias("gap")
-    return F.when(F.abs(gap) <= limit, let(_common_prefix(left, right), from_first_difference))
+    return F.when(F.abs(gap) <= limit, let(common_prefix(left, right), from_first_difference))
 
 
-def _common_prefix(left: Column, right: Column) -> Column:
+def common_prefix(left: Column, right: Column) -> Column:
     """The length of the longest common prefix, found bit by bit from the highest."""
 
     def search(shorter: Column) -> Column:

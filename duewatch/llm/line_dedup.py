@@ -8,18 +8,19 @@ length that a partner can have. Only built-in functions are used.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.llm.edit_distance import bounded_edit_distance
+from duewatch.llm.edit_distance import bounded_edit_distance, common_prefix
 from duewatch.llm.expressions import ceiling_quotient, let
-from duewatch.runtime import materialize, scratch_tables, spread
+from duewatch.runtime import Store, materialize, scratch_tables, spread
 
 # A segment that more lines than this share is too common to pair them up by.
 CROWDED = 16
 
+# Its lines are told apart by the part of the line, out of so many, in which they start to differ.
+ZONES = 128
+
 # Where that many lines still share a key, they are dealt out to several tasks.
 LINES_PER_SALT = 1024
 
@@ -37,7 +38,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 30) -> Dat
         lines = store(_distinct_lines(docs))
         pairs = similar_lines(lines, max_edits, min_chars, store)
         later = F.when(F.col("left.first") > F.col("right.first"), F.col("left.line_id"))
-        repeats = store(pairs.select(F.coalesce(later, "right.line_id").alias("line_id")).distinct())
+        later = later.otherwise(F.col("right.line_id"))
+        repeats = store(pairs.select(later.alias("line_id")).distinct())
         kept = materialize(
             lines.join(repeats, "line_id", "anti")
             .groupBy("first.doc_id", "first.text_hash")
@@ -50,7 +52,7 @@ def similar_lines(
     lines: DataFrame,
     max_edits: int,
     min_chars: int,
-    store: Callable[[DataFrame], DataFrame] = materialize,
+    store: Store = materialize,
 ) -> DataFrame:
     """Every pair of lines of ``min_chars`` or more that are at most ``max_edits`` apart, once.
 
@@ -65,7 +67,8 @@ def similar_lines(
     texts = store(lines.join(involved, "line_id", "semi"))
     is_crowded = F.col("owners") > CROWDED
     refined = _refine(entries.filter(is_crowded), texts, max_edits, store)
-    candidates = store(_pair_up(entries.filter(~is_crowded).unionByName(refined)))
+    entries = entries.filter(~is_crowded).unionByName(refined, allowMissingColumns=True)
+    candidates = store(_pair_up(entries))
 
     left, right = (
         texts.select(F.col("line_id").alias(f"{side}_id"), F.struct(*texts.columns).alias(side))
@@ -96,9 +99,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _shared_segments(
-    lines: DataFrame, max_edits: int, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _shared_segments(lines: DataFrame, max_edits: int, store: Store) -> DataFrame:
     """The index entries (``is_owner``) and probes that meet another line's, by segment ``key``.
 
     Each comes with the number of ``owners`` of its key. A line also probes with its own segments.
@@ -133,51 +134,85 @@ def _shared_segments(
         .filter((F.col("owners") > 1) | (F.col("first_owner") != F.col("line_id")))
     )
     sole_owners = hits.filter(F.col("owners") == 1).select("key", "owners", "first_owner")
-    return hits.select(
-        "key", "owners", "line_id", (F.col("choice") < len(own)).alias("is_owner")
-    ).union(sole_owners.distinct().withColumn("is_owner", F.lit(True)))
+    roles = F.when(F.col("choice") < len(own), F.lit([True, False])).otherwise(F.lit([False]))
+    return hits.select("key", "owners", "line_id", F.explode(roles).alias("is_owner")).union(
+        sole_owners.distinct().withColumn("is_owner", F.lit(True))
+    )
 
 
-def _refine(
-    entries: DataFrame, lines: DataFrame, max_edits: int, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Split crowded keys without losing a pair, by a second pigeonhole: over the alphabet.
+def _refine(entries: DataFrame, lines: DataFrame, max_edits: int, store: Store) -> DataFrame:
+    """Split crowded keys without losing a pair, by the zone in which a line leaves their pivot.
 
-    An edit touches at most two characters. With the alphabet dealt into ``2 * max_edits + 1``
-    groups, two near lines therefore read the same in the characters of at least one group.
+    Any pivot would be right. The median of some of the lines follows the majority the longest.
+    Each entry also gets its ``back``: where it leaves a pivot when read from the end.
     """
-    groups = 2 * max_edits + 1
-
-    def readings(codes: Column) -> Column:
-        def reading(group: Column) -> Column:
-            return F.xxhash64(group, F.filter(codes, lambda code: code % groups == group))
-
-        return F.transform(F.sequence(F.lit(0), F.lit(groups - 1)), reading)
-
-    codes = F.transform(F.split("line", ""), lambda letter: F.ascii(letter))
-    crowded_lines = lines.join(entries.select("line_id").distinct(), "line_id", "semi")
-    read = store(crowded_lines.select("line_id", let(codes, readings).alias("readings")))
+    line = F.col("line")
+    members = entries.join(lines.select("line_id", "line"), "line_id")
+    is_drawn = F.col("is_owner") & (F.pmod(F.hash("line_id"), "owners") < ZONES)
+
+    def median(text: Column) -> Column:
+        drawn = F.sort_array(F.collect_list(F.when(is_drawn, text)))
+        return F.coalesce(F.get(drawn, (F.size(drawn) / 2).cast("int")), F.lit(""))
+
+    pivots = members.groupBy("key").agg(median(line), median(F.reverse(line)))
+    placed = members.join(pivots.toDF("key", "pivot", "back_pivot"), "key").select(
+        "key",
+        "line_id",
+        "is_owner",
+        _departure(line, F.col("pivot"), max_edits).alias("front"),
+        _departure(F.reverse(line), F.col("back_pivot"), max_edits).alias("back"),
+        (ceiling_quotient(F.length("pivot"), ZONES) + 2 * max_edits + 1).alias("width"),
+    )
+    zones = F.sequence(*[F.floor(placed.front[end] / placed.width) for end in ("at", "reach")])
+    # An owner's first zone meets all zones of a probe, and its later zones only a probe's first.
+    is_first, is_owner = F.col("step") == 0, F.col("is_owner")
+    both_ways = F.when(is_first & ~is_owner, F.lit([True, False]))
     refined = store(
-        entries.join(read, "line_id")
-        .withColumn("reading", F.explode("readings"))
-        .select(F.xxhash64("key", "reading").alias("key"), "line_id", "is_owner")
+        placed.select("*", F.posexplode(zones).alias("step", "zone"))
+        .withColumn("way", F.explode(both_ways.otherwise(F.array(is_first == is_owner))))
+        .select(F.xxhash64("key", "zone", "way").alias("key"), "line_id", "is_owner", "back")
     )
     return refined.join(refined.groupBy("key").agg(F.count_if("is_owner").alias("owners")), "key")
 
 
+def _departure(line: Column, pivot: Column, max_edits: int) -> Column:
+    """The place ``at`` which a line leaves a pivot, and beyond which its edits cannot ``reach``.
+
+    Of two near lines, the one that leaves first must keep up with the pivot by edits for as long as
+    the other follows it. So the ranges of near lines overlap.
+    """
+    stretch = 3 * max_edits + 2
+
+    def reach_from(at: Column) -> Column:
+        def keeps_up(size: Column) -> Column:
+            ours, theirs = F.substr(line, at + 1, size), F.substr(pivot, at + 1, F.lit(stretch))
+            pair = F.array(ours, theirs)
+            return let(pair, lambda p: bounded_edit_distance(p[0], p[1], max_edits)).isNotNull()
+
+        sizes = F.sequence(F.lit(stretch - max_edits), F.lit(stretch + max_edits))
+        reach = F.when(F.exists(sizes, keeps_up), F.length(pivot)).otherwise(at + stretch - 1)
+        return F.struct(at.alias("at"), reach.alias("reach"))
+
+    return let(common_prefix(line, pivot), reach_from)
+
+
 def _pair_up(entries: DataFrame) -> DataFrame:
     """The distinct pairs of a line that owns a key and another that probes with it."""
     salts = ceiling_quotient(F.col("owners"), LINES_PER_SALT)
     entries = entries.filter(F.col("owners") > 0)
     owners = entries.filter("is_owner").select(
-        "key", F.pmod(F.hash("line_id"), salts).alias("salt"), F.col("line_id").alias("owner_id")
+        "key",
+        F.pmod(F.hash("line_id"), salts).alias("salt"),
+        F.struct("line_id", "back.*").alias("owner"),
     )
     probes = entries.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    prober, owner = F.col("line_id"), F.col("owner_id")
+    ids = "line_id", "owner.line_id"
+    backs_overlap = F.greatest("back.at", "owner.at") <= F.least("back.reach", "owner.reach")
     return (
         probes.join(owners, ["key", "salt"])
-        .filter(F.when(F.col("is_owner"), prober > owner).otherwise(prober != owner))
-        .select(F.least(prober, owner).alias("left_id"), F.greatest(prober, owner).alias("right_id"))
+        .filter(F.coalesce(backs_overlap, F.lit(True)))
+        .select(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id"))
+        .filter("left_id < right_id")
         .distinct()
     )
 
