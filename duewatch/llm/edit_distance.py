@@ -16,7 +16,7 @@ from duewatch.llm.expressions import let
 
 LARGEST_LIMIT = 30
 
-# Finding a character in UTF-8 takes a scan from the start, so the strings are cut into blocks.
+# A fold cannot stop early, but it can skip the remaining blocks of columns at little cost.
 _BLOCK = 32
 
 
@@ -27,14 +27,20 @@ def bounded_edit_distance(left: Column, right: Column, limit: int) -> Column:
 
     def from_first_difference(skipped: Column) -> Column:
         # The padding stands for the rows above the table, where a match changes nothing.
-        rows = F.concat(F.lit(" " * limit), F.substr(left, skipped + 1))
-        pair = F.struct(rows.alias("rows"), F.substr(right, skipped + 1).alias("columns"), gap)
+        rows = fixed_width(F.concat(F.lit(" " * limit), F.substr(left, skipped + 1)))
+        columns = fixed_width(F.substr(right, skipped + 1))
+        pair = F.struct(rows.alias("rows"), columns.alias("columns"), gap)
         return let(pair, lambda p: _sweep(p.rows, p.columns, p.gap, limit))
 
     gap = (F.length(left) - F.length(right)).alias("gap")
     return F.when(F.abs(gap) <= limit, let(common_prefix(left, right), from_first_difference))
 
 
+def fixed_width(text: Column) -> Column:
+    """The text with four bytes to each character, so that no place takes a scan to find."""
+    return F.encode(text, "UTF-32")
+
+
 def common_prefix(left: Column, right: Column) -> Column:
     """The length of the longest common prefix, found bit by bit from the highest."""
 
@@ -80,22 +86,25 @@ def _sweep(rows: Column, columns: Column, gap: Column, limit: int) -> Column:
                 bits = [F.when(is_equal, 2**bit).otherwise(0) for bit, is_equal in enumerate(equal)]
                 return reduce(lambda low, high: low.bitwiseOR(high), bits).cast("long")
 
-            return F.transform(_letters(F.substr(columns, start, F.lit(_BLOCK))), matches)
+            return F.transform(_letters(columns, start, _BLOCK), matches)
 
         def step_within_limit(current: Column, matches: Column) -> Column:
             return F.when(current.distance > limit, current).otherwise(step(current, matches))
 
-        block = let(_letters(F.substr(rows, start, F.lit(_BLOCK + width))), matches_in)
+        block = let(_letters(rows, start, _BLOCK + width), matches_in)
         swept = F.aggregate(block, before, step_within_limit)
         return F.when(before.distance > limit, before).otherwise(swept)
 
     above_table = 2**limit - 1
     first = state(F.lit(band - above_table), F.lit(above_table), F.abs(gap))
-    starts = F.sequence(F.lit(1), F.greatest(F.length(columns), F.lit(1)), F.lit(_BLOCK))
+    starts = F.sequence(F.lit(0), F.length(columns), F.lit(4 * _BLOCK))
     return F.aggregate(
         starts, first, sweep_block, lambda last: F.when(last.distance <= limit, last.distance)
     )
 
 
-def _letters(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
+def _letters(encoded: Column, start: Column, count: int) -> Column:
+    """Up to ``count`` characters of a fixed-width text, from a zero-based byte on."""
+    remaining = F.shiftright(F.length(encoded) - start, 2)
+    places = F.array_repeat(F.lit(0), F.least(F.lit(count), remaining))
+    return F.transform(places, lambda _, at: F.substr(encoded, start + 4 * at + 1, F.lit(4)))

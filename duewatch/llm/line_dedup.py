@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.llm.edit_distance import bounded_edit_distance, common_prefix
+from duewatch.llm.edit_distance import bounded_edit_distance, common_prefix, fixed_width
 from duewatch.llm.expressions import ceiling_quotient, let
 from duewatch.runtime import Store, materialize, scratch_tables, spread
 
@@ -68,7 +68,7 @@ def similar_lines(
     is_crowded = F.col("owners") > CROWDED
     refined = _refine(entries.filter(is_crowded), texts, max_edits, store)
     entries = entries.filter(~is_crowded).unionByName(refined, allowMissingColumns=True)
-    candidates = store(_pair_up(entries))
+    candidates = store(_pair_up(entries, max_edits))
 
     left, right = (
         texts.select(F.col("line_id").alias(f"{side}_id"), F.struct(*texts.columns).alias(side))
@@ -123,8 +123,7 @@ def _shared_segments(lines: DataFrame, max_edits: int, store: Store) -> DataFram
 
     def keyed(choices: list[tuple[int, int, int]]) -> DataFrame:
         keys = F.posexplode(F.array(*[key(*choice) for choice in choices])).alias("choice", "key")
-        # With four bytes to each character, a substring is found without a scan from the start.
-        return lines.withColumn("fixed_width", F.encode("line", "UTF-32")).select("line_id", keys)
+        return lines.withColumn("fixed_width", fixed_width(F.col("line"))).select("line_id", keys)
 
     owners = F.count("*").alias("owners"), F.min("line_id").alias("first_owner")
     index = keyed(own).groupBy("key").agg(*owners)
@@ -144,23 +143,20 @@ def _refine(entries: DataFrame, lines: DataFrame, max_edits: int, store: Store)
     """Split crowded keys without losing a pair, by the zone in which a line leaves their pivot.
 
     Any pivot would be right. The median of some of the lines follows the majority the longest.
-    Each entry also gets its ``back``: where it leaves a pivot when read from the end.
+    Each entry also gets the ``sketch`` of its line.
     """
-    line = F.col("line")
-    members = entries.join(lines.select("line_id", "line"), "line_id")
+    crowded = lines.join(entries.select("line_id").distinct(), "line_id", "semi")
+    sketched = store(crowded.select("line_id", "line", _sketch(F.col("line")).alias("sketch")))
+    members = entries.join(sketched, "line_id")
     is_drawn = F.col("is_owner") & (F.pmod(F.hash("line_id"), "owners") < ZONES)
-
-    def median(text: Column) -> Column:
-        drawn = F.sort_array(F.collect_list(F.when(is_drawn, text)))
-        return F.coalesce(F.get(drawn, (F.size(drawn) / 2).cast("int")), F.lit(""))
-
-    pivots = members.groupBy("key").agg(median(line), median(F.reverse(line)))
-    placed = members.join(pivots.toDF("key", "pivot", "back_pivot"), "key").select(
+    drawn = F.sort_array(F.collect_list(F.when(is_drawn, F.col("line"))))
+    median = F.coalesce(F.get(drawn, (F.size(drawn) / 2).cast("int")), F.lit("")).alias("pivot")
+    placed = members.join(members.groupBy("key").agg(median), "key").select(
         "key",
         "line_id",
         "is_owner",
-        _departure(line, F.col("pivot"), max_edits).alias("front"),
-        _departure(F.reverse(line), F.col("back_pivot"), max_edits).alias("back"),
+        "sketch",
+        _departure(F.col("line"), F.col("pivot"), max_edits).alias("front"),
         (ceiling_quotient(F.length("pivot"), ZONES) + 2 * max_edits + 1).alias("width"),
     )
     zones = F.sequence(*[F.floor(placed.front[end] / placed.width) for end in ("at", "reach")])
@@ -170,11 +166,21 @@ def _refine(entries: DataFrame, lines: DataFrame, max_edits: int, store: Store)
     refined = store(
         placed.select("*", F.posexplode(zones).alias("step", "zone"))
         .withColumn("way", F.explode(both_ways.otherwise(F.array(is_first == is_owner))))
-        .select(F.xxhash64("key", "zone", "way").alias("key"), "line_id", "is_owner", "back")
+        .select(F.xxhash64("key", "zone", "way").alias("key"), "line_id", "is_owner", "sketch")
     )
     return refined.join(refined.groupBy("key").agg(F.count_if("is_owner").alias("owners")), "key")
 
 
+def _sketch(line: Column) -> Column:
+    """64 bits, of which each pair of adjacent characters flips one. An edit flips up to four."""
+
+    def bit(left: Column, right: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(left, right))
+
+    bits = let(F.split(line, ""), lambda own: F.zip_with(own, F.slice(own, 2, F.size(own)), bit))
+    return F.aggregate(bits, F.lit(0).cast("long"), lambda so_far, one: so_far.bitwiseXOR(one))
+
+
 def _departure(line: Column, pivot: Column, max_edits: int) -> Column:
     """The place ``at`` which a line leaves a pivot, and beyond which its edits cannot ``reach``.
 
@@ -196,21 +202,21 @@ def _departure(line: Column, pivot: Column, max_edits: int) -> Column:
     return let(common_prefix(line, pivot), reach_from)
 
 
-def _pair_up(entries: DataFrame) -> DataFrame:
+def _pair_up(entries: DataFrame, max_edits: int) -> DataFrame:
     """The distinct pairs of a line that owns a key and another that probes with it."""
     salts = ceiling_quotient(F.col("owners"), LINES_PER_SALT)
     entries = entries.filter(F.col("owners") > 0)
     owners = entries.filter("is_owner").select(
         "key",
         F.pmod(F.hash("line_id"), salts).alias("salt"),
-        F.struct("line_id", "back.*").alias("owner"),
+        F.struct("line_id", "sketch").alias("owner"),
     )
     probes = entries.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     ids = "line_id", "owner.line_id"
-    backs_overlap = F.greatest("back.at", "owner.at") <= F.least("back.reach", "owner.reach")
+    flipped = F.bit_count(F.col("sketch").bitwiseXOR(F.col("owner.sketch")))
     return (
         probes.join(owners, ["key", "salt"])
-        .filter(F.coalesce(backs_overlap, F.lit(True)))
+        .filter(F.isnull("sketch") | (flipped <= 4 * max_edits))
         .select(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id"))
         .filter("left_id < right_id")
         .distinct()
