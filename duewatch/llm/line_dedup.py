@@ -143,20 +143,26 @@ def _refine(entries: DataFrame, lines: DataFrame, max_edits: int, store: Store)
     """Split crowded keys without losing a pair, by the zone in which a line leaves their pivot.
 
     Any pivot would be right. The median of some of the lines follows the majority the longest.
-    Each entry also gets the ``sketch`` of its line.
+    Each entry also gets ``marks``: its line's length, its sketch, and its departure from the end.
     """
+    line = F.col("line")
     crowded = lines.join(entries.select("line_id").distinct(), "line_id", "semi")
-    sketched = store(crowded.select("line_id", "line", _sketch(F.col("line")).alias("sketch")))
+    sketched = store(crowded.select("line_id", line, _sketch(line).alias("sketch")))
     members = entries.join(sketched, "line_id")
     is_drawn = F.col("is_owner") & (F.pmod(F.hash("line_id"), "owners") < ZONES)
-    drawn = F.sort_array(F.collect_list(F.when(is_drawn, F.col("line"))))
-    median = F.coalesce(F.get(drawn, (F.size(drawn) / 2).cast("int")), F.lit("")).alias("pivot")
-    placed = members.join(members.groupBy("key").agg(median), "key").select(
+
+    def median(text: Column) -> Column:
+        drawn = F.sort_array(F.collect_list(F.when(is_drawn, text)))
+        return F.coalesce(F.get(drawn, (F.size(drawn) / 2).cast("int")), F.lit(""))
+
+    pivots = members.groupBy("key").agg(median(line), median(F.reverse(line)))
+    back = _departure(F.reverse(line), F.col("back_pivot"), max_edits).alias("back")
+    placed = members.join(pivots.toDF("key", "pivot", "back_pivot"), "key").select(
         "key",
         "line_id",
         "is_owner",
-        "sketch",
-        _departure(F.col("line"), F.col("pivot"), max_edits).alias("front"),
+        F.struct(F.length(line).alias("length"), "sketch", back).alias("marks"),
+        _departure(line, F.col("pivot"), max_edits).alias("front"),
         (ceiling_quotient(F.length("pivot"), ZONES) + 2 * max_edits + 1).alias("width"),
     )
     zones = F.sequence(*[F.floor(placed.front[end] / placed.width) for end in ("at", "reach")])
@@ -166,7 +172,7 @@ def _refine(entries: DataFrame, lines: DataFrame, max_edits: int, store: Store)
     refined = store(
         placed.select("*", F.posexplode(zones).alias("step", "zone"))
         .withColumn("way", F.explode(both_ways.otherwise(F.array(is_first == is_owner))))
-        .select(F.xxhash64("key", "zone", "way").alias("key"), "line_id", "is_owner", "sketch")
+        .select(F.xxhash64("key", "zone", "way").alias("key"), "line_id", "is_owner", "marks")
     )
     return refined.join(refined.groupBy("key").agg(F.count_if("is_owner").alias("owners")), "key")
 
@@ -209,14 +215,21 @@ def _pair_up(entries: DataFrame, max_edits: int) -> DataFrame:
     owners = entries.filter("is_owner").select(
         "key",
         F.pmod(F.hash("line_id"), salts).alias("salt"),
-        F.struct("line_id", "sketch").alias("owner"),
+        F.struct("line_id", "marks.*").alias("owner"),
     )
     probes = entries.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     ids = "line_id", "owner.line_id"
-    flipped = F.bit_count(F.col("sketch").bitwiseXOR(F.col("owner.sketch")))
+    ours, theirs = F.col("marks"), F.col("owner")
+    may_be_near = (
+        # Lines of one length find each other both ways, and one of them is enough.
+        ((ours.length > theirs.length) | (F.col("line_id") > theirs.line_id))
+        & (F.bit_count(ours.sketch.bitwiseXOR(theirs.sketch)) <= 4 * max_edits)
+        & (ours.back.at <= theirs.back.reach)
+        & (theirs.back.at <= ours.back.reach)
+    )
     return (
         probes.join(owners, ["key", "salt"])
-        .filter(F.isnull("sketch") | (flipped <= 4 * max_edits))
+        .filter(ours.isNull() | may_be_near)
         .select(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id"))
         .filter("left_id < right_id")
         .distinct()
