@@ -13,10 +13,12 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from duewatch.llm.batches import binary_values, flat_bytes, offsets_of
+from duewatch.llm.words import hash_values
 
 # The pre-token patterns of byte-level BPE and of BPE with word ends, for which the cuts are safe.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -29,9 +31,8 @@ _LOCAL_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
-# These bound a worker's memory of pieces to about 150 MB.
-REMEMBERED_PIECES = 1_000_000
-LONGEST_REMEMBERED = 48
+# A worker's memory of pieces and their ids. That is room for about two million words.
+REMEMBERED_BYTES = 80 * 2**20
 
 _PIECES_PER_CALL = 128
 
@@ -49,7 +50,7 @@ class PieceEncoder:
 
     def __init__(self, cuts_are_safe: bool) -> None:
         self.cuts_are_safe = cuts_are_safe
-        self._known: dict[bytes, bytes] = {}
+        self._memory = _PieceMemory()
 
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces end to end, and the offset at which each piece starts."""
@@ -62,25 +63,56 @@ class PieceEncoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_values(data, cuts).dictionary_encode()
-        distinct = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, starts = flat_bytes(pa.array(distinct, pa.large_binary()).take(pieces.indices))
+        packed, places = self._look_up(pieces.dictionary)
+        ids, starts = flat_bytes(packed.take(places).take(pieces.indices))
         return ids.view(np.int32), starts[np.searchsorted(cuts, offsets)] // 4
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, pieces))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        if new:
-            ids, offsets = self.encode_pieces([pieces[place] for place in new])
-            packed = ids.astype(np.int32).tobytes()
-            for place, (start, stop) in zip(new, pairwise((4 * offsets).tolist())):
-                found[place] = packed[start:stop]
-                if len(pieces[place]) <= LONGEST_REMEMBERED:
-                    self._known[pieces[place]] = found[place]
-        if len(self._known) > REMEMBERED_PIECES:
-            # Frequent pieces are met early, so the latest ones go.
-            while len(self._known) > 0.75 * REMEMBERED_PIECES:
-                self._known.popitem()
-        return found
+    def _look_up(self, pieces: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The packed ids of distinct pieces in some order, and each piece's place among them."""
+        hashes = hash_values(pieces)
+        known, packed = self._memory.find(pieces, hashes)
+        new = np.delete(np.arange(len(pieces)), known)
+        if len(new):
+            unknown = pieces.take(new)
+            ids, offsets = self.encode_pieces(unknown.to_numpy(zero_copy_only=False).tolist())
+            encoded = binary_values(ids.astype(np.int32), offsets)
+            self._memory.add(unknown, hashes[new], encoded)
+            packed = pa.concat_arrays([packed, encoded])
+        places = np.empty(len(pieces), np.intp)
+        places[np.append(known, new)] = np.arange(len(pieces))
+        return packed.cast(pa.large_binary()), places
+
+
+class _PieceMemory:
+    """Pieces with their packed ids, and a sorted index of their hashes to look up many at once."""
+
+    def __init__(self) -> None:
+        self._pieces = self._ids = pa.array([], pa.binary())
+        self._hashes, self._entries = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def find(self, pieces: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Which of the pieces are known, and their ids. An equal hash alone does not count."""
+        in_order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[in_order])
+        places = places[places < len(self._hashes)]
+        is_hit = self._hashes[places] == hashes[in_order[: len(places)]]
+        hits, entries = in_order[: len(places)][is_hit], self._entries[places[is_hit]]
+        is_same = np.array(pc.equal(pieces.take(hits), self._pieces.take(entries)), bool)
+        return hits[is_same], self._ids.take(entries[is_same])
+
+    def add(self, pieces: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        """Remember new pieces. If room runs out the later half goes: frequent ones come early."""
+        in_order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[in_order])
+        self._hashes = np.insert(self._hashes, places, hashes[in_order])
+        self._entries = np.insert(self._entries, places, len(self._pieces) + in_order)
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+        self._ids = pa.concat_arrays([self._ids, ids])
+        while self._pieces.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            half = len(self._pieces) // 2
+            self._pieces, self._ids = self._pieces[:half], self._ids[:half]
+            stays = self._entries < half
+            self._hashes, self._entries = self._hashes[stays], self._entries[stays]
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
@@ -166,7 +198,7 @@ def _keeps_bytes(parts: dict) -> bool:
     model = parts["model"]
     return (
         parts["normalizer"] is None
-        and (parts["pre_tokenizer"]["type"], model["type"]) == ("ByteLevel", "BPE")
+        and (parts["pre_tokenizer"]["type"], model.get("type")) == ("ByteLevel", "BPE")
         and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
         and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
     )
