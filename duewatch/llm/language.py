@@ -27,7 +27,7 @@ from duewatch.llm.batches import (
     text_slices,
 )
 from duewatch.llm.ftrl import Example, Ftrl
-from duewatch.runtime import scratch_tables, spread
+from duewatch.runtime import Store, scratch_tables, spread
 
 UNDETERMINED = "und"
 
@@ -136,7 +136,7 @@ def fit_language_model(
     rows = labelled.select("lang", clean_text().alias("text"))
     rows = rows.filter(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     with scratch_tables(labelled.sparkSession) as store:
-        sample = store(_sample(rows, examples_per_language))
+        sample = store(_sample(rows, examples_per_language, store))
         languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
         idf = _inverse_document_frequencies(rows, ngrams)
         if not languages:
@@ -197,19 +197,17 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def _sample(rows: DataFrame, per_language: int) -> DataFrame:
+def _sample(rows: DataFrame, per_language: int, store: Store) -> DataFrame:
     """Per language, the distinct texts with the lowest hashes: ``draw``, and their ``rank``."""
     drawn = rows.withColumn("draw", F.xxhash64("lang", "text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    # Ranking within many small lots first keeps a common language from filling one task.
-    lots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_lot = Window.partitionBy("lang", F.pmod("draw", F.lit(lots))).orderBy("draw")
+    draws = store(drawn.select("lang", "draw").distinct())
+    # Draws are uniform, so little more than the wanted number need be ranked in one task.
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
     chosen = (
-        drawn.select("lang", "draw")
-        .distinct()
-        .withColumn("rank", F.row_number().over(in_lot))
-        .filter(F.col("rank") <= per_language)
-        .withColumn("rank", rank)
+        draws.join(draws.groupBy("lang").count(), "lang")
+        .filter(expected_rank <= 1.5 * per_language + 50)
+        .select("lang", "draw")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .filter(F.col("rank") <= per_language)
     )
     return drawn.join(F.broadcast(chosen), ["lang", "draw"]).distinct()
