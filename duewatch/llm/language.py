@@ -204,7 +204,7 @@ def _sample(rows: DataFrame, per_language: int, store: Store) -> DataFrame:
     # Draws are uniform, so little more than the wanted number need be ranked in one task.
     expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
     chosen = (
-        draws.join(draws.groupBy("lang").count(), "lang")
+        draws.join(F.broadcast(draws.groupBy("lang").count()), "lang")
         .filter(expected_rank <= 1.5 * per_language + 50)
         .select("lang", "draw")
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))

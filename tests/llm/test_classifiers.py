@@ -20,7 +20,7 @@ from duewatch.llm.language import (
     log_loss_gradient,
 )
 from duewatch.llm.quality import fit_quality_model, ordinal_gradient, score_quality, thresholds_of
-from duewatch.runtime import small_table
+from duewatch.runtime import materialize, small_table
 from duewatch.sources.tables import read_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, prose, with_odd_rows
@@ -65,6 +65,13 @@ def test_held_out_documents_get_their_language(spark, sample_data):
     assert np.mean([row.score for row in held_out]) == pytest.approx(accuracy, abs=0.04)
 
 
+def test_draws_are_thinned_out_before_a_language_is_brought_together(spark):
+    rows = small_table(spark, [("aa", "text")], "lang string, text string")
+    plan = language._sample(rows, 2000, materialize)._jdf.queryExecution().executedPlan().toString()
+    ranking = plan[plan.index("Window [") :]
+    assert ranking.index("Exchange hashpartitioning(lang") < ranking.index("BroadcastHashJoin")
+
+
 def test_languages_of_odd_rows_and_of_any_partitioning(spark):
     rng = random.Random(3)
     examples = [(lang, prose(rng, 30, ALPHABETS[lang])) for lang in ALPHABETS for _ in range(40)]
