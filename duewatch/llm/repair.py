@@ -10,7 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from duewatch.llm.batches import offsets_of, run_starts, sort_with_order
+from duewatch.llm.batches import joined_ranges, offsets_of, sort_with_order
+
+# Stands where a symbol has become part of the one before it.
+_MERGED = -1
 
 
 @dataclass(frozen=True)
@@ -57,57 +60,68 @@ def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
     sequence = np.array(ids, np.int32)
     terminals = int(sequence.max(initial=0)) + 1
     lengths, rules = np.ones(terminals, np.int64), [np.empty((0, 2), np.int32)]
+    # Symbols keep their places and are chained, so a round touches only the pairs that it counts.
+    after, before = (np.arange(step, len(sequence) + 1 + step, dtype=np.int32) for step in (1, -1))
     # A rare pair stays rare, so only the places of frequent or new pairs are counted again.
     is_open = np.ones(len(sequence), bool)
     while True:
-        places, codes, pairs, counts = _frequent_pairs(sequence, is_open, min_count)
-        if not len(places):
-            return Grammar(terminals, np.concatenate(rules), lengths[terminals:], sequence)
-        is_open[:] = False
-        is_open[places] = True
+        # The last symbol starts no pair.
+        places = np.flatnonzero(is_open[: before[-1]])
+        lefts, rights = sequence.take(places), sequence.take(after.take(places))
+        found, codes, pairs, counts = _frequent_pairs(lefts, rights, len(lengths), min_count)
+        if not len(found):
+            top_level = sequence[sequence != _MERGED]
+            return Grammar(terminals, np.concatenate(rules), lengths[terminals:], top_level)
+        places = places.take(found)
 
         # Ties fall in a scattered order, so that a long repeat shrinks all along its length.
         priorities = counts << 32 | np.arange(len(counts)) * 0x9E3779B1 % 2**32
-        won = np.flatnonzero(_wins_overlaps(places, priorities[codes]))
+        overlaps = after.take(places[:-1]) == places[1:]
+        won = np.flatnonzero(_wins_overlaps(overlaps, priorities.take(codes)))
+        codes = codes.take(won)
 
         # A pair that loses too many overlaps waits for the next round, unless most winners would.
-        wins = np.bincount(codes[won], minlength=len(counts))
+        wins = np.bincount(codes, minlength=len(counts))
         is_rule = wins >= min_count
         if 2 * wins[is_rule].sum() < len(won):
-            is_rule = wins >= np.median(wins[codes[won]])
-        won = won[is_rule[codes[won]]]
+            is_rule = wins >= np.median(wins.take(codes))
+        chosen = np.flatnonzero(is_rule.take(codes))
 
-        replaced, new_rules = places[won], pairs[is_rule]
-        sequence[replaced] = (len(lengths) - 1 + np.cumsum(is_rule))[codes[won]]
+        replaced, new_rules = places.take(won.take(chosen)), pairs[is_rule]
+        sequence[replaced] = (len(lengths) - 1 + np.cumsum(is_rule)).take(codes.take(chosen))
         rules.append(new_rules)
-        lengths = np.append(lengths, lengths[new_rules].sum(axis=1))
+        lengths = np.append(lengths, lengths[new_rules[:, 0]] + lengths[new_rules[:, 1]])
 
-        remains = np.ones(len(sequence), bool)
-        remains[replaced + 1] = False
-        sequence, is_open = sequence[remains], is_open[remains]
-        is_open[replaced - np.arange(len(replaced)) - 1] = True
+        merged = after.take(replaced).astype(np.intp)
+        beyond = after.take(merged)
+        sequence[merged], after[replaced], before[beyond] = _MERGED, beyond, replaced
+        is_open[:] = False
+        is_open[places] = is_open[before.take(replaced)] = True
+        is_open[merged] = False
 
 
 def _frequent_pairs(
-    sequence: np.ndarray, is_open: np.ndarray, min_count: int
+    lefts: np.ndarray, rights: np.ndarray, symbols: int, min_count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The open places that start a frequent pair and its code; each code's pair and count."""
-    places, symbols = np.flatnonzero(is_open[:-1]), int(sequence.max(initial=0)) + 1
-    left, right = sequence[places].astype(np.int64), sequence[1:][places]
-    pairs, order = sort_with_order(left * symbols + right)
-    starts = np.flatnonzero(run_starts(pairs))
-    counts = np.diff(starts, append=len(pairs))
-    is_frequent, codes = counts >= min_count, np.empty(len(places), np.int32)
-    codes[order] = np.repeat(np.cumsum(is_frequent, dtype=np.int32) * is_frequent - 1, counts)
+    """Which of the given pairs are frequent, and their codes; each code's pair and count."""
+    pairs, order = sort_with_order(lefts * np.int64(symbols) + rights)
+    # In sorted order, a frequent pair is still the same so many places further on.
+    lasts = pairs[: 1 - min_count] == pairs[min_count - 1 :]
+    starts, stops = np.flatnonzero(np.diff(lasts, prepend=False, append=False)).reshape(-1, 2).T
+    counts, codes = stops - starts + min_count - 1, np.full(len(pairs), -1, np.int32)
+    numbers = np.arange(len(counts), dtype=np.int32)
+    codes[order.take(joined_ranges(starts, counts))] = np.repeat(numbers, counts)
     found = np.flatnonzero(codes >= 0)
-    sides = np.column_stack(np.divmod(pairs[starts[is_frequent]], symbols)).astype(np.int32)
-    return places[found], codes[found], sides, counts[is_frequent]
+    sides = np.column_stack(np.divmod(pairs[starts], symbols)).astype(np.int32)
+    return found, codes.take(found), sides, counts
 
 
-def _wins_overlaps(places: np.ndarray, priorities: np.ndarray) -> np.ndarray:
-    """True for the occurrences that no overlapping one outranks. No two of them overlap."""
-    overlaps = np.diff(places) == 1
-    wins = np.ones(len(places), bool)
+def _wins_overlaps(overlaps: np.ndarray, priorities: np.ndarray) -> np.ndarray:
+    """True for the occurrences that no overlapping one outranks. No two of them overlap.
+
+    ``overlaps`` tells for each occurrence but the last whether it shares a symbol with the next.
+    """
+    wins = np.ones(len(priorities), bool)
     wins[:-1] &= ~overlaps | (priorities[:-1] >= priorities[1:])
     wins[1:] &= ~overlaps | (priorities[1:] >= priorities[:-1])
     # In a run of one symbol a pair overlaps itself, and every second occurrence gives way.
