@@ -104,13 +104,6 @@ def _shared_segments(lines: DataFrame, max_edits: int, store: Store) -> DataFram
 
     Each comes with the number of ``owners`` of its key. A line also probes with its own segments.
     """
-
-    def key(shorter_by: int, segment: int, shift: int) -> Column:
-        length = F.floor(F.length("fixed_width") / 4) - shorter_by
-        start, stop = (F.floor(length * at / (max_edits + 1)) for at in (segment, segment + 1))
-        substring = F.substr("fixed_width", 4 * (start + shift) + 1, 4 * (stop - start))
-        return F.xxhash64(length, F.lit(segment), substring)
-
     # Some whole segment has no more edits before it than segments, nor more after it.
     own = [(0, segment, 0) for segment in range(max_edits + 1)]
     moved = [
@@ -121,14 +114,10 @@ def _shared_segments(lines: DataFrame, max_edits: int, store: Store) -> DataFram
         if abs(shorter_by - shift) <= max_edits - segment and (shorter_by or shift)
     ]
 
-    def keyed(choices: list[tuple[int, int, int]]) -> DataFrame:
-        keys = F.posexplode(F.array(*[key(*choice) for choice in choices])).alias("choice", "key")
-        return lines.withColumn("fixed_width", fixed_width(F.col("line"))).select("line_id", keys)
-
     owners = F.count("*").alias("owners"), F.min("line_id").alias("first_owner")
-    index = keyed(own).groupBy("key").agg(*owners)
+    index = _segment_keys(lines, own, max_edits + 1).groupBy("key").agg(*owners)
     hits = store(
-        keyed(own + moved)
+        _segment_keys(lines, own + moved, max_edits + 1)
         .join(index.hint("shuffle_hash"), "key")
         .filter((F.col("owners") > 1) | (F.col("first_owner") != F.col("line_id")))
     )
@@ -139,6 +128,23 @@ def _shared_segments(lines: DataFrame, max_edits: int, store: Store) -> DataFram
     )
 
 
+def _segment_keys(lines: DataFrame, choices: list[tuple[int, int, int]], parts: int) -> DataFrame:
+    """A ``key`` per line and ``choice`` of how much shorter a partner is, its segment, and a shift.
+
+    The choices are rows. As columns they would compile to one method too large for the JVM's JIT.
+    """
+    chosen = F.posexplode(F.lit([list(choice) for choice in choices])).alias("choice", "chosen")
+    shorter_by, segment, shift = (F.col("chosen")[at] for at in range(3))
+    length = F.shiftright(F.length("encoded"), 2).cast("long") - shorter_by
+    start, stop = (F.floor(length * at / parts) for at in (segment, segment + 1))
+    substring = F.substr("encoded", 4 * (start + shift) + 1, 4 * (stop - start))
+    return (
+        lines.select("line_id", fixed_width(F.col("line")).alias("encoded"))
+        .select("*", chosen)
+        .select("line_id", "choice", F.xxhash64(length, segment, substring).alias("key"))
+    )
+
+
 def _refine(entries: DataFrame, lines: DataFrame, max_edits: int, store: Store) -> DataFrame:
     """Split crowded keys without losing a pair, by the zone in which a line leaves their pivot.
 
