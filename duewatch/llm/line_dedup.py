@@ -131,7 +131,7 @@ def _shared_segments(lines: DataFrame, max_edits: int, store: Store) -> DataFram
 def _segment_keys(lines: DataFrame, choices: list[tuple[int, int, int]], parts: int) -> DataFrame:
     """A ``key`` per line and ``choice`` of how much shorter a partner is, its segment, and a shift.
 
-    The choices are rows. As columns they would compile to one method too large for the JVM's JIT.
+    The choices are rows, which keeps the generated code small. As columns they take twice as long.
     """
     chosen = F.posexplode(F.lit([list(choice) for choice in choices])).alias("choice", "chosen")
     shorter_by, segment, shift = (F.col("chosen")[at] for at in range(3))
