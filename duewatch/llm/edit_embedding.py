@@ -183,7 +183,8 @@ class FewEdits:
 def edit_classes(docs: DataFrame, similarity: FewEdits = FewEdits()) -> DataFrame:
     """Per row: ``doc_id``, ``n_chars`` and ``component_id``, the smallest id that links lead to.
 
-    A null or empty text is linked with nothing. Repeated rows get the same result.
+    A null or empty text is linked with nothing, and a null id counts as the largest. Repeated rows
+    get the same result, other columns are ignored, and no rows give no rows.
     """
     groups = group_similar(docs, similarity)
     return groups.select("doc_id", F.col("size").alias("n_chars"), "component_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from duewatch.llm.byte_bpe import encode_documents
 from duewatch.llm.decontamination import contamination
+from duewatch.llm.edit_embedding import edit_classes
 from duewatch.llm.language import fit_language_model, identify_languages
 from duewatch.llm.line_dedup import dedup_lines
 from duewatch.llm.minhash import MinHash, near_duplicates
@@ -66,6 +67,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(docs, MinHash(shingle_words=3, min_percent=85))
 
 
+def edited_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents whose fingerprints share a band and that are within eight edits."""
+    return edit_classes(read_table(spark, data_dir, "documents"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of each document in tokens, and whether it overflows a context."""
     docs = read_table(spark, data_dir, "documents")
@@ -98,6 +104,7 @@ QUERIES = (
     quality_grades,
     deduplicated_lines,
     near_duplicate_groups,
+    edited_copy_groups,
     benchmark_overlap,
     token_counts,
     byte_pair_round_trip,

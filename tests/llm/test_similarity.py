@@ -118,8 +118,9 @@ def test_the_query_equals_its_statement(spark, small_data):
     assert not all(row[-1] for row in expected)
 
 
-def test_an_empty_table_has_no_groups(spark):
-    assert near_duplicates(documents(spark, [(1, "a")]).limit(0)).collect() == []
+@pytest.mark.parametrize("group", [near_duplicates, edit_classes])
+def test_an_empty_table_has_no_groups(spark, group):
+    assert group(documents(spark, [(1, "a")]).limit(0)).collect() == []
 
 
 def test_fingerprints_equal_those_of_walking_each_text_alone():
@@ -173,3 +174,20 @@ def test_banding_finds_edited_copies_and_verification_refuses_the_rest(spark):
     assert all(classes[copy] in (copy, copy - 100) for copy in range(100, 200))
     assert sum(classes[copy] == copy - 100 for copy in range(100, 200)) >= 95
     assert all(classes[other] == other for other in [*range(100), *range(200, 302)])
+
+
+def test_edited_copies_among_odd_rows_equal_those_of_comparing_all_pairs(spark, output):
+    rng = random.Random(9)
+    long, short = prose(rng, 30_000), prose(rng, 200)
+    odd = " ".join(ODD_TEXTS[1:]) * 5
+    texts = [short, long, f"{long[:-3]}é", edited(rng, short, 2), odd, f"{odd}🙂", None, "", ""]
+    rows = [*enumerate(texts), (0, short), (1, prose(rng, 50)), (None, short), (None, None)]
+    documents(spark, rows).write.parquet(f"{output}/documents.parquet")
+
+    filled = [(number, text) for number, (_, text) in enumerate(rows) if text]
+    links = [(a, b) for (a, one), (b, two) in combinations(filled, 2) if within_edits(one, two, 8)]
+    labels = components(len(rows), links)
+    assert_same_rows(
+        queries.edited_copy_groups(spark, output),
+        [(doc_id, len(text or ""), rows[label][0]) for (doc_id, text), label in zip(rows, labels)],
+    )
