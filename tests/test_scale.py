@@ -191,6 +191,7 @@ def test_a_fit_is_the_same_after_losing_tasks_and_cached_blocks(spark, monkeypat
     def grow_and_lose_the_cache(*arguments):
         trees = next_trees(*arguments)
         spark.catalog.clearCache()
+        arguments[0].unpersist(blocking=True)
         return trees
 
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 3)
