@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.evaluation.ranking import from_the_top, pairs_won, share_of_pairs, tally_scores
+from duewatch.evaluation.areas import roc_areas
+from duewatch.evaluation.ranking import by_model
 from duewatch.functions.arithmetic import or_zero
 from duewatch.functions.payment import risk_band, risk_score
 from duewatch.models.bundle import Classifier, ModelBundle
@@ -174,7 +175,7 @@ def _greatest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
 def zeroing_impact(sales: DataFrame, bundle: ModelBundle) -> DataFrame:
     """Per feature, how the scores, bands and ROC-AUC of sales change if it arrives as 0."""
     names = list(bundle.feature_names)
-    unchanged = len(names)
+    *zeroed, unchanged = columns = [f"variant_{n}" for n in range(len(names) + 1)]
     inputs = bundle.inputs()
     members = [f"member_{index}" for index in range(len(bundle.classifier.ensembles))]
     variants = sales.filter(bundle.can_score()).select(
@@ -185,36 +186,28 @@ def zeroing_impact(sales: DataFrame, bundle: ModelBundle) -> DataFrame:
         ],
     )
 
-    def probability(variant: Column | int) -> Column:
+    def probability(variant: int) -> Column:
         return bundle.calibrate(bundle.classifier.blend([F.get(m, variant) for m in members]))
 
-    before, after = F.col("before"), F.col("score")
-    rescored = (
-        variants.withColumn("before", probability(unchanged))
-        .withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(unchanged))))
-        .withColumn("score", probability(F.col("variant")))
+    scores = materialize(
+        variants.select(LABEL, *[probability(n).alias(name) for n, name in enumerate(columns)])
     )
+    before, after = F.col(unchanged), F.col("score")
     changes_band = risk_band(after, bundle.threshold) != risk_band(before, bundle.threshold)
-    tallies = tally_scores(
-        rescored,
-        ["variant"],
-        F.sum(risk_score(F.abs(after - before), rounded=False)).alias("change"),
-        F.count_if(changes_band).alias("band_changes"),
-    )
-    figures = (
-        from_the_top(tallies, ["variant"])
-        .groupBy("variant")
+    changes = (
+        by_model(scores, zeroed)
+        .groupBy("model")
         .agg(
-            (F.sum("change") / (F.sum("positives") + F.sum("negatives"))).alias("mean_abs_change"),
-            F.sum("band_changes").alias("band_changes"),
-            share_of_pairs(pairs_won()).alias("roc_auc"),
+            F.avg(risk_score(F.abs(after - before), rounded=False)).alias("mean_abs_change"),
+            F.count_if(changes_band).alias("band_changes"),
         )
     )
-    figures = materialize(figures)
-    base_area = figures.filter(F.col("variant") == unchanged).select("roc_auc").scalar()
+    areas = materialize(roc_areas(scores, columns))
+    base_area = areas.filter(F.col("model") == unchanged).select("roc_auc").scalar()
     return (
-        small_table(sales.sparkSession, list(enumerate(names)), "variant int, feature string")
-        .join(figures, "variant", "left")
+        small_table(sales.sparkSession, list(zip(zeroed, names)), "model string, feature string")
+        .join(changes, "model", "left")
+        .join(areas, "model", "left")
         .select(
             "feature",
             "mean_abs_change",
