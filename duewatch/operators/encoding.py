@@ -6,6 +6,7 @@ In both, a value's code is its position in code point order.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -63,7 +64,9 @@ def code_in(values: Sequence[str], text: Column) -> Column:
     """The zero-based position of the text among ``values``, null if it is not there."""
     if len(values) <= INLINE_VALUES:
         position = F.array_position(text_array(values), text).cast("int")
-        return F.when(position > 0, position - 1)
+        # A condition on the position would search the list twice for every row.
+        codes = F.from_json(F.lit(json.dumps([None, *range(len(values))])), "array<int>")
+        return F.get(codes, position)
     known = pa.array(values, pa.string())
 
     @F.arrow_udf("int")

@@ -175,6 +175,11 @@ def test_one_long_text_in_a_table_of_many_files_is_divided_between_tasks(spark,
         assert plan_of(parsed, "simple").count("FileScan") == 1
 
 
+def test_a_text_is_looked_up_once_for_its_code(spark, bundle, small_data, plan_of):
+    coded = read_table(spark, small_data, "new_transactions").withColumns(bundle.codes())
+    assert plan_of(coded).count("array_position(") == len(bundle.codes())
+
+
 def test_a_fit_is_the_same_after_losing_tasks_and_cached_blocks(spark, monkeypatch):
     label = (F.sin("id") > F.cos(F.col("id") * 7)).cast("int")
     rows = spark.range(3000).withColumns({"x": F.sin("id"), LABEL: label})
