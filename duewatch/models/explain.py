@@ -262,7 +262,7 @@ def loss_by_round(
             margins = np.full(len(labels), ensemble.base_margin, float)
             for tree, leaves in enumerate(ensemble.leaves(inputs)):
                 margins += ensemble.leaf_values[tree].take(leaves)
-                losses[tree] += weights @ np.logaddexp(0, against_label * margins)
+                losses[tree] += weights @ _softplus(against_label * margins)
             weight += weights.sum()
         rounds = np.arange(len(losses), dtype=np.int32)
         yield pa.record_batch(
@@ -275,3 +275,8 @@ def loss_by_round(
         .groupBy("iter")
         .agg(F.try_divide(F.sum("loss"), F.sum("weight")).alias("log_loss"))
     )
+
+
+def _softplus(values: np.ndarray) -> np.ndarray:
+    """``np.logaddexp(0, values)``, from functions that NumPy has vectorised."""
+    return np.maximum(values, 0) + np.log1p(np.exp(-np.abs(values)))
